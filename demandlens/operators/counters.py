@@ -67,3 +67,65 @@ def orphan_counter_stores(stores: DataFrame, counters: DataFrame) -> DataFrame:
     """
     per_store = counters.groupBy("store_id").agg(F.count(F.lit(1)).alias("keys"))
     return per_store.join(stores.select("store_id"), "store_id", "left_anti")
+
+
+# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# queries above return; the tests compare the operators with them.
+
+def leading_integer_sql(column: str) -> str:
+    """DuckDB expression for the leading integer of a stored value (NULL when none or out of range)."""
+    ws = "[\\t\\n\\v\\f\\r ]*"
+    sign = f"CASE WHEN regexp_extract({column}, '^{ws}([+-]?)', 1) = '-' THEN -1 ELSE 1 END"
+    hexd = f"regexp_extract({column}, '^{ws}[+-]?0[xX]([0-9a-fA-F]*)', 1)"
+    decd = f"regexp_extract({column}, '^{ws}[+-]?([0-9]*)', 1)"
+    hexv = (f"CASE WHEN length(ltrim({hexd}, '0')) > 16 THEN NULL WHEN {hexd} = '' THEN NULL "
+            f"WHEN ltrim({hexd}, '0') = '' THEN 0::HUGEINT "
+            f"ELSE TRY_CAST(('0x' || ltrim({hexd}, '0')) AS UBIGINT)::HUGEINT END")
+    decv = f"CASE WHEN {decd} = '' THEN NULL ELSE TRY_CAST(ltrim({decd}, '0') || '0' AS HUGEINT) // 10 END"
+    raw = (f"(CASE WHEN regexp_matches({column}, '^{ws}[+-]?0[xX]') THEN {hexv} ELSE {decv} END) * {sign}")
+    return (f"CASE WHEN {raw} BETWEEN -9223372036854775808 AND 9223372036854775807 "
+            f"THEN ({raw})::BIGINT END")
+
+
+def _stored_count_sql(column: str) -> str:
+    return f"CASE WHEN {column} IS NULL OR {column} = '' THEN 0 ELSE {leading_integer_sql(column)} END"
+
+
+READ_COUNTERS_SQL = f"""
+WITH s AS (
+  SELECT store_id,
+         max(value) FILTER (WHERE key = 'buyClicksCount') AS b,
+         max(value) FILTER (WHERE key = 'emailSubmissionsCount') AS e
+  FROM counters GROUP BY store_id)
+SELECT store_id, {_stored_count_sql('b')} AS buy_clicks, {_stored_count_sql('e')} AS email_submissions FROM s
+"""
+
+INIT_COUNTERS_SQL = """
+WITH st AS (SELECT store_id FROM stores UNION SELECT store_id FROM counters),
+req AS (SELECT store_id, unnest(['buyClicksCount', 'emailSubmissionsCount']) AS key FROM st),
+filled AS (
+  SELECT req.store_id, req.key, CASE WHEN c.value IS NULL OR c.value = '' THEN '0' ELSE c.value END AS value
+  FROM req LEFT JOIN counters c ON c.store_id = req.store_id AND c.key = req.key)
+SELECT * FROM filled
+UNION ALL
+SELECT store_id, key, value FROM counters WHERE key NOT IN ('buyClicksCount', 'emailSubmissionsCount')
+"""
+
+COUNTER_PARSE_FAILURES_SQL = f"""
+SELECT store_id, key, value FROM counters
+WHERE key IN ('buyClicksCount', 'emailSubmissionsCount') AND value IS NOT NULL AND value <> ''
+  AND ({leading_integer_sql('value')}) IS NULL
+"""
+
+COUNTER_TOTALS_SQL = f"""
+WITH r AS ({READ_COUNTERS_SQL})
+SELECT count(*) AS stores, CAST(sum(buy_clicks) AS DECIMAL(38, 0)) AS buy_clicks,
+       CAST(sum(email_submissions) AS DECIMAL(38, 0)) AS email_submissions,
+       count(*) FILTER (WHERE buy_clicks IS NULL) + count(*) FILTER (WHERE email_submissions IS NULL) AS unreadable
+FROM r
+"""
+
+ORPHAN_COUNTER_STORES_SQL = """
+SELECT store_id, count(*) AS keys FROM counters
+WHERE store_id NOT IN (SELECT store_id FROM stores) GROUP BY store_id
+"""

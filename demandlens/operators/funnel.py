@@ -196,3 +196,129 @@ def demanded_units_by_product(tracking: DataFrame, slice_seconds: int = scan.DEF
     clicks = quantity_at_click(tracking, slice_seconds)
     return clicks.groupBy("experiment", "product_id").agg(
         F.count(F.lit(1)).alias("buy_clicks"), F.sum("quantity").alias("units"))
+
+
+# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# queries above return; the tests compare the operators with them.  They use
+# plain per-visit windows, which is fine for checking but not for skewed data.
+
+_VISIT_EVENTS = """
+ev AS (SELECT DISTINCT event_id, ts, experiment, visit_id, kind, product_id, email, delta FROM tracking
+       WHERE experiment IS NOT NULL AND visit_id IS NOT NULL),
+ie AS (SELECT * FROM ev WHERE kind IN ('buy_click', 'email_submission'))"""
+
+_ATTRIBUTION = _VISIT_EVENTS + """,
+w AS (SELECT *, last_value(CASE WHEN kind = 'buy_click' THEN event_id END IGNORE NULLS) OVER (
+        PARTITION BY experiment, visit_id ORDER BY ts, event_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS click_id FROM ie),
+att AS (SELECT w.event_id, w.experiment, w.visit_id, w.ts, w.email, w.click_id,
+               c.product_id, c.ts AS click_ts
+        FROM w LEFT JOIN ie c ON c.event_id = w.click_id
+        WHERE w.kind = 'email_submission')"""
+
+VISIT_STAGE_SQL = "WITH" + _VISIT_EVENTS + """,
+last_ie AS (SELECT experiment, visit_id, kind FROM (
+    SELECT *, row_number() OVER (PARTITION BY experiment, visit_id ORDER BY ts DESC, event_id DESC) AS rn FROM ie)
+  WHERE rn = 1),
+v AS (SELECT experiment, visit_id, coalesce(bool_or(kind = 'buy_click'), false) AS has_click
+      FROM ev GROUP BY ALL)
+SELECT v.experiment, v.visit_id,
+       CASE WHEN NOT v.has_click THEN 'browsing'
+            WHEN l.kind = 'email_submission' THEN 'subscribed' ELSE 'sold_out' END AS stage
+FROM v LEFT JOIN last_ie l ON l.experiment = v.experiment AND l.visit_id = v.visit_id
+"""
+
+VISIT_STAGE_SUMMARY_SQL = f"""
+WITH s AS ({VISIT_STAGE_SQL})
+SELECT experiment, stage, count(*) AS visits FROM s GROUP BY ALL
+"""
+
+VISIT_CONVERSION_RATE_SQL = "WITH" + _VISIT_EVENTS + """,
+fc AS (SELECT experiment, visit_id, ts, event_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY experiment, visit_id ORDER BY ts, event_id) AS rn
+    FROM ev WHERE kind = 'buy_click') WHERE rn = 1),
+v AS (SELECT DISTINCT experiment, visit_id FROM ev),
+f AS (SELECT v.experiment, v.visit_id, fc.event_id IS NOT NULL AS clicked,
+             EXISTS (SELECT 1 FROM ev s WHERE s.experiment = v.experiment AND s.visit_id = v.visit_id
+                     AND s.kind = 'email_submission'
+                     AND (s.ts > fc.ts OR (s.ts = fc.ts AND s.event_id > fc.event_id))) AS converted
+      FROM v LEFT JOIN fc ON fc.experiment = v.experiment AND fc.visit_id = v.visit_id)
+SELECT experiment, count(*) AS visits, count(*) FILTER (WHERE clicked) AS clicked_visits,
+       count(*) FILTER (WHERE converted) AS converted_visits,
+       CASE WHEN count(*) FILTER (WHERE clicked) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE converted))::DOUBLE / count(*) FILTER (WHERE clicked) END
+         AS visit_conversion_rate
+FROM f GROUP BY experiment
+"""
+
+ATTRIBUTE_SIGNUPS_SQL = "WITH" + _ATTRIBUTION + """
+SELECT event_id, experiment, visit_id, ts, click_id, product_id FROM att
+"""
+
+UNCONVERTED_CLICKS_SQL = "WITH" + _ATTRIBUTION + """
+SELECT event_id, experiment, visit_id, ts, product_id FROM ie
+WHERE kind = 'buy_click' AND event_id NOT IN (SELECT click_id FROM att WHERE click_id IS NOT NULL)
+"""
+
+SIGNUP_DELAY_SQL = "WITH" + _ATTRIBUTION + """
+SELECT event_id, experiment, click_id, (epoch_us(ts) - epoch_us(click_ts)) / 1000000.0 AS delay_seconds
+FROM att WHERE click_id IS NOT NULL
+"""
+
+WAITLIST_BY_PRODUCT_SQL = "WITH" + _ATTRIBUTION + """
+SELECT product_id, email, min(ts) AS first_ts, count(*) AS submissions
+FROM att WHERE click_id IS NOT NULL AND email IS NOT NULL AND product_id IS NOT NULL
+GROUP BY ALL
+"""
+
+CONVERSION_RATE_BY_PRODUCT_SQL = "WITH" + _ATTRIBUTION + """,
+clicks AS (SELECT product_id, count(*) AS buy_clicks FROM ie WHERE kind = 'buy_click' GROUP BY ALL),
+subs AS (SELECT c.product_id, count(*) AS n FROM att JOIN ie c ON c.event_id = att.click_id GROUP BY ALL)
+SELECT clicks.product_id, clicks.buy_clicks, coalesce(subs.n, 0) AS email_submissions,
+       coalesce(subs.n, 0)::DOUBLE / clicks.buy_clicks AS conversion_rate
+FROM clicks LEFT JOIN subs ON subs.product_id IS NOT DISTINCT FROM clicks.product_id
+"""
+
+VISIT_STAGE_HISTORY_SQL = "WITH" + _VISIT_EVENTS + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY experiment, visit_id ORDER BY ts, event_id) AS rn FROM ie),
+s AS (SELECT *,
+        max(CASE WHEN kind = 'buy_click' THEN rn END) OVER (PARTITION BY experiment, visit_id ORDER BY rn) AS lc,
+        max(CASE WHEN kind = 'email_submission' THEN rn END) OVER (PARTITION BY experiment, visit_id ORDER BY rn)
+          AS ls
+      FROM n)
+SELECT event_id, experiment, visit_id, ts,
+       CASE WHEN lc IS NULL THEN 'browsing' WHEN ls > lc THEN 'subscribed' ELSE 'sold_out' END AS stage
+FROM s
+"""
+
+DOUBLE_CLICK_REPORT_SQL = "WITH" + _VISIT_EVENTS + """,
+c AS (SELECT event_id, ts,
+        lag(event_id) OVER (PARTITION BY experiment, visit_id ORDER BY ts, event_id) AS prev_click_id,
+        lag(ts) OVER (PARTITION BY experiment, visit_id ORDER BY ts, event_id) AS prev_ts
+      FROM ev WHERE kind = 'buy_click')
+SELECT event_id, prev_click_id, (epoch_us(ts) - epoch_us(prev_ts)) // 1000 AS gap_ms
+FROM c WHERE prev_click_id IS NOT NULL AND epoch_us(ts) - epoch_us(prev_ts) <= 1000000
+"""
+
+# The stepper quantity uses the closed form of the clamped running sum:
+# 1 + S - least(0, min(S_1..S_n)) over the plain prefix sums S.
+_QUANTITY = _VISIT_EVENTS + """,
+st AS (SELECT *, CASE WHEN kind = 'quantity_step' THEN delta ELSE 0 END AS d FROM ev
+       WHERE (kind = 'quantity_step' AND delta IS NOT NULL) OR kind = 'buy_click'),
+ps AS (SELECT *, sum(d) OVER (PARTITION BY experiment, visit_id ORDER BY ts, event_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM st),
+q AS (SELECT *, (1 + s - least(0, min(s) OVER (PARTITION BY experiment, visit_id ORDER BY ts, event_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)))::BIGINT AS quantity FROM ps)"""
+
+RUNNING_QUANTITY_SQL = "WITH" + _QUANTITY + """
+SELECT event_id, experiment, visit_id, ts, quantity FROM q WHERE kind = 'quantity_step'
+"""
+
+QUANTITY_AT_CLICK_SQL = "WITH" + _QUANTITY + """
+SELECT event_id, experiment, visit_id, product_id, quantity FROM q WHERE kind = 'buy_click'
+"""
+
+DEMANDED_UNITS_BY_PRODUCT_SQL = "WITH" + _QUANTITY + """
+SELECT experiment, product_id, count(*) AS buy_clicks, sum(quantity)::BIGINT AS units
+FROM q WHERE kind = 'buy_click' GROUP BY ALL
+"""

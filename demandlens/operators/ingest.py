@@ -109,3 +109,73 @@ def remap_with_fallback(df: DataFrame, column: str, lookup: DataFrame, out: str
         small = F.broadcast(small)
     joined = df.join(small, df[column] == small["_from"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_to"), F.col(column))).drop("_from", "_to")
+
+
+# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# queries above return; the tests compare the operators with them.
+
+# The HTML email-input syntax without anchors, for a full-string match.
+EMAIL_SQL_PATTERN = ("[a-zA-Z0-9.!#$%&''*+/=?^_`{|}~-]+@[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?"
+                     "(?:\\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*")
+
+
+def clean_email_sql(column: str) -> str:
+    """DuckDB expression: drop CR and LF, then trim outer ASCII whitespace."""
+    return (f"regexp_replace(regexp_replace({column}, '[\\r\\n]', '', 'g'), "
+            f"'^[\\t\\n\\f\\r ]+|[\\t\\n\\f\\r ]+$', '', 'g')")
+
+
+def valid_email_sql(column: str) -> str:
+    """DuckDB expression: true when the text is a valid address, false for NULL."""
+    return f"coalesce(regexp_full_match({column}, '{EMAIL_SQL_PATTERN}'), false)"
+
+
+ENCODE_EVENT_LOG_SQL = """
+SELECT DISTINCT event_id, ts, visit_id, experiment AS name,
+       CASE WHEN kind = 'buy_click' THEN 'clicked buy' ELSE email END AS content
+FROM tracking WHERE kind IN ('buy_click', 'email_submission')
+"""
+
+DECODE_EVENT_LOG_SQL = f"""
+WITH r AS (SELECT DISTINCT event_id, ts, visit_id, name, content FROM event_log),
+k AS (SELECT *, CASE WHEN content = 'clicked buy' THEN 'buy_click'
+                     WHEN {valid_email_sql('content')} THEN 'email_submission'
+                     ELSE 'unknown' END AS kind FROM r)
+SELECT event_id, ts, visit_id, name AS experiment, kind,
+       CASE WHEN kind = 'email_submission' THEN content END AS email
+FROM k
+"""
+
+VALIDATE_EMAILS_SQL = f"""
+WITH s AS (SELECT DISTINCT event_id, {clean_email_sql('email')} AS email FROM tracking
+           WHERE kind = 'email_submission')
+SELECT event_id, email, (email IS NOT NULL AND email <> '' AND {valid_email_sql('email')}) AS email_valid
+FROM s
+"""
+
+SPLIT_FAILED_REQUESTS_SQL = """
+SELECT DISTINCT event_id, status,
+       CASE WHEN status BETWEEN 200 AND 299 THEN 'ok' WHEN status IS NULL THEN 'network_error'
+            ELSE 'http_error' END AS outcome
+FROM requests
+"""
+
+# The body's string field "email"; NULL for invalid JSON, a non-object or a non-string.
+_BODY_EMAIL_SQL = """CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+            AND json_type(body, '$.email') = 'VARCHAR' THEN json_extract_string(body, '$.email') END"""
+
+INGEST_TRACK_REQUESTS_SQL = f"""
+SELECT DISTINCT event_id, ts, experiment, visit_id,
+       CASE WHEN path = '/api/track/buy' THEN 'buy_click' ELSE 'email_submission' END AS kind,
+       CAST(NULL AS VARCHAR) AS product_id,
+       CASE WHEN path = '/api/track/email' THEN {_BODY_EMAIL_SQL} END AS email
+FROM requests WHERE path IN ('/api/track/buy', '/api/track/email')
+"""
+
+REMAP_WITH_FALLBACK_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, product_id FROM tracking)
+SELECT ev.event_id, ev.product_id,
+       CASE WHEN l.to_value IS NOT NULL AND l.to_value <> '' THEN l.to_value ELSE ev.product_id END
+         AS mapped_product_id
+FROM ev LEFT JOIN lookup l ON l.from_value = ev.product_id
+"""

@@ -119,3 +119,94 @@ def remapped_product_interest(tracking: DataFrame, lookup: DataFrame, lookup_max
                                  broadcast_max_rows=lookup_max_rows)
     return (mapped.groupBy("experiment", F.col("current_product").alias("product_id"))
             .agg(F.count(F.lit(1)).alias("buy_clicks")))
+
+
+# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# queries above return; the tests compare the operators with them.
+
+INTEREST_COUNTS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, kind FROM tracking)
+SELECT count(*) FILTER (WHERE kind = 'buy_click') AS buy_clicks,
+       count(*) FILTER (WHERE kind = 'email_submission') AS email_submissions
+FROM ev
+"""
+
+CONVERSION_RATE_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, experiment, kind FROM tracking),
+c AS (
+  SELECT experiment,
+         count(*) FILTER (WHERE kind = 'buy_click') AS buy_clicks,
+         count(*) FILTER (WHERE kind = 'email_submission') AS email_submissions
+  FROM ev GROUP BY experiment)
+SELECT experiment, buy_clicks, email_submissions,
+       CASE WHEN buy_clicks = 0 THEN NULL ELSE email_submissions::DOUBLE / buy_clicks END AS conversion_rate
+FROM c
+"""
+
+EXPERIMENT_RANKING_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, experiment, kind FROM tracking),
+c AS (
+  SELECT experiment,
+         count(*) FILTER (WHERE kind = 'buy_click') AS buy_clicks,
+         count(*) FILTER (WHERE kind = 'email_submission') AS email_submissions
+  FROM ev WHERE experiment IS NOT NULL GROUP BY experiment),
+r AS (SELECT *, email_submissions::DOUBLE / buy_clicks AS conversion_rate FROM c WHERE buy_clicks > 0)
+SELECT experiment, buy_clicks, email_submissions, conversion_rate,
+       (SELECT count(*) FROM r r2 WHERE r2.conversion_rate > r.conversion_rate)::INTEGER + 1 AS rank
+FROM r
+"""
+
+DAILY_INTEREST_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, experiment, kind, ts FROM tracking
+            WHERE kind IN ('buy_click', 'email_submission'))
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, experiment,
+       count(*) FILTER (WHERE kind = 'buy_click') AS buy_clicks,
+       count(*) FILTER (WHERE kind = 'email_submission') AS email_submissions
+FROM ev GROUP BY ALL
+"""
+
+CUMULATIVE_INTEREST_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, experiment, kind, ts FROM tracking
+            WHERE kind IN ('buy_click', 'email_submission') AND experiment IS NOT NULL),
+days AS (SELECT DISTINCT experiment, CAST(timezone('UTC', ts) AS DATE) AS day FROM ev),
+c AS (
+  SELECT d.experiment, d.day,
+         (SELECT count(*) FROM ev WHERE ev.experiment = d.experiment AND ev.kind = 'buy_click'
+            AND CAST(timezone('UTC', ev.ts) AS DATE) <= d.day) AS cum_buy_clicks,
+         (SELECT count(*) FROM ev WHERE ev.experiment = d.experiment AND ev.kind = 'email_submission'
+            AND CAST(timezone('UTC', ev.ts) AS DATE) <= d.day) AS cum_email_submissions
+  FROM days d)
+SELECT experiment, day, cum_buy_clicks, cum_email_submissions,
+       CASE WHEN cum_buy_clicks = 0 THEN NULL ELSE cum_email_submissions::DOUBLE / cum_buy_clicks END
+         AS cum_conversion_rate
+FROM c
+"""
+
+HOURLY_INTEREST_SERIES_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, experiment, kind, date_trunc('hour', timezone('UTC', ts)) AS hour
+            FROM tracking WHERE kind IN ('buy_click', 'email_submission') AND experiment IS NOT NULL),
+b AS (SELECT experiment, min(hour) AS lo, max(hour) AS hi FROM ev GROUP BY experiment),
+g AS (SELECT experiment, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM b)
+SELECT g.experiment, timezone('UTC', g.hour) AS hour,
+       count(ev.event_id) FILTER (WHERE ev.kind = 'buy_click') AS buy_clicks,
+       count(ev.event_id) FILTER (WHERE ev.kind = 'email_submission') AS email_submissions
+FROM g LEFT JOIN ev ON ev.experiment = g.experiment AND ev.hour = g.hour
+GROUP BY g.experiment, g.hour
+"""
+
+TOP_PRODUCTS_BY_CLICKS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, experiment, product_id FROM tracking
+            WHERE kind = 'buy_click' AND experiment IS NOT NULL AND product_id IS NOT NULL),
+c AS (SELECT experiment, product_id, count(*) AS buy_clicks FROM ev GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY buy_clicks DESC, product_id) AS rank FROM c)
+SELECT experiment, rank::INTEGER AS rank, product_id, buy_clicks FROM r WHERE rank <= 10
+"""
+
+REMAPPED_PRODUCT_INTEREST_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, experiment, product_id FROM tracking WHERE kind = 'buy_click')
+SELECT ev.experiment,
+       CASE WHEN l.to_value IS NOT NULL AND l.to_value <> '' THEN l.to_value ELSE ev.product_id END AS product_id,
+       count(*) AS buy_clicks
+FROM ev LEFT JOIN lookup l ON l.from_value = ev.product_id
+GROUP BY ALL
+"""

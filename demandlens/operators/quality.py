@@ -89,3 +89,73 @@ def log_quality_summary(log: DataFrame) -> DataFrame:
         X.count_where(kind == X.BUY_CLICK).alias("buy_clicks"),
         X.count_where(kind == X.EMAIL_SUBMISSION).alias("email_submissions"),
         X.count_where(kind == UNKNOWN).alias("unknown"))
+
+
+# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# queries above return; the tests compare the operators with them.
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS rows, count(DISTINCT event_id) AS events,
+       count(*) - count(DISTINCT event_id) AS copies
+FROM tracking GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts FROM tracking),
+m AS (SELECT *, max(ts) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+      FROM e)
+SELECT event_id, ts, (epoch_us(prev_max) - epoch_us(ts)) / 1000000.0 AS lateness_seconds
+FROM m WHERE epoch_us(prev_max) - epoch_us(ts) > 3600000000
+"""
+
+REQUEST_FAILURE_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT event_id, ts, path, status FROM requests)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, path, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
+       count(*) FILTER (WHERE status IS NOT NULL AND NOT status BETWEEN 200 AND 299) AS http_error,
+       count(*) FILTER (WHERE status IS NULL) AS network_error
+FROM r GROUP BY ALL
+"""
+
+
+def _invalid_email_report_sql() -> str:
+    from demandlens.operators.ingest import clean_email_sql, valid_email_sql
+    return f"""
+WITH s AS (SELECT DISTINCT event_id, experiment, {clean_email_sql('email')} AS e FROM tracking
+           WHERE kind = 'email_submission'),
+f AS (SELECT experiment, e IS NULL OR e = '' AS is_empty, {valid_email_sql('e')} AS ok FROM s)
+SELECT experiment, count(*) AS submissions, count(*) FILTER (WHERE is_empty) AS empty,
+       count(*) FILTER (WHERE NOT is_empty AND NOT ok) AS invalid,
+       count(*) FILTER (WHERE NOT is_empty AND ok) AS valid
+FROM f GROUP BY experiment
+"""
+
+
+def _log_kind_sql() -> str:
+    from demandlens.operators.ingest import valid_email_sql
+    return (f"CASE WHEN content = 'clicked buy' THEN 'buy_click' WHEN {valid_email_sql('content')} "
+            f"THEN 'email_submission' ELSE 'unknown' END")
+
+
+INVALID_EMAIL_REPORT_SQL = _invalid_email_report_sql()
+
+ADMIN_COUNTER_REFRESH_SQL = f"""
+WITH r AS (SELECT DISTINCT event_id, name, content FROM event_log),
+k AS (SELECT name, {_log_kind_sql()} AS kind FROM r),
+c AS (SELECT name, count(*) FILTER (WHERE kind = 'buy_click') AS buy_clicks,
+             count(*) FILTER (WHERE kind = 'email_submission') AS email_submissions FROM k GROUP BY name)
+SELECT name, buy_clicks, email_submissions,
+       CASE WHEN buy_clicks = 0 THEN NULL ELSE email_submissions::DOUBLE / buy_clicks END AS conversion_rate
+FROM c
+"""
+
+LOG_QUALITY_SUMMARY_SQL = f"""
+WITH r AS (SELECT DISTINCT event_id, name, content FROM event_log),
+k AS (SELECT name, {_log_kind_sql()} AS kind FROM r),
+c AS (SELECT name, count(*) AS records, count(*) FILTER (WHERE kind = 'buy_click') AS buy_clicks,
+             count(*) FILTER (WHERE kind = 'email_submission') AS email_submissions,
+             count(*) FILTER (WHERE kind = 'unknown') AS unknown FROM k GROUP BY name),
+n AS (SELECT name, count(*) AS rows FROM event_log GROUP BY name)
+SELECT c.name, n.rows, c.records, c.buy_clicks, c.email_submissions, c.unknown
+FROM c JOIN n ON n.name IS NOT DISTINCT FROM c.name
+"""

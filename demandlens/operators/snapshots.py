@@ -107,3 +107,60 @@ def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
     return parsed.select("source_id", "poll_id", ok.alias("ok"),
                          F.when(ok, F.size("_doc.purchases")).alias("purchases_count"),
                          F.when(ok, F.size("_doc.emails")).alias("emails_count"))
+
+
+# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# queries above return; the tests compare the operators with them.
+
+_OK_POLL_SQL = """coalesce(status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+       AND json_type(body, '$.purchases') = 'ARRAY' AND json_type(body, '$.emails') = 'ARRAY' ELSE false END, false)"""
+
+
+def _json_text_sql(doc: str, field: str) -> str:
+    """A JSON field as text: strings as is, other values as JSON text, null or absent as NULL."""
+    path = f"'$.{field}'"
+    return (f"CASE json_type({doc}, {path}) WHEN 'VARCHAR' THEN json_extract_string({doc}, {path}) "
+            f"WHEN 'NULL' THEN NULL ELSE json_extract({doc}, {path})::VARCHAR END")
+
+
+def _display_date_sql(text: str) -> str:
+    """Dashboard date of a client timestamp: epoch milliseconds or ISO 8601, shown in UTC."""
+    ts = (f"CASE WHEN regexp_full_match({text}, '-?[0-9]{{1,15}}') THEN make_timestamp(({text})::BIGINT * 1000) "
+          f"WHEN regexp_matches({text}, '^[+-]?[0-9]{{4,6}}(-|$)') "
+          f"THEN timezone('UTC', TRY_CAST({text} AS TIMESTAMPTZ)) END")
+    return f"strftime({ts}, '%-m/%-d/%Y, %-I:%M:%S %p')"
+
+
+_WINNERS_SQL = f"""
+polls AS (SELECT DISTINCT source_id, poll_id, status, body FROM snapshots),
+win AS (SELECT p.source_id, p.poll_id, p.body FROM polls p
+        JOIN (SELECT source_id, max(poll_id) AS poll_id FROM polls WHERE {_OK_POLL_SQL} GROUP BY source_id) m
+          ON m.source_id = p.source_id AND m.poll_id = p.poll_id)"""
+
+
+def _listing_sql(array: str, field: str, out: str) -> str:
+    return f"""
+SELECT source_id, pos::INTEGER AS pos, {_display_date_sql(_json_text_sql('el', 'timestamp'))} AS date,
+       {_json_text_sql('el', field)} AS {out}
+FROM (SELECT source_id, generate_subscripts(els, 1) - 1 AS pos, unnest(els) AS el
+      FROM (SELECT source_id, json_extract(body, '$.{array}[*]') AS els FROM win))"""
+
+
+PURCHASE_CLICK_REPORT_SQL = "WITH" + _WINNERS_SQL + _listing_sql("purchases", "productId", "product_id")
+
+EMAIL_SUBMISSION_REPORT_SQL = "WITH" + _WINNERS_SQL + _listing_sql("emails", "email", "email")
+
+DASHBOARD_LISTING_SQL = ("WITH" + _WINNERS_SQL + ", pl AS (" + _listing_sql("purchases", "productId", "value")
+                         + "), el AS (" + _listing_sql("emails", "email", "value") + """)
+SELECT source_id, 'purchases' AS list, pos, date, value FROM pl
+UNION ALL
+SELECT source_id, 'emails' AS list, pos, date, value FROM el
+""")
+
+SNAPSHOT_POLL_HEALTH_SQL = f"""
+WITH p AS (SELECT source_id, poll_id, bool_or({_OK_POLL_SQL}) AS ok FROM snapshots GROUP BY ALL)
+SELECT source_id, count(*) AS polls, count(*) FILTER (WHERE ok) AS ok_polls,
+       count(*) FILTER (WHERE NOT ok) AS failed_polls, max(poll_id) AS last_poll_id,
+       max(poll_id) FILTER (WHERE ok) AS last_ok_poll_id
+FROM p GROUP BY source_id
+"""

@@ -53,3 +53,40 @@ def repeat_subscribers(tracking: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), F.sum("n").alias("submissions"),
         F.min("lo").alias("first_ts"), F.max("hi").alias("last_ts"))
     return per_email.where(F.col("visits") >= 2)
+
+
+# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# queries above return; the tests compare the operators with them.
+
+RESTOCK_WAITLIST_SQL = """
+WITH s AS (SELECT DISTINCT event_id, experiment, email, ts FROM tracking WHERE kind = 'email_submission')
+SELECT experiment, email, min(ts) AS first_ts, count(*) AS submissions FROM s GROUP BY ALL
+"""
+
+
+def _cleaned_submissions_sql() -> str:
+    from demandlens.operators.ingest import clean_email_sql
+    return f"""SELECT DISTINCT event_id, experiment, visit_id, ts, email AS raw_email,
+         {clean_email_sql('email')} AS email
+       FROM tracking WHERE kind = 'email_submission'"""
+
+
+def _restock_notice_sql() -> str:
+    from demandlens.operators.ingest import valid_email_sql
+    return f"""
+WITH s AS ({_cleaned_submissions_sql()})
+SELECT experiment, email, min(ts) AS first_ts, count(*) AS submissions FROM s
+WHERE experiment IS NOT NULL AND email IS NOT NULL AND email <> '' AND {valid_email_sql('email')}
+GROUP BY ALL
+"""
+
+
+RESTOCK_NOTICE_SQL = _restock_notice_sql()
+
+REPEAT_SUBSCRIBERS_SQL = f"""
+WITH s AS ({_cleaned_submissions_sql()})
+SELECT email, count(DISTINCT (experiment, visit_id)) AS visits, count(*) AS submissions,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM s WHERE experiment IS NOT NULL AND visit_id IS NOT NULL AND email IS NOT NULL AND email <> ''
+GROUP BY email HAVING count(DISTINCT (experiment, visit_id)) >= 2
+"""
