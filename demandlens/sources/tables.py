@@ -37,6 +37,19 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path).select(schema.fieldNames())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_folder(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a folder written by these jobs with a fixed schema (partition columns included)."""
+    return spark.read.schema(schema).format(fmt).load(path).select(schema.fieldNames())
+
+
 def read_event_log_folder(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a log folder written by :func:`append_event_log`, partitioned by ``name``."""
     return (spark.read.schema(schemas.EVENT_LOG).format(fmt).load(path)
