@@ -85,9 +85,10 @@ def unconverted_clicks(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SL
     """
     timeline = scan.visit_timeline(tracking, ["kind", "product_id"], kinds=X.INTEREST_KINDS,
                                    slice_seconds=slice_seconds)
-    # The maximum of negated positions is the earliest later event.
+    # The maximum of negated positions is the earliest later event (with its
+    # kind and product).
     later = F.struct(F.negative(F.unix_micros("ts")).alias("t"), F.negative(F.col("event_id")).alias("e"),
-                     F.col("kind").alias("kind"))
+                     F.col("kind").alias("kind"), F.col("product_id").alias("product_id"))
     rows = scan.running_max(timeline, {"_next": later}, inclusive=False, reverse=True)
     unconverted = X.is_click("kind") & ~F.coalesce(X.is_submission(F.col("_next.kind")), F.lit(False))
     return rows.where(unconverted).select("event_id", "experiment", "visit_id", "ts", "product_id")

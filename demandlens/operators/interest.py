@@ -87,18 +87,24 @@ def cumulative_interest(tracking: DataFrame) -> DataFrame:
 def hourly_interest_series(tracking: DataFrame) -> DataFrame:
     """A gap-free hourly series per experiment from its first to its last interest hour.
 
-    Hours come from ``sequence`` over each experiment's first and last hour, so
-    the number of generated rows is bounded by the time span, not the data.
+    Each hour with interest is followed by the zero hours up to the next hour
+    with interest of its experiment (found with ``lead``), so the series needs
+    no join and the generated rows are bounded by the time span.
     """
     events = interest_events(tracking, ["experiment", "ts"]).where(F.col("experiment").isNotNull())
     hourly = _counts(events.withColumn("hour", F.date_trunc("hour", "ts")), ["experiment", "hour"])
-    bounds = hourly.groupBy("experiment").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = bounds.select("experiment", F.explode(
-        F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    joined = grid.join(hourly, ["experiment", "hour"], "left")
-    return joined.select("experiment", "hour",
-                         F.coalesce("buy_clicks", F.lit(0)).alias("buy_clicks"),
-                         F.coalesce("email_submissions", F.lit(0)).alias("email_submissions"))
+    w = Window.partitionBy("experiment").orderBy("hour")
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    nxt = F.lead("hour").over(w)
+    last = F.coalesce(nxt - one_hour, F.col("hour"))
+    spans = hourly.select("experiment", "hour", "buy_clicks", "email_submissions",
+                          F.sequence(F.col("hour"), last, one_hour).alias("_hours"))
+    filled = spans.select("experiment", "buy_clicks", "email_submissions",
+                          F.posexplode("_hours").alias("_i", "_hour"))
+    first = F.col("_i") == 0
+    return filled.select("experiment", F.col("_hour").alias("hour"),
+                         F.when(first, F.col("buy_clicks")).otherwise(F.lit(0)).alias("buy_clicks"),
+                         F.when(first, F.col("email_submissions")).otherwise(F.lit(0)).alias("email_submissions"))
 
 
 def top_products_by_clicks(tracking: DataFrame, k: int = 10) -> DataFrame:

@@ -32,7 +32,8 @@ def late_arrival_report(tracking: DataFrame, min_seconds: float = 3600.0, id_blo
     block maxima gives each block its carry-in, and a window inside each block
     finishes the job.  No task ever sees more than one block of rows.
     """
-    rows = tracking.select("event_id", "ts").withColumn("_blk", F.floor(F.col("event_id") / F.lit(id_block)))
+    block = F.coalesce(F.floor(F.col("event_id") / F.lit(id_block)), F.lit(0).cast("long"))
+    rows = tracking.select("event_id", "ts").withColumn("_blk", block)
     rows = rows.repartition("_blk").dropDuplicates(["_blk", "event_id"])
     per_block = rows.groupBy("_blk").agg(F.max("ts").alias("_bmax"))
     carry = per_block.select("_blk", F.max("_bmax").over(

@@ -47,8 +47,10 @@ def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[
     if extra_filter is not None:
         rows = rows.where(extra_filter)
     cols = list(dict.fromkeys([*VISIT, "event_id", "ts", *columns]))
-    rows = rows.select(*cols).withColumn(
-        SLICE, F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000)))
+    # Not nullable, so no NULL check is inferred on one side of the join back
+    # only; both sides then share one identical shuffle, which runs once.
+    slice_of = F.coalesce(F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000)), F.lit(0).cast("long"))
+    rows = rows.select(*cols).withColumn(SLICE, slice_of)
     return rows.repartition(*VISIT, SLICE).dropDuplicates([*VISIT, SLICE, "event_id"])
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,19 +193,6 @@ QUANTITY_OUT = T.StructType([
 QUANTITY_STATE = T.StructType([T.StructField("quantity", T.LongType())])
 
 
-def _fold_steps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one visit's new steps into its stored quantity: start 1, never below 1."""
-    quantity = int(state.get[0]) if state.exists else 1
-    steps = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "event_id"], kind="stable")
-    out = []
-    for delta in steps["delta"].astype("int64"):
-        quantity = max(1, quantity + int(delta))
-        out.append(quantity)
-    state.update((quantity,))
-    yield pd.DataFrame({"event_id": steps["event_id"].to_numpy(), "experiment": key[0], "visit_id": key[1],
-                        "ts": steps["ts"].to_numpy(), "quantity": out})
-
-
 def start_running_quantity(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
     """Emit each step's running quantity per visit as steps arrive.
 
@@ -215,8 +203,28 @@ def start_running_quantity(stream: DataFrame, path: str, checkpoint: str, live:
     """
     steps = (in_visit(stream).where((F.col("kind") == X.QUANTITY_STEP) & F.col("delta").isNotNull())
              .select(*VISIT, "event_id", "ts", "delta").dropDuplicates(["event_id"]))
+
+    # Defined here so that it is shipped to the executors by value, with no
+    # import of this package needed there.
+    def fold_steps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Fold one visit's new steps into its stored quantity: start 1, never below 1.
+
+        Vectorised with the closed form of the clamped running sum: with
+        ``w = quantity - 1`` before the batch and prefix sums ``s``, the
+        quantities are ``1 + w + s - min(0, cummin(w + s))``.
+        """
+        start = int(state.get[0]) - 1 if state.exists else 0
+        frames = [b for b in batches if len(b)]
+        steps = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        steps = steps.sort_values(["ts", "event_id"], kind="stable")
+        level = start + np.cumsum(steps["delta"].to_numpy(dtype=np.int64))
+        quantity = 1 + level - np.minimum(0, np.minimum.accumulate(level))
+        state.update((int(quantity[-1]),))
+        yield pd.DataFrame({"event_id": steps["event_id"].to_numpy(), "experiment": key[0],
+                            "visit_id": key[1], "ts": steps["ts"].to_numpy(), "quantity": quantity})
+
     out = steps.groupBy(*VISIT).applyInPandasWithState(
-        _fold_steps, QUANTITY_OUT, QUANTITY_STATE, "append", GroupStateTimeout.NoTimeout)
+        fold_steps, QUANTITY_OUT, QUANTITY_STATE, "append", GroupStateTimeout.NoTimeout)
     return sinks.append_files(out, path, checkpoint, live, sinks.COUNTER_REFRESH)
 
 
