@@ -19,9 +19,15 @@ from demandlens.functions import expressions as X
 VISIT = ("experiment", "visit_id")
 
 
-def distinct_events(df: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per ``key``; copies share the key and are equal, so any one is kept."""
-    return df.dropDuplicates([key])
+def distinct_events(df: DataFrame) -> DataFrame:
+    """One row per event.
+
+    Rows that share ``event_id`` are exact copies, so dropping repeated rows of
+    the projected columns keeps one row per event.  That is a hash aggregate
+    on the row itself, with a map-side combine, rather than the sort-based
+    aggregate that keeping the first value of each string column would need.
+    """
+    return df.distinct()
 
 
 def interest_events(tracking: DataFrame, columns: Sequence[str] = ("experiment",),

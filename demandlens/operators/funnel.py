@@ -56,27 +56,29 @@ def visit_conversion_rate(tracking: DataFrame) -> DataFrame:
     return per_exp.withColumn("visit_conversion_rate", X.rate("converted_visits", "clicked_visits"))
 
 
-def _attributed(tracking: DataFrame, slice_seconds: int) -> DataFrame:
+def _attributed(tracking: DataFrame, slice_seconds: int, hot_rows: int) -> DataFrame:
     """Clicks and submissions of visits, each with the latest click at or before it."""
     timeline = scan.visit_timeline(tracking, ["kind", "product_id"], kinds=X.INTEREST_KINDS,
-                                   slice_seconds=slice_seconds)
+                                   slice_seconds=slice_seconds, hot_rows=hot_rows)
     click = F.when(X.is_click("kind"), F.struct(
         F.col("ts").alias("ts"), F.col("event_id").alias("event_id"), F.col("product_id").alias("product_id")))
     return scan.running_max(timeline, {"_click": click}, inclusive=True)
 
 
-def attribute_signups(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def attribute_signups(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Give each submission in a visit the latest earlier click of that visit (as-of join).
 
     ``click_id`` and ``product_id`` are NULL when the visit had no click before it.
     """
-    rows = _attributed(tracking, slice_seconds).where(X.is_submission("kind"))
+    rows = _attributed(tracking, slice_seconds, hot_rows).where(X.is_submission("kind"))
     return rows.select("event_id", "experiment", "visit_id", "ts",
                        F.col("_click.event_id").alias("click_id"),
                        F.col("_click.product_id").alias("product_id"))
 
 
-def unconverted_clicks(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def unconverted_clicks(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Clicks in a visit that no submission is attributed to.
 
     A click is converted exactly when the next click-or-submission after it in
@@ -84,7 +86,7 @@ def unconverted_clicks(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SL
     later interest event, with no join back to the submissions.
     """
     timeline = scan.visit_timeline(tracking, ["kind", "product_id"], kinds=X.INTEREST_KINDS,
-                                   slice_seconds=slice_seconds)
+                                   slice_seconds=slice_seconds, hot_rows=hot_rows)
     # The maximum of negated positions is the earliest later event (with its
     # kind and product).
     later = F.struct(F.negative(F.unix_micros("ts")).alias("t"), F.negative(F.col("event_id")).alias("e"),
@@ -94,14 +96,15 @@ def unconverted_clicks(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SL
     return rows.where(unconverted).select("event_id", "experiment", "visit_id", "ts", "product_id")
 
 
-def signup_delay(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def signup_delay(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Seconds from the attributed click to each attributed submission, with fractions."""
-    return _delays(tracking, slice_seconds).select("event_id", "experiment", "click_id", "delay_seconds")
+    return _delays(tracking, slice_seconds, hot_rows).select("event_id", "experiment", "click_id", "delay_seconds")
 
 
-def _delays(tracking: DataFrame, slice_seconds: int) -> DataFrame:
+def _delays(tracking: DataFrame, slice_seconds: int, hot_rows: int) -> DataFrame:
     timeline = scan.visit_timeline(tracking, ["kind", "product_id", "email"], kinds=X.INTEREST_KINDS,
-                                   slice_seconds=slice_seconds)
+                                   slice_seconds=slice_seconds, hot_rows=hot_rows)
     click = F.when(X.is_click("kind"), F.struct(
         F.col("ts").alias("ts"), F.col("event_id").alias("event_id"), F.col("product_id").alias("product_id")))
     rows = scan.running_max(timeline, {"_click": click}, inclusive=True)
@@ -114,30 +117,33 @@ def _delays(tracking: DataFrame, slice_seconds: int) -> DataFrame:
 
 
 def signup_delay_percentiles(tracking: DataFrame, accuracy: int = 10_000,
-                             slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+                             slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the click-to-signup delay per experiment.
 
     ``percentile_approx`` keeps a bounded quantile summary per group and task
     and returns actual delays; its rank error is at most ``1 / accuracy``.
     """
-    delays = _delays(tracking, slice_seconds)
+    delays = _delays(tracking, slice_seconds, hot_rows)
     q = F.percentile_approx("delay_seconds", [0.5, 0.9, 0.99], accuracy)
     out = delays.groupBy("experiment").agg(F.count(F.lit(1)).alias("attributed"), q.alias("_q"))
     return out.select("experiment", "attributed", F.col("_q")[0].alias("p50"),
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def waitlist_by_product(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def waitlist_by_product(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per product, the addresses whose submission follows a click on it."""
-    rows = _delays(tracking, slice_seconds).where(
+    rows = _delays(tracking, slice_seconds, hot_rows).where(
         F.col("email").isNotNull() & F.col("product_id").isNotNull())
     return rows.groupBy("product_id", "email").agg(
         F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("submissions"))
 
 
-def conversion_rate_by_product(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def conversion_rate_by_product(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per clicked product: clicks in visits, submissions attributed to them, and the ratio."""
-    rows = _attributed(tracking, slice_seconds)
+    rows = _attributed(tracking, slice_seconds, hot_rows)
     keyed = rows.select(
         F.when(X.is_click("kind"), F.col("product_id")).otherwise(F.col("_click.product_id")).alias("product_id"),
         X.is_click("kind").alias("is_click"),
@@ -149,9 +155,10 @@ def conversion_rate_by_product(tracking: DataFrame, slice_seconds: int = scan.DE
     return out.withColumn("conversion_rate", X.rate("email_submissions", "buy_clicks"))
 
 
-def visit_stage_history(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def visit_stage_history(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """The stage of a visit right after each of its clicks and submissions."""
-    timeline = scan.visit_timeline(tracking, ["kind"], kinds=X.INTEREST_KINDS, slice_seconds=slice_seconds)
+    timeline = scan.visit_timeline(tracking, ["kind"], kinds=X.INTEREST_KINDS, slice_seconds=slice_seconds, hot_rows=hot_rows)
     rows = scan.running_max(timeline, {
         "_c": F.when(X.is_click("kind"), position()),
         "_s": F.when(X.is_submission("kind"), position()),
@@ -160,9 +167,10 @@ def visit_stage_history(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_S
 
 
 def double_click_report(tracking: DataFrame, window_ms: int = 1000,
-                        slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+                        slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Clicks that follow the previous click of their visit within ``window_ms``."""
-    timeline = scan.visit_timeline(tracking, ["kind"], kinds=[X.BUY_CLICK], slice_seconds=slice_seconds)
+    timeline = scan.visit_timeline(tracking, ["kind"], kinds=[X.BUY_CLICK], slice_seconds=slice_seconds, hot_rows=hot_rows)
     rows = scan.running_max(timeline, {"_prev": position()}, inclusive=False)
     gap = (F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))) / F.lit(1000)
     rows = rows.where(F.col("_prev").isNotNull()).withColumn("gap_ms", F.floor(gap).cast("long"))
@@ -170,31 +178,34 @@ def double_click_report(tracking: DataFrame, window_ms: int = 1000,
         "event_id", F.col("_prev.event_id").alias("prev_click_id"), "gap_ms")
 
 
-def _quantity_rows(tracking: DataFrame, slice_seconds: int) -> DataFrame:
+def _quantity_rows(tracking: DataFrame, slice_seconds: int, hot_rows: int) -> DataFrame:
     step = (F.col("kind") == X.QUANTITY_STEP) & F.col("delta").isNotNull()
     timeline = scan.visit_timeline(
         tracking, ["kind", "delta", "product_id"], kinds=[X.QUANTITY_STEP, X.BUY_CLICK],
-        slice_seconds=slice_seconds,
+        slice_seconds=slice_seconds, hot_rows=hot_rows,
         extra_filter=(F.col("kind") == X.BUY_CLICK) | F.col("delta").isNotNull())
     timeline = timeline.withColumn("_d", F.when(step, F.col("delta")).otherwise(F.lit(0)))
     return scan.clamped_running_sum(timeline, "_d", "quantity")
 
 
-def running_quantity(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def running_quantity(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """The stepper quantity after each +1/-1 step of a visit: starts at 1, never below 1."""
-    rows = _quantity_rows(tracking, slice_seconds).where(F.col("kind") == X.QUANTITY_STEP)
+    rows = _quantity_rows(tracking, slice_seconds, hot_rows).where(F.col("kind") == X.QUANTITY_STEP)
     return rows.select("event_id", "experiment", "visit_id", "ts", "quantity")
 
 
-def quantity_at_click(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def quantity_at_click(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """The quantity selected when each buy click happened."""
-    rows = _quantity_rows(tracking, slice_seconds).where(X.is_click("kind"))
+    rows = _quantity_rows(tracking, slice_seconds, hot_rows).where(X.is_click("kind"))
     return rows.select("event_id", "experiment", "visit_id", "product_id", "quantity")
 
 
-def demanded_units_by_product(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def demanded_units_by_product(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
+        hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Units visitors tried to buy per experiment and product, from the quantity at each click."""
-    clicks = quantity_at_click(tracking, slice_seconds)
+    clicks = quantity_at_click(tracking, slice_seconds, hot_rows)
     return clicks.groupBy("experiment", "product_id").agg(
         F.count(F.lit(1)).alias("buy_clicks"), F.sum("quantity").alias("units"))
 

@@ -2,8 +2,9 @@
 
 A window partitioned by visit puts each visit in one task.  When one automated
 visit holds a large share of all rows, that task does most of the work.  These
-scans therefore cut every visit into time slices (``slice_seconds`` wide) and
-run a parallel prefix scan:
+scans therefore cut every hot visit (one with more than ``hot_rows`` rows) into
+time slices (``slice_seconds`` wide) and run a parallel prefix scan; every
+other visit is a single slice:
 
 1. each row is placed in its slice; rows are shuffled once, by
    ``(experiment, visit_id, slice)``, so a hot visit is spread over as many
@@ -29,11 +30,24 @@ from demandlens.operators.events import VISIT, in_visit
 
 SLICE = "_slice"
 DEFAULT_SLICE_SECONDS = 60
+DEFAULT_HOT_ROWS = 1_000_000
 ORDER = ("ts", "event_id")
 
 
+def hot_visits(rows: DataFrame, hot_rows: int) -> DataFrame:
+    """Visits with more than ``hot_rows`` rows, as a table small enough to broadcast.
+
+    Row counts per visit are partial-aggregated on every task before the
+    shuffle.  The result has at most ``total rows / hot_rows`` entries, which
+    is the bound that makes broadcasting it safe.
+    """
+    counts = rows.groupBy(*VISIT).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > hot_rows).select(*VISIT, F.lit(True).alias("_hot"))
+
+
 def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[str] | None = None,
-                   slice_seconds: int = DEFAULT_SLICE_SECONDS, extra_filter: Column | None = None) -> DataFrame:
+                   slice_seconds: int = DEFAULT_SLICE_SECONDS, extra_filter: Column | None = None,
+                   hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Events of visits, one row per event, hash-partitioned by visit and time slice.
 
     Rows without experiment or visit_id are left out.  ``kinds`` keeps only those
@@ -47,11 +61,15 @@ def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[
     if extra_filter is not None:
         rows = rows.where(extra_filter)
     cols = list(dict.fromkeys([*VISIT, "event_id", "ts", *columns]))
+    rows = rows.select(*cols)
+    hot = F.broadcast(hot_visits(rows, hot_rows))
+    rows = rows.join(hot, list(VISIT), "left")
     # Not nullable, so no NULL check is inferred on one side of the join back
     # only; both sides then share one identical shuffle, which runs once.
-    slice_of = F.coalesce(F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000)), F.lit(0).cast("long"))
-    rows = rows.select(*cols).withColumn(SLICE, slice_of)
-    return rows.repartition(*VISIT, SLICE).dropDuplicates([*VISIT, SLICE, "event_id"])
+    time_slice = F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000))
+    slice_of = F.coalesce(F.when(F.col("_hot"), time_slice), F.lit(0).cast("long"))
+    rows = rows.select(*cols, slice_of.alias(SLICE))
+    return rows.repartition(*VISIT, SLICE).distinct()
 
 
 def _in_slice(inclusive: bool, reverse: bool = False) -> Window:

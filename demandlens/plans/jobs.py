@@ -180,7 +180,7 @@ def load_clean_tracking(spark: SparkSession, tracking: DataFrame, table_path: st
     day folders, so the number of files does not multiply with the tasks.
     """
     rows = tracking.select(schemas.TRACKING.fieldNames()).withColumn(DAY, F.to_date("ts"))
-    rows = rows.repartitionByRange(DAY, "event_id").dropDuplicates([DAY, "event_id"])
+    rows = rows.repartitionByRange(DAY, "event_id").distinct()
     rows.sortWithinPartitions(DAY).write.mode("overwrite").partitionBy(DAY).parquet(table_path)
     return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
 

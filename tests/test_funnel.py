@@ -108,8 +108,8 @@ def test_scans_split_a_visit_into_many_slices(spark):
     t = tracking_df(spark, tracking_rows(rows))
     for op in (funnel.attribute_signups, funnel.running_quantity, funnel.visit_stage_history,
                funnel.unconverted_clicks, funnel.quantity_at_click):
-        fine = op(t, slice_seconds=1).orderBy("event_id").collect()
-        coarse = op(t, slice_seconds=3600).orderBy("event_id").collect()
+        fine = op(t, slice_seconds=1, hot_rows=0).orderBy("event_id").collect()
+        coarse = op(t).orderBy("event_id").collect()
         assert fine == coarse, op.__name__
 
 

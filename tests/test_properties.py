@@ -62,11 +62,12 @@ def test_attribution_and_quantity_match_a_sequential_fold(spark, events):
                     stage = "subscribed"
         expect_stage[visit] = stage
     t = tracking_df(spark, rows)
-    for slice_seconds in (1, 60):
+    for slice_seconds, hot_rows in ((1, 0), (60, 3), (60, 10**6)):
+        opts = {"slice_seconds": slice_seconds, "hot_rows": hot_rows}
         att = {r["event_id"]: (r["click_id"], r["product_id"])
-               for r in funnel.attribute_signups(t, slice_seconds=slice_seconds).collect()}
+               for r in funnel.attribute_signups(t, **opts).collect()}
         assert att == expect_att
-        qty = {r["event_id"]: r["quantity"] for r in funnel.running_quantity(t, slice_seconds=slice_seconds).collect()}
+        qty = {r["event_id"]: r["quantity"] for r in funnel.running_quantity(t, **opts).collect()}
         assert qty == expect_qty
     stage = {r["visit_id"]: r["stage"] for r in funnel.visit_stage(t).collect()}
     assert stage == expect_stage
