@@ -69,7 +69,7 @@ def orphan_counter_stores(stores: DataFrame, counters: DataFrame) -> DataFrame:
     return per_store.join(stores.select("store_id"), "store_id", "left_anti")
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # queries above return; the tests compare the operators with them.
 
 def leading_integer_sql(column: str) -> str:

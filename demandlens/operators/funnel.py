@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions import expressions as X
 from demandlens.operators import scan
-from demandlens.operators.events import VISIT, in_visit, position
+from demandlens.operators.events import VISIT, distinct_events, in_visit, position
 
 
 def _latest_positions(tracking: DataFrame) -> DataFrame:
@@ -210,7 +210,73 @@ def demanded_units_by_product(tracking: DataFrame, slice_seconds: int = scan.DEF
         F.count(F.lit(1)).alias("buy_clicks"), F.sum("quantity").alias("units"))
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+
+def _visit_summary(tracking: DataFrame) -> DataFrame:
+    """Per visit: first event time, first and latest click, latest submission, first submission time."""
+    rows = in_visit(tracking).select(*VISIT, "ts", "event_id", "kind")
+    return rows.groupBy(*VISIT).agg(
+        F.min("ts").alias("first_ts"),
+        F.min(F.when(X.is_click("kind"), F.col("ts"))).alias("first_click_ts"),
+        F.min(F.when(X.is_submission("kind"), F.col("ts"))).alias("first_submission_ts"),
+        F.max(F.when(X.is_click("kind"), position())).alias("last_click"),
+        F.max(F.when(X.is_submission("kind"), position())).alias("last_submission"))
+
+
+def experiment_daily_funnel(tracking: DataFrame) -> DataFrame:
+    """Per experiment and UTC day of a visit's first event: visits, clicking and subscribed visits.
+
+    Shows the funnel over time; a visit counts on the day it started.
+    """
+    visits = _visit_summary(tracking).withColumn(
+        "stage", X.visit_stage("last_click", "last_submission"))
+    return visits.groupBy("experiment", F.to_date("first_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        X.count_where(F.col("last_click").isNotNull()).alias("clicked_visits"),
+        X.count_where(F.col("stage") == X.SUBSCRIBED).alias("subscribed_visits"))
+
+
+def visit_duration_report(tracking: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per experiment: how long visits take from their first event to the first click and submission.
+
+    Median and 90th percentile in seconds, from bounded quantile summaries
+    (rank error at most ``1 / accuracy``), with the number of visits measured.
+    """
+    visits = _visit_summary(tracking)
+    to_click = (F.unix_micros("first_click_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000.0)
+    to_submit = (F.unix_micros("first_submission_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000.0)
+    out = visits.groupBy("experiment").agg(
+        F.count(to_click).alias("clicked_visits"),
+        F.percentile_approx(to_click, [0.5, 0.9], accuracy).alias("_c"),
+        F.count(to_submit).alias("submitting_visits"),
+        F.percentile_approx(to_submit, [0.5, 0.9], accuracy).alias("_s"))
+    return out.select("experiment", "clicked_visits",
+                      F.col("_c")[0].alias("p50_seconds_to_click"), F.col("_c")[1].alias("p90_seconds_to_click"),
+                      "submitting_visits",
+                      F.col("_s")[0].alias("p50_seconds_to_submit"), F.col("_s")[1].alias("p90_seconds_to_submit"))
+
+
+def hot_visit_report(tracking: DataFrame, min_events: int = 1000) -> DataFrame:
+    """Visits with more than ``min_events`` events, likely automated, and their share of interest.
+
+    Counts are of distinct events; shares are of the clicks and submissions of
+    the visit's experiment, so reports can be read with and without them.  The
+    per-visit and per-experiment counts are aggregates with a map-side combine.
+    """
+    events = distinct_events(in_visit(tracking).select("event_id", *VISIT, "kind"))
+    per_visit = events.groupBy(*VISIT).agg(
+        F.count(F.lit(1)).alias("events"),
+        X.count_where(X.is_click("kind")).alias("buy_clicks"),
+        X.count_where(X.is_submission("kind")).alias("email_submissions"))
+    per_exp = per_visit.groupBy("experiment").agg(
+        F.sum("buy_clicks").alias("_exp_clicks"), F.sum("email_submissions").alias("_exp_subs"))
+    hot = per_visit.where(F.col("events") > min_events)
+    joined = hot.join(per_exp, "experiment")
+    return joined.select(*VISIT, "events", "buy_clicks", "email_submissions",
+                         X.rate("buy_clicks", "_exp_clicks").alias("click_share"),
+                         X.rate("email_submissions", "_exp_subs").alias("submission_share"))
+
+
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # queries above return; the tests compare the operators with them.  They use
 # plain per-visit windows, which is fine for checking but not for skewed data.
 
@@ -334,3 +400,27 @@ DEMANDED_UNITS_BY_PRODUCT_SQL = "WITH" + _QUANTITY + """
 SELECT experiment, product_id, count(*) AS buy_clicks, sum(quantity)::BIGINT AS units
 FROM q WHERE kind = 'buy_click' GROUP BY ALL
 """
+
+EXPERIMENT_DAILY_FUNNEL_SQL = "WITH" + _VISIT_EVENTS + """,
+last_ie AS (SELECT experiment, visit_id, kind FROM (
+    SELECT *, row_number() OVER (PARTITION BY experiment, visit_id ORDER BY ts DESC, event_id DESC) AS rn FROM ie)
+  WHERE rn = 1),
+v AS (SELECT experiment, visit_id, min(ts) AS first_ts,
+             coalesce(bool_or(kind = 'buy_click'), false) AS clicked FROM ev GROUP BY ALL)
+SELECT v.experiment, CAST(timezone('UTC', v.first_ts) AS DATE) AS day, count(*) AS visits,
+       count(*) FILTER (WHERE v.clicked) AS clicked_visits,
+       count(*) FILTER (WHERE v.clicked AND l.kind = 'email_submission') AS subscribed_visits
+FROM v LEFT JOIN last_ie l ON l.experiment = v.experiment AND l.visit_id = v.visit_id
+GROUP BY ALL
+"""
+
+HOT_VISIT_REPORT_SQL = "WITH" + _VISIT_EVENTS + """,
+pv AS (SELECT experiment, visit_id, count(*) AS events,
+              count(*) FILTER (WHERE kind = 'buy_click') AS buy_clicks,
+              count(*) FILTER (WHERE kind = 'email_submission') AS email_submissions FROM ev GROUP BY ALL),
+pe AS (SELECT experiment, sum(buy_clicks) AS c, sum(email_submissions) AS s FROM pv GROUP BY experiment)
+SELECT pv.experiment, pv.visit_id, pv.events, pv.buy_clicks, pv.email_submissions,
+       CASE WHEN pe.c = 0 THEN NULL ELSE pv.buy_clicks / pe.c END AS click_share,
+       CASE WHEN pe.s = 0 THEN NULL ELSE pv.email_submissions / pe.s END AS submission_share
+FROM pv JOIN pe ON pe.experiment = pv.experiment WHERE pv.events > 1000
+"""

@@ -111,7 +111,7 @@ def remap_with_fallback(df: DataFrame, column: str, lookup: DataFrame, out: str
     return joined.withColumn(out, F.coalesce(F.col("_to"), F.col(column))).drop("_from", "_to")
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # queries above return; the tests compare the operators with them.
 
 # The HTML email-input syntax without anchors, for a full-string match.

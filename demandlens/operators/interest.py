@@ -1,6 +1,6 @@
 """Interest counters: buy clicks, email submissions and their ratio.
 
-The reference question of a demand test is how many buy clicks there were and
+The central question of a demand test is how many buy clicks there were and
 how many of them led to an email.  All counts here are of events (one per
 ``event_id``); a double click counts twice.  The plans are a projection and a
 pushed kind filter, one shuffle by ``event_id`` to drop redelivered copies, and
@@ -127,7 +127,7 @@ def remapped_product_interest(tracking: DataFrame, lookup: DataFrame, lookup_max
             .agg(F.count(F.lit(1)).alias("buy_clicks")))
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # queries above return; the tests compare the operators with them.
 
 INTEREST_COUNTS_SQL = """

@@ -92,7 +92,7 @@ def log_quality_summary(log: DataFrame) -> DataFrame:
         X.count_where(kind == UNKNOWN).alias("unknown"))
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # queries above return; the tests compare the operators with them.
 
 DUPLICATE_DELIVERY_REPORT_SQL = """

@@ -109,7 +109,7 @@ def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
                          F.when(ok, F.size("_doc.emails")).alias("emails_count"))
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # queries above return; the tests compare the operators with them.
 
 _OK_POLL_SQL = """coalesce(status BETWEEN 200 AND 299 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'

@@ -55,7 +55,7 @@ def repeat_subscribers(tracking: DataFrame) -> DataFrame:
     return per_email.where(F.col("visits") >= 2)
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # queries above return; the tests compare the operators with them.
 
 RESTOCK_WAITLIST_SQL = """

@@ -126,6 +126,18 @@ def demanded_units_by_product(spark: SparkSession, tables_dir: str) -> DataFrame
     return funnel.demanded_units_by_product(_read(spark, tables_dir, "tracking"))
 
 
+def experiment_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel.experiment_daily_funnel(_read(spark, tables_dir, "tracking"))
+
+
+def visit_duration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel.visit_duration_report(_read(spark, tables_dir, "tracking"))
+
+
+def hot_visit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel.hot_visit_report(_read(spark, tables_dir, "tracking"))
+
+
 # Waitlists.
 
 def restock_waitlist(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -218,7 +218,7 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # jobs above store; the tests compare the jobs with them.
 
 def _capture_sql() -> str:

@@ -322,7 +322,7 @@ def stream_running_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_folder(spark, out, QUANTITY_OUT)
 
 
-# Reference SQL (DuckDB, over views named after the feeds) stating what the
+# Expected results as SQL (DuckDB, over views named after the feeds): what the
 # streaming jobs hold once all input is processed; the tests compare with them.
 
 STREAM_TRACKING_FEED_SQL = """

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement agrees with it on the small and the odd tables."""
+"""Every query with an expected-result SQL statement agrees with it on the small and the odd tables."""
 
 import pytest
 
@@ -29,6 +29,8 @@ CASES = {
     "running_quantity": (batch.running_quantity, funnel.RUNNING_QUANTITY_SQL),
     "quantity_at_click": (batch.quantity_at_click, funnel.QUANTITY_AT_CLICK_SQL),
     "demanded_units_by_product": (batch.demanded_units_by_product, funnel.DEMANDED_UNITS_BY_PRODUCT_SQL),
+    "experiment_daily_funnel": (batch.experiment_daily_funnel, funnel.EXPERIMENT_DAILY_FUNNEL_SQL),
+    "hot_visit_report": (batch.hot_visit_report, funnel.HOT_VISIT_REPORT_SQL),
     "restock_waitlist": (batch.restock_waitlist, waitlist.RESTOCK_WAITLIST_SQL),
     "repeat_subscribers": (batch.repeat_subscribers, waitlist.REPEAT_SUBSCRIBERS_SQL),
     "encode_event_log": (batch.encode_event_log, ingest.ENCODE_EVENT_LOG_SQL),
@@ -73,7 +75,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_root, name, tables):
+def test_matches_expected_sql(spark, data_root, name, tables):
     query, sql = CASES[name]
     tables_dir = f"{data_root}/{tables}"
     problem = diff(query(spark, tables_dir), tables_dir, sql)

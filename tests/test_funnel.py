@@ -138,3 +138,35 @@ def test_late_arrival(spark):
                           (4, 17_000, "e", "v", "view", None, None, None)])
     out = late_arrival_report(tracking_df(spark, rows), id_block=2)
     assert _rows(out, "event_id", "lateness_seconds") == [(2, 9900.0)]
+
+
+def test_visit_duration_matches_exact_ranks(spark):
+    """Percentiles agree with a brute-force rank computation on built visits."""
+    import math
+    rows, eid = [], 0
+    delays = {"a": [3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5], "b": [10, 20]}
+    for exp, ds in delays.items():
+        for i, d in enumerate(ds):
+            eid += 1
+            rows.append((eid, 100 * i, exp, f"{exp}{i}", "view", None, None, None))
+            eid += 1
+            rows.append((eid, 100 * i + d, exp, f"{exp}{i}", "buy_click", "p", None, None))
+    out = {r["experiment"]: r for r in funnel.visit_duration_report(tracking_df(spark, tracking_rows(rows))).collect()}
+    for exp, ds in delays.items():
+        ordered = sorted(ds)
+        for p, col in ((0.5, "p50_seconds_to_click"), (0.9, "p90_seconds_to_click")):
+            assert out[exp][col] == ordered[max(0, math.ceil(p * len(ordered)) - 1)]
+        assert out[exp]["clicked_visits"] == len(ds) and out[exp]["submitting_visits"] == 0
+
+
+def test_hot_visits_and_daily_funnel(spark):
+    rows = [(i, i, "e", "bot", "buy_click", "p", None, None) for i in range(1, 8)]
+    rows += [(100, 0, "e", "v", "buy_click", "p", None, None),
+             (101, 1, "e", "v", "email_submission", None, "x@example.com", None),
+             (102, 90_000, "e", "w", "view", None, None, None)]
+    t = tracking_df(spark, tracking_rows(rows))
+    hot = funnel.hot_visit_report(t, min_events=5).collect()
+    assert [(r["visit_id"], r["events"], r["buy_clicks"]) for r in hot] == [("bot", 7, 7)]
+    assert abs(hot[0]["click_share"] - 7 / 8) < 1e-12
+    daily = _rows(funnel.experiment_daily_funnel(t), "day", "visits", "clicked_visits", "subscribed_visits")
+    assert [d[1:] for d in daily] == [(2, 2, 1), (1, 0, 0)]
