@@ -94,11 +94,12 @@ def start_windowed_interest(stream: DataFrame, path: str, checkpoint: str, delay
 
 # Complete outputs.
 
-def start_interest_counts(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
-    """All-time click and submission totals, one row, copies counted once."""
-    rows = _interest(stream).select("event_id", "kind").dropDuplicates(["event_id"])
-    totals = rows.groupBy().agg(X.count_where(X.is_click("kind")).alias("buy_clicks"),
-                                X.count_where(X.is_submission("kind")).alias("email_submissions"))
+def start_interest_counts(stream: DataFrame, path: str, checkpoint: str, by: Sequence[str] = (),
+                          live: bool = False) -> StreamingQuery:
+    """All-time click and submission totals, overall (one row) or per key, copies counted once."""
+    rows = _interest(stream).select("event_id", "kind", *by).dropDuplicates(["event_id"])
+    totals = rows.groupBy(*by).agg(X.count_where(X.is_click("kind")).alias("buy_clicks"),
+                                   X.count_where(X.is_submission("kind")).alias("email_submissions"))
     return sinks.replace_table(totals, path, checkpoint, live, sinks.COUNTER_REFRESH)
 
 
