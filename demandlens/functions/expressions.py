@@ -170,7 +170,7 @@ def json_string_field(body: str | Column, field: str) -> Column:
 def visit_stage(last_click: str | Column, last_submission: str | Column) -> Column:
     """Funnel stage from the positions of a visit's latest click and submission.
 
-    Positions are ``struct(ts, event_id)`` values or NULL.  No click is browsing;
+    Positions are values that order like ``(ts, event_id)``, or NULL.  No click is browsing;
     a submission at or after the latest click is subscribed; else sold out.
     """
     c, s = col_(last_click), col_(last_submission)

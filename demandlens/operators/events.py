@@ -53,3 +53,17 @@ def in_visit(df: DataFrame) -> DataFrame:
 def position() -> F.Column:
     """An event's place in event order: ``(ts, event_id)``."""
     return F.struct(F.col("ts").alias("ts"), F.col("event_id").alias("event_id"))
+
+
+def position_key() -> F.Column:
+    """An event's place in event order as one ``decimal(38,0)`` number.
+
+    ``unix_micros(ts) * 10^20 + event_id`` orders exactly like
+    ``(ts, event_id)`` for every ``bigint`` id and every representable time,
+    and, unlike a struct, it is a fixed-width aggregation buffer, so ``max``
+    and ``min`` over it run as hash aggregates with a map-side combine instead
+    of sorting every row.
+    """
+    micros = F.unix_micros("ts").cast("decimal(38,0)")
+    shift = F.lit("100000000000000000000").cast("decimal(38,0)")
+    return micros * shift + F.col("event_id").cast("decimal(38,0)")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions import expressions as X
 from demandlens.operators import scan
-from demandlens.operators.events import VISIT, distinct_events, in_visit, position
+from demandlens.operators.events import VISIT, distinct_events, in_visit, position, position_key
 
 
 def _latest_positions(tracking: DataFrame) -> DataFrame:
@@ -23,11 +23,11 @@ def _latest_positions(tracking: DataFrame) -> DataFrame:
 
     ``max`` is idempotent, so redelivered copies need no deduplication here.
     """
-    rows = in_visit(tracking).select(*VISIT, "ts", "event_id", "kind")
+    rows = in_visit(tracking).select(*VISIT, "kind", position_key().alias("_pos"))
     return rows.groupBy(*VISIT).agg(
-        F.max(F.when(X.is_click("kind"), position())).alias("last_click"),
-        F.max(F.when(X.is_submission("kind"), position())).alias("last_submission"),
-        F.min(F.when(X.is_click("kind"), position())).alias("first_click"))
+        F.max(F.when(X.is_click("kind"), F.col("_pos"))).alias("last_click"),
+        F.max(F.when(X.is_submission("kind"), F.col("_pos"))).alias("last_submission"),
+        F.min(F.when(X.is_click("kind"), F.col("_pos"))).alias("first_click"))
 
 
 def visit_stage(tracking: DataFrame) -> DataFrame:
@@ -213,13 +213,13 @@ def demanded_units_by_product(tracking: DataFrame, slice_seconds: int = scan.DEF
 
 def _visit_summary(tracking: DataFrame) -> DataFrame:
     """Per visit: first event time, first and latest click, latest submission, first submission time."""
-    rows = in_visit(tracking).select(*VISIT, "ts", "event_id", "kind")
+    rows = in_visit(tracking).select(*VISIT, "ts", "kind", position_key().alias("_pos"))
     return rows.groupBy(*VISIT).agg(
         F.min("ts").alias("first_ts"),
         F.min(F.when(X.is_click("kind"), F.col("ts"))).alias("first_click_ts"),
         F.min(F.when(X.is_submission("kind"), F.col("ts"))).alias("first_submission_ts"),
-        F.max(F.when(X.is_click("kind"), position())).alias("last_click"),
-        F.max(F.when(X.is_submission("kind"), position())).alias("last_submission"))
+        F.max(F.when(X.is_click("kind"), F.col("_pos"))).alias("last_click"),
+        F.max(F.when(X.is_submission("kind"), F.col("_pos"))).alias("last_submission"))
 
 
 def experiment_daily_funnel(tracking: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from demandlens.functions import expressions as X
 from demandlens.operators import funnel, ingest
-from demandlens.operators.events import VISIT, in_visit, position
+from demandlens.operators.events import VISIT, in_visit, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas
 from demandlens.sources.tables import read_folder, stream_table
@@ -128,10 +128,10 @@ def start_visit_stage(stream: DataFrame, path: str, checkpoint: str, live: bool
     The state per visit is two maxima, which do not depend on arrival order or
     on copies.
     """
-    rows = in_visit(stream).select(*VISIT, "ts", "event_id", "kind")
+    rows = in_visit(stream).select(*VISIT, "kind", position_key().alias("_pos"))
     latest = rows.groupBy(*VISIT).agg(
-        F.max(F.when(X.is_click("kind"), position())).alias("_c"),
-        F.max(F.when(X.is_submission("kind"), position())).alias("_s"))
+        F.max(F.when(X.is_click("kind"), F.col("_pos"))).alias("_c"),
+        F.max(F.when(X.is_submission("kind"), F.col("_pos"))).alias("_s"))
     out = latest.select(*VISIT, X.visit_stage("_c", "_s").alias("stage"))
     return sinks.append_changes(out, path, checkpoint, live, sinks.COUNTER_REFRESH)
 
