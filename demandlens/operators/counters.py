@@ -13,12 +13,24 @@ from demandlens.functions import expressions as X
 
 
 def read_counters(counters: DataFrame) -> DataFrame:
-    """One row per store with both counters as integers; missing, NULL or '' is 0."""
-    per_store = counters.groupBy("store_id").agg(
-        F.max(F.when(F.col("key") == X.BUY_COUNTER_KEY, F.col("value"))).alias("_buy"),
-        F.max(F.when(F.col("key") == X.EMAIL_COUNTER_KEY, F.col("value"))).alias("_email"))
-    return per_store.select("store_id", X.stored_count("_buy").alias("buy_clicks"),
-                            X.stored_count("_email").alias("email_submissions"))
+    """One row per store with both counters as integers; missing, NULL or '' is 0.
+
+    Each stored value is parsed on its own row first, so the aggregate per store
+    only combines numbers and flags (a hash aggregate with a map-side combine);
+    a present value that does not parse makes that counter NULL.
+    """
+    number = X.stored_count("value")
+    cols = []
+    for key, name in ((X.BUY_COUNTER_KEY, "buy_clicks"), (X.EMAIL_COUNTER_KEY, "email_submissions")):
+        mine = F.col("key") == key
+        cols += [F.max(F.when(mine, number)).alias(f"_{name}"),
+                 F.max(mine & number.isNull()).alias(f"_{name}_bad")]
+    per_store = counters.groupBy("store_id").agg(*cols)
+    zero = F.lit(0).cast("long")
+    return per_store.select("store_id", *[
+        F.when(F.coalesce(F.col(f"_{n}_bad"), F.lit(False)), F.lit(None).cast("long"))
+         .otherwise(F.coalesce(F.col(f"_{n}"), zero)).alias(n)
+        for n in ("buy_clicks", "email_submissions")])
 
 
 def init_counters(stores: DataFrame, counters: DataFrame) -> DataFrame:

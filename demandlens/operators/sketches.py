@@ -21,7 +21,9 @@ def approx_distinct(df: DataFrame, by: str, column: str, out: str, lg_k: int = D
     cardinalities stay in the sketch's exact list mode.
     """
     rows = df.where(F.col(by).isNotNull() & F.col(column).isNotNull())
-    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    # The sketch skips empty strings; a fixed prefix keeps '' a value of its own
+    # without making any two values equal.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(column).cast("string")), lg_k)
     return (rows.groupBy(by).agg(sketch.alias("_sk"))
             .select(by, F.hll_sketch_estimate("_sk").cast("long").alias(out)))
 
