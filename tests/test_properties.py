@@ -71,3 +71,19 @@ def test_attribution_and_quantity_match_a_sequential_fold(spark, events):
         assert qty == expect_qty
     stage = {r["visit_id"]: r["stage"] for r in funnel.visit_stage(t).collect()}
     assert stage == expect_stage
+
+
+def test_results_do_not_depend_on_input_order_or_partitioning(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from demandlens.operators import interest, waitlist
+    from demandlens.sources.tables import read_table
+
+    t = read_table(spark, odd_dir, "tracking")
+    shuffled = t.repartition(7, F.xxhash64("event_id", F.lit("reorder"))).sortWithinPartitions(F.col("ts").desc())
+    ops = [interest.conversion_rate, funnel.attribute_signups, funnel.running_quantity, funnel.visit_stage,
+           funnel.unconverted_clicks, funnel.visit_stage_history, waitlist.restock_waitlist]
+    for op in ops:
+        a = sorted((tuple(r) for r in op(t).collect()), key=str)
+        b = sorted((tuple(r) for r in op(shuffled).collect()), key=str)
+        assert a == b, op.__name__
