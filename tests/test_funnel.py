@@ -1,3 +1,5 @@
+"""Funnel, counting and scan operators on hand-built rows (made up for the tests)."""
+
 import datetime as dt
 
 

@@ -1,3 +1,9 @@
+"""Write path, counters and dashboard polls on hand-built rows.
+
+All rows here are made up for the tests: addresses use reserved example
+domains, and the broken JSON bodies and junk counter values are deliberate.
+"""
+
 import json
 
 from pyspark.sql import functions as F
