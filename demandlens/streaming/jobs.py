@@ -162,10 +162,12 @@ def start_attribute_signups(spark: SparkSession, stream: DataFrame, store_path:
     """Attribute submissions to the latest earlier click of their visit as events stream in.
 
     Each micro-batch appends its clicks and submissions to an event store (its
-    own batch folder, so a replay is idempotent), then re-attributes the
-    submissions of the visits it touched from their stored history with the
-    batch operator, so a click arriving after its submission still counts.
-    The change log keeps the latest attribution per submission.
+    own batch folder, so a replay is idempotent).  Only submissions at or after
+    the earliest new event of their visit can change, so per touched visit the
+    batch re-attributes that suffix of stored events, seeded with the visit's
+    latest click before it (an aggregate, not a window).  A click arriving after
+    its submission still counts.  The change log keeps the latest attribution
+    per submission.
     """
     columns = ["event_id", "ts", "experiment", "visit_id", "kind", "product_id"]
     rows = in_visit(_interest(stream)).select(*columns)
@@ -174,11 +176,17 @@ def start_attribute_signups(spark: SparkSession, stream: DataFrame, store_path:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store_path}/{sinks.BATCH_ID}={batch_id}")
-        stored = spark.read.schema(store_schema).parquet(store_path).where(F.col(sinks.BATCH_ID) <= batch_id)
-        touched = batch.select(*VISIT).distinct()
-        history = stored.join(touched, list(VISIT), "left_semi").drop(sinks.BATCH_ID)
-        attributed = funnel.attribute_signups(history, slice_seconds).select("event_id", "click_id", "product_id")
-        attributed.write.mode("overwrite").parquet(f"{path}/{sinks.BATCH_ID}={batch_id}")
+        stored = (spark.read.schema(store_schema).parquet(store_path)
+                  .where(F.col(sinks.BATCH_ID) <= batch_id).drop(sinks.BATCH_ID))
+        earliest = batch.groupBy(*VISIT).agg(F.min(position_key()).alias("_from"))
+        history = stored.join(earliest, list(VISIT), "inner").withColumn("_pos", position_key())
+        seed = (history.where(X.is_click("kind") & (F.col("_pos") < F.col("_from")))
+                .groupBy(*VISIT).agg(F.max_by(F.struct(*columns), "_pos").alias("_c"))
+                .select(*[F.col(f"_c.{c}").alias(c) for c in columns]))
+        suffix = history.where(F.col("_pos") >= F.col("_from")).select(*columns)
+        attributed = funnel.attribute_signups(suffix.unionByName(seed), slice_seconds)
+        attributed.select("event_id", "click_id", "product_id").write.mode("overwrite").parquet(
+            f"{path}/{sinks.BATCH_ID}={batch_id}")
 
     writer = rows.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
     return sinks.with_trigger(writer, live, sinks.COUNTER_REFRESH).start()

@@ -95,3 +95,22 @@ def test_running_quantity_stream_covers_every_step(spark, split_feed):
     assert sorted(r[0] for r in out.select("event_id").collect()) == sorted(
         r[0] for r in batch.select("event_id").collect())
     assert out.where(F.col("quantity") < 1).count() == 0
+
+
+def test_late_click_re_attributes_an_earlier_submission(spark):
+    """Made-up rows arriving in three micro-batches, two of them late."""
+    from tests.rows import tracking_df, tracking_rows
+    work = tempfile.mkdtemp(prefix="late-")
+    batches = [
+        [(1, 0, "e", "v", "buy_click", "p1", None, None), (2, 10, "e", "v", "email_submission", None, "a@example.com", None),
+         (3, 20, "e", "v", "buy_click", "p3", None, None), (4, 30, "e", "v", "email_submission", None, "b@example.com", None)],
+        [(5, 5, "e", "v", "buy_click", "p5", None, None)],
+        [(6, 3, "e", "v", "email_submission", None, "c@example.com", None), (5, 5, "e", "v", "buy_click", "p5", None, None)],
+    ]
+    expected = [{2: (1, "p1"), 4: (3, "p3")}, {2: (5, "p5"), 4: (3, "p3")}, {2: (5, "p5"), 4: (3, "p3"), 6: (1, "p1")}]
+    for rows, want in zip(batches, expected):
+        tracking_df(spark, tracking_rows(rows)).write.mode("append").parquet(f"{work}/feed")
+        stream = spark.readStream.schema(schemas.TRACKING).parquet(f"{work}/feed")
+        sinks.run(streams.start_attribute_signups(spark, stream, f"{work}/store", f"{work}/out", f"{work}/ck"))
+        got = sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["click_id", "product_id"]).collect()
+        assert {r["event_id"]: (r["click_id"], r["product_id"]) for r in got} == want
