@@ -64,12 +64,20 @@ def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[
     rows = rows.select(*cols)
     hot = F.broadcast(hot_visits(rows, hot_rows))
     rows = rows.join(hot, list(VISIT), "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     # Not nullable, so no NULL check is inferred on one side of the join back
     # only; both sides then share one identical shuffle, which runs once.
     time_slice = F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000))
-    slice_of = F.coalesce(F.when(F.col("_hot"), time_slice), F.lit(0).cast("long"))
-    rows = rows.select(*cols, slice_of.alias(SLICE))
-    return rows.repartition(*VISIT, SLICE).distinct()
+    slice_of = F.coalesce(F.when(is_hot, time_slice), F.lit(0).cast("long"))
+    rows = rows.select(*cols, slice_of.alias(SLICE), is_hot.alias("_is_hot"))
+    # Copies of one event are equal rows, so no partitioning can split a large
+    # group of them; only a map-side combine can.  Rows of hot visits (where
+    # such a group would be) therefore drop copies before their shuffle; the
+    # rest shuffle once.  Both sides are partitioned alike, so the union keeps
+    # that partitioning for the windows.
+    normal = rows.where(~F.col("_is_hot")).drop("_is_hot").repartition(*VISIT, SLICE)
+    heavy = rows.where(F.col("_is_hot")).drop("_is_hot").distinct().repartition(*VISIT, SLICE)
+    return normal.unionByName(heavy).distinct()
 
 
 def _in_slice(inclusive: bool, reverse: bool = False) -> Window:
