@@ -34,7 +34,9 @@ def late_arrival_report(tracking: DataFrame, min_seconds: float = 3600.0, id_blo
     """
     block = F.coalesce(F.floor(F.col("event_id") / F.lit(id_block)), F.lit(0).cast("long"))
     rows = tracking.select("event_id", "ts").withColumn("_blk", block)
-    rows = rows.repartition("_blk").distinct()
+    # Copies are dropped with a map-side combine before the block shuffle, so a
+    # large group of copies of one event never lands whole in one task.
+    rows = rows.distinct().repartition("_blk")
     per_block = rows.groupBy("_blk").agg(F.max("ts").alias("_bmax"))
     carry = per_block.select("_blk", F.max("_bmax").over(
         Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))

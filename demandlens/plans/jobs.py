@@ -175,12 +175,13 @@ CLEAN_TRACKING = T.StructType(schemas.TRACKING.fields + [T.StructField(DAY, T.Da
 def load_clean_tracking(spark: SparkSession, tracking: DataFrame, table_path: str) -> DataFrame:
     """Write one row per event, partitioned by UTC day of ``ts``, and read it back.
 
-    Rows are range-partitioned by ``(day, event_id)``; that one shuffle both
-    drops the copies (they share both values) and lets each task write few
-    day folders, so the number of files does not multiply with the tasks.
+    Copies are dropped first, with a map-side combine, so even a huge group of
+    copies of one event never reaches one task whole.  The rows are then
+    range-partitioned by ``(day, event_id)`` so that each task writes few day
+    folders and the number of files does not multiply with the tasks.
     """
     rows = tracking.select(schemas.TRACKING.fieldNames()).withColumn(DAY, F.to_date("ts"))
-    rows = rows.repartitionByRange(DAY, "event_id").distinct()
+    rows = rows.distinct().repartitionByRange(DAY, "event_id")
     rows.sortWithinPartitions(DAY).write.mode("overwrite").partitionBy(DAY).parquet(table_path)
     return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
 
