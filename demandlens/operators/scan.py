@@ -51,9 +51,11 @@ def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[
     """Events of visits, one row per event, hash-partitioned by visit and time slice.
 
     Rows without experiment or visit_id are left out.  ``kinds`` keeps only those
-    kinds (an exact ``IN``, pushed to the scan).  The deduplication on
-    ``event_id`` reuses the slice partitioning: copies of an event share its
-    visit and ``ts``, hence its slice.
+    kinds (an exact ``IN``, pushed to the scan).  Visits with more than
+    ``hot_rows`` rows get one slice per ``slice_seconds`` of event time; every
+    other visit is slice 0.  Copies of an event are equal rows sharing its
+    visit and ``ts``, hence its slice, so they are dropped inside the slice
+    partitioning (and, in hot visits, also before the shuffle).
     """
     rows = in_visit(tracking)
     if kinds is not None:
