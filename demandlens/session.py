@@ -14,7 +14,8 @@ def build_session(app_name: str = "demandlens", master: str | None = None,
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
     skewed joins are split at run time; the session clock is UTC because every
-    day and hour in the reports is a UTC one.
+    day and hour in the reports is a UTC one.  Streaming state lives in RocksDB,
+    because deduplication keeps every event id seen and may outgrow memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,7 +26,9 @@ def build_session(app_name: str = "demandlens", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
