@@ -16,11 +16,12 @@ DEFAULT_LG_K = 14
 def approx_distinct(df: DataFrame, by: str, column: str, out: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated number of distinct non-NULL ``column`` values per non-NULL ``by``.
 
-    Each task builds one HyperLogLog sketch per key and only the sketches are
-    shuffled, so memory per key is fixed whatever the data size.  Small
-    cardinalities stay in the sketch's exact list mode.
+    Every non-NULL ``by`` value present gets a row, 0 when all its values are
+    NULL.  Each task builds one HyperLogLog sketch per key and only the
+    sketches are shuffled, so memory per key is fixed whatever the data size.
+    Small cardinalities stay in the sketch's exact list mode.
     """
-    rows = df.where(F.col(by).isNotNull() & F.col(column).isNotNull())
+    rows = df.where(F.col(by).isNotNull())
     # The sketch skips empty strings; a fixed prefix keeps '' a value of its own
     # without making any two values equal.
     sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(column).cast("string")), lg_k)
@@ -36,7 +37,7 @@ def approx_distinct_visits(tracking: DataFrame, lg_k: int = DEFAULT_LG_K) -> Dat
 
 def approx_distinct_subscribers(tracking: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct submitted addresses (as typed) per experiment."""
-    subs = tracking.where(X.is_submission("kind")).select("experiment", "email")
+    subs = tracking.where(X.is_submission("kind") & F.col("email").isNotNull()).select("experiment", "email")
     return approx_distinct(subs, "experiment", "email", "subscribers_estimate", lg_k)
 
 

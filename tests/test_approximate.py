@@ -89,3 +89,11 @@ def test_streamed_quantity_equals_batch_when_steps_arrive_in_order(spark, sf_sma
     got = {r["event_id"]: r["quantity"] for r in spark.read.parquet(f"{work}/out").collect()}
     want = {r["event_id"]: r["quantity"] for r in funnel.running_quantity(t).collect()}
     assert got == want
+
+
+def test_every_experiment_gets_an_estimate(spark):
+    """Made-up rows: an experiment whose rows have no visit id still gets a row, with 0."""
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", "v1"), ("b", ""), ("b", "v1"), (None, "v")],
+                               "experiment string, visit_id string")
+    out = sorted(map(tuple, sketches.approx_distinct(df, "experiment", "visit_id", "n").collect()))
+    assert out == [("a", 0), ("b", 2)]
