@@ -54,6 +54,7 @@ def capture_requests(spark: SparkSession, requests: DataFrame, log_path: str, qu
 
 
 def live_event_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture clean log records from the tracking requests into a new log folder."""
     ensure_utc(spark)
     root = scratch_path(spark, "live_event_capture")
     requests = read_table(spark, tables_dir, "requests")
@@ -71,11 +72,13 @@ def append_event_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Admin tiles and dashboard listings.
 
 def admin_counter_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The admin tiles from the event log: clicks, submissions and their ratio per tag."""
     ensure_utc(spark)
     return quality.log_interest_by_name(read_table(spark, tables_dir, "event_log"))
 
 
 def dashboard_listing_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both dashboard listings from each source's latest good poll."""
     ensure_utc(spark)
     return snapshots.dashboard_listing(read_table(spark, tables_dir, "snapshots"))
 
@@ -93,6 +96,7 @@ def import_counters(spark: SparkSession, stores: DataFrame, counters: DataFrame,
 
 
 def stored_counter_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Initialise, store and read every browser's counters."""
     ensure_utc(spark)
     path = scratch_path(spark, "counters")
     return import_counters(spark, read_table(spark, tables_dir, "stores"),
@@ -134,6 +138,7 @@ def write_funnel_report(spark: SparkSession, tracking: DataFrame, report_path: s
 
 
 def experiment_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per-experiment funnel report and read it back."""
     ensure_utc(spark)
     return write_funnel_report(spark, read_table(spark, tables_dir, "tracking"),
                                scratch_path(spark, "funnel_report"))
@@ -161,6 +166,7 @@ def export_restock_notices(spark: SparkSession, tracking: DataFrame, list_path:
 
 
 def restock_notice_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the restock notice list (and its rejects) and read the list back."""
     ensure_utc(spark)
     root = scratch_path(spark, "restock_notices")
     return export_restock_notices(spark, read_table(spark, tables_dir, "tracking"),
@@ -187,6 +193,7 @@ def load_clean_tracking(spark: SparkSession, tracking: DataFrame, table_path: st
 
 
 def tracking_dedup_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the clean, day-partitioned tracking table and read it back."""
     ensure_utc(spark)
     return load_clean_tracking(spark, read_table(spark, tables_dir, "tracking"),
                                scratch_path(spark, "clean_tracking"))

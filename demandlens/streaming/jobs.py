@@ -250,6 +250,7 @@ def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_tracking_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the click and email feed over the tracking feed and read what it appended."""
     out, ck = _paths(spark, "tracking_feed")
     sinks.run(start_tracking_feed(_tracking_stream(spark, tables_dir), out, ck))
     schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("date", T.StringType()),
@@ -259,18 +260,21 @@ def stream_tracking_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_log_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the log archive over the tracking feed and read the archive."""
     out, ck = _paths(spark, "event_log_archive")
     sinks.run(start_event_log_archive(_tracking_stream(spark, tables_dir), out, ck))
     return read_folder(spark, out, schemas.EVENT_LOG)
 
 
 def stream_dedup_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the deduplicating stream over the tracking feed and read what it emitted."""
     out, ck = _paths(spark, "dedup_tracking")
     sinks.run(start_dedup_tracking(_tracking_stream(spark, tables_dir), out, ck))
     return read_folder(spark, out, schemas.TRACKING)
 
 
 def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the request ingest over the requests feed and read the events it wrote."""
     ensure_utc(spark)
     root = scratch_path(spark, "request_ingest")
     for q in start_request_ingest(stream_table(spark, tables_dir, "requests"), f"{root}/events",
@@ -281,6 +285,7 @@ def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_windowed_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the hourly windowed counts over the tracking feed and read the closed windows."""
     out, ck = _paths(spark, "windowed_interest")
     sinks.run(start_windowed_interest(_tracking_stream(spark, tables_dir), out, ck))
     return spark.read.parquet(out).select("experiment", "window_start", "window_end",
@@ -288,30 +293,35 @@ def stream_windowed_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_interest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live totals over the tracking feed and read the final table."""
     out, ck = _paths(spark, "interest_counts")
     sinks.run(start_interest_counts(_tracking_stream(spark, tables_dir), out, ck))
     return spark.read.parquet(out)
 
 
 def stream_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live per-experiment rates over the tracking feed and read the final table."""
     out, ck = _paths(spark, "conversion_rate")
     sinks.run(start_conversion_rate(_tracking_stream(spark, tables_dir), out, ck))
     return spark.read.parquet(out)
 
 
 def stream_visit_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live visit stages over the tracking feed and read the current stages."""
     out, ck = _paths(spark, "visit_stage")
     sinks.run(start_visit_stage(_tracking_stream(spark, tables_dir), out, ck))
     return sinks.latest_rows(spark, out, list(VISIT), ["stage"])
 
 
 def stream_restock_waitlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live waitlist over the tracking feed and read the current list."""
     out, ck = _paths(spark, "restock_waitlist")
     sinks.run(start_restock_waitlist(_tracking_stream(spark, tables_dir), out, ck))
     return sinks.latest_rows(spark, out, ["experiment", "email"], ["first_ts", "submissions"])
 
 
 def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live latest-snapshot tracker over the polls and read the current rows."""
     ensure_utc(spark)
     out, ck = _paths(spark, "latest_snapshot")
     sinks.run(start_latest_snapshot(stream_table(spark, tables_dir, "snapshots"), out, ck))
@@ -319,6 +329,7 @@ def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_attribute_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live attribution over the tracking feed and read the current attributions."""
     root = scratch_path(spark, "attribute_signups")
     sinks.run(start_attribute_signups(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
                                       f"{root}/out", f"{root}/checkpoint"))
@@ -326,6 +337,7 @@ def stream_attribute_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_running_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live stepper quantity over the tracking feed and read the emitted steps."""
     out, ck = _paths(spark, "running_quantity")
     sinks.run(start_running_quantity(_tracking_stream(spark, tables_dir), out, ck))
     return read_folder(spark, out, QUANTITY_OUT)
