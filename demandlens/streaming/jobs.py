@@ -157,34 +157,47 @@ def start_latest_snapshot(polls: DataFrame, path: str, checkpoint: str, live: bo
     return sinks.append_changes(out, path, checkpoint, live, sinks.LISTING_REFRESH)
 
 
+def _reprocess_touched_suffix(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str,
+                              columns: Sequence[str], seed_kind: str) -> DataFrame:
+    """The events an ordered per-visit result must be recomputed over, after one micro-batch.
+
+    The batch is appended to the event store (its own batch folder, so a
+    replay is idempotent).  Only results at or after the earliest new event of
+    a visit can change, so per touched visit this returns the stored events
+    from that point on, plus the visit's latest ``seed_kind`` event before it
+    (found with an aggregate, not a window) to seed the scan.  Seed rows are
+    marked in ``_seed``: they only feed the scan, their own results are not
+    recomputed.
+    """
+    store_schema = T.StructType([f for f in schemas.TRACKING.fields if f.name in columns]
+                                + [T.StructField(sinks.BATCH_ID, T.LongType())])
+    batch.write.mode("overwrite").parquet(f"{store_path}/{sinks.BATCH_ID}={batch_id}")
+    stored = (spark.read.schema(store_schema).parquet(store_path)
+              .where(F.col(sinks.BATCH_ID) <= batch_id).drop(sinks.BATCH_ID))
+    earliest = batch.groupBy(*VISIT).agg(F.min(position_key()).alias("_from"))
+    history = stored.join(earliest, list(VISIT), "inner").withColumn("_pos", position_key())
+    seed = (history.where((F.col("kind") == seed_kind) & (F.col("_pos") < F.col("_from")))
+            .groupBy(*VISIT).agg(F.max_by(F.struct(*columns), "_pos").alias("_c"))
+            .select(*[F.col(f"_c.{c}").alias(c) for c in columns], F.lit(True).alias("_seed")))
+    suffix = history.where(F.col("_pos") >= F.col("_from")).select(*columns, F.lit(False).alias("_seed"))
+    return suffix.unionByName(seed)
+
+
 def start_attribute_signups(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,
                             live: bool = False, slice_seconds: int = 60) -> StreamingQuery:
     """Attribute submissions to the latest earlier click of their visit as events stream in.
 
-    Each micro-batch appends its clicks and submissions to an event store (its
-    own batch folder, so a replay is idempotent).  Only submissions at or after
-    the earliest new event of their visit can change, so per touched visit the
-    batch re-attributes that suffix of stored events, seeded with the visit's
-    latest click before it (an aggregate, not a window).  A click arriving after
-    its submission still counts.  The change log keeps the latest attribution
-    per submission.
+    Each micro-batch re-attributes, per touched visit, the submissions at or
+    after its earliest new event, seeded with the latest click before them, so
+    a click arriving after its submission still counts.  The change log keeps
+    the latest attribution per submission.
     """
     columns = ["event_id", "ts", "experiment", "visit_id", "kind", "product_id"]
     rows = in_visit(_interest(stream)).select(*columns)
-    store_schema = T.StructType([f for f in schemas.TRACKING.fields if f.name in columns]
-                                + [T.StructField(sinks.BATCH_ID, T.LongType())])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store_path}/{sinks.BATCH_ID}={batch_id}")
-        stored = (spark.read.schema(store_schema).parquet(store_path)
-                  .where(F.col(sinks.BATCH_ID) <= batch_id).drop(sinks.BATCH_ID))
-        earliest = batch.groupBy(*VISIT).agg(F.min(position_key()).alias("_from"))
-        history = stored.join(earliest, list(VISIT), "inner").withColumn("_pos", position_key())
-        seed = (history.where(X.is_click("kind") & (F.col("_pos") < F.col("_from")))
-                .groupBy(*VISIT).agg(F.max_by(F.struct(*columns), "_pos").alias("_c"))
-                .select(*[F.col(f"_c.{c}").alias(c) for c in columns]))
-        suffix = history.where(F.col("_pos") >= F.col("_from")).select(*columns)
-        attributed = funnel.attribute_signups(suffix.unionByName(seed), slice_seconds)
+        events = _reprocess_touched_suffix(spark, batch, batch_id, store_path, columns, X.BUY_CLICK)
+        attributed = funnel.attribute_signups(events, slice_seconds)
         attributed.select("event_id", "click_id", "product_id").write.mode("overwrite").parquet(
             f"{path}/{sinks.BATCH_ID}={batch_id}")
 
@@ -192,6 +205,30 @@ def start_attribute_signups(spark: SparkSession, stream: DataFrame, store_path:
     return sinks.with_trigger(writer, live, sinks.COUNTER_REFRESH).start()
 
 
+def start_double_click_alerts(spark: SparkSession, stream: DataFrame, store_path: str, path: str,
+                              checkpoint: str, window_ms: int = 1000, live: bool = False) -> StreamingQuery:
+    """Flag buy clicks that repeat the previous click of their visit within ``window_ms``, live.
+
+    Each micro-batch re-checks, per touched visit, every click at or after its
+    earliest new click, seeded with the latest click before it; a late click
+    can make an earlier alert stale, so every re-checked click is written with
+    its current verdict and the change log keeps the latest one.
+    """
+    columns = ["event_id", "ts", "experiment", "visit_id", "kind"]
+    rows = in_visit(stream.where(X.is_click("kind"))).select(*columns)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        events = _reprocess_touched_suffix(spark, batch, batch_id, store_path, columns, X.BUY_CLICK)
+        doubles = funnel.double_click_report(events, window_ms)
+        checked = events.where(~F.col("_seed")).select("event_id").distinct().join(doubles, "event_id", "left")
+        checked.select("event_id", "prev_click_id", "gap_ms",
+                       F.col("prev_click_id").isNotNull().alias("is_double")).write.mode("overwrite").parquet(
+            f"{path}/{sinks.BATCH_ID}={batch_id}")
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
+    return sinks.with_trigger(writer, live, sinks.COUNTER_REFRESH).start()
+
+
 QUANTITY_OUT = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("experiment", T.StringType()),
@@ -336,6 +373,15 @@ def stream_attribute_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.latest_rows(spark, f"{root}/out", ["event_id"], ["click_id", "product_id"])
 
 
+def stream_double_click_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live double-click check over the tracking feed and read the current alerts."""
+    root = scratch_path(spark, "double_clicks")
+    sinks.run(start_double_click_alerts(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
+                                        f"{root}/out", f"{root}/checkpoint"))
+    current = sinks.latest_rows(spark, f"{root}/out", ["event_id"], ["prev_click_id", "gap_ms", "is_double"])
+    return current.where(F.col("is_double")).select("event_id", "prev_click_id", "gap_ms")
+
+
 def stream_running_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live stepper quantity over the tracking feed and read the emitted steps."""
     out, ck = _paths(spark, "running_quantity")

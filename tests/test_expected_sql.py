@@ -68,6 +68,7 @@ CASES = {
     "stream_attribute_signups": (streams.stream_attribute_signups, streams.STREAM_ATTRIBUTE_SIGNUPS_SQL),
     "stream_dedup_tracking": (streams.stream_dedup_tracking, jobs.CLEAN_TRACKING_SQL),
     "stream_latest_snapshot": (streams.stream_latest_snapshot, streams.STREAM_LATEST_SNAPSHOT_SQL),
+    "stream_double_click_alerts": (streams.stream_double_click_alerts, funnel.DOUBLE_CLICK_REPORT_SQL),
     "event_log_archive_stream": (streams.event_log_archive_stream, ingest.ENCODE_EVENT_LOG_SQL),
     "request_ingest_stream": (streams.request_ingest_stream, streams.REQUEST_INGEST_STREAM_SQL),
 }

@@ -114,3 +114,28 @@ def test_late_click_re_attributes_an_earlier_submission(spark):
         sinks.run(streams.start_attribute_signups(spark, stream, f"{work}/store", f"{work}/out", f"{work}/ck"))
         got = sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["click_id", "product_id"]).collect()
         assert {r["event_id"]: (r["click_id"], r["product_id"]) for r in got} == want
+
+
+def test_double_click_alerts_survive_restart(spark, split_feed):
+    def start(stream, out, checkpoint):
+        return streams.start_double_click_alerts(spark, stream, f"{out}-events", out, checkpoint)
+    work, tracking = _run_in_two_halves(spark, split_feed, start)
+    current = sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["prev_click_id", "gap_ms", "is_double"])
+    _same(current.where(F.col("is_double")).select("event_id", "prev_click_id", "gap_ms"),
+          funnel.double_click_report(tracking))
+
+
+def test_late_click_makes_an_alert_stale(spark):
+    """Made-up clicks: a late click between two others replaces their pairing."""
+    from tests.rows import tracking_df, tracking_rows
+    work = tempfile.mkdtemp(prefix="doubles-")
+    batches = [[(1, 0.0, "e", "v", "buy_click", "p", None, None), (2, 0.9, "e", "v", "buy_click", "p", None, None)],
+               [(3, 0.5, "e", "v", "buy_click", "p", None, None)]]
+    expected = [{2: (1, 900)}, {3: (1, 500), 2: (3, 400)}]
+    for rows, want in zip(batches, expected):
+        tracking_df(spark, tracking_rows(rows)).write.mode("append").parquet(f"{work}/feed")
+        stream = spark.readStream.schema(schemas.TRACKING).parquet(f"{work}/feed")
+        sinks.run(streams.start_double_click_alerts(spark, stream, f"{work}/store", f"{work}/out", f"{work}/ck"))
+        current = sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["prev_click_id", "gap_ms", "is_double"])
+        got = {r["event_id"]: (r["prev_click_id"], r["gap_ms"]) for r in current.where(F.col("is_double")).collect()}
+        assert got == want
