@@ -102,15 +102,18 @@ def signup_delay(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SE
     return _delays(tracking, slice_seconds, hot_rows).select("event_id", "experiment", "click_id", "delay_seconds")
 
 
-def _delays(tracking: DataFrame, slice_seconds: int, hot_rows: int) -> DataFrame:
-    timeline = scan.visit_timeline(tracking, ["kind", "product_id", "email"], kinds=X.INTEREST_KINDS,
+def _delays(tracking: DataFrame, slice_seconds: int, hot_rows: int, with_email: bool = False) -> DataFrame:
+    """Attributed submissions with their click and delay (and address, when asked for)."""
+    columns = ["kind", "product_id", "email"] if with_email else ["kind", "product_id"]
+    timeline = scan.visit_timeline(tracking, columns, kinds=X.INTEREST_KINDS,
                                    slice_seconds=slice_seconds, hot_rows=hot_rows)
     click = F.when(X.is_click("kind"), F.struct(
         F.col("ts").alias("ts"), F.col("event_id").alias("event_id"), F.col("product_id").alias("product_id")))
     rows = scan.running_max(timeline, {"_click": click}, inclusive=True)
     rows = rows.where(X.is_submission("kind") & F.col("_click").isNotNull())
     delay = (F.unix_micros("ts") - F.unix_micros(F.col("_click.ts"))) / F.lit(1_000_000.0)
-    return rows.select("event_id", "experiment", "visit_id", "ts", "email",
+    email = F.col("email") if with_email else F.lit(None).cast("string")
+    return rows.select("event_id", "experiment", "visit_id", "ts", email.alias("email"),
                        F.col("_click.event_id").alias("click_id"),
                        F.col("_click.product_id").alias("product_id"),
                        delay.alias("delay_seconds"))
@@ -134,7 +137,7 @@ def signup_delay_percentiles(tracking: DataFrame, accuracy: int = 10_000,
 def waitlist_by_product(tracking: DataFrame, slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
         hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Per product, the addresses whose submission follows a click on it."""
-    rows = _delays(tracking, slice_seconds, hot_rows).where(
+    rows = _delays(tracking, slice_seconds, hot_rows, with_email=True).where(
         F.col("email").isNotNull() & F.col("product_id").isNotNull())
     return rows.groupBy("product_id", "email").agg(
         F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("submissions"))
@@ -170,7 +173,8 @@ def double_click_report(tracking: DataFrame, window_ms: int = 1000,
                         slice_seconds: int = scan.DEFAULT_SLICE_SECONDS,
         hot_rows: int = scan.DEFAULT_HOT_ROWS) -> DataFrame:
     """Clicks that follow the previous click of their visit within ``window_ms``."""
-    timeline = scan.visit_timeline(tracking, ["kind"], kinds=[X.BUY_CLICK], slice_seconds=slice_seconds, hot_rows=hot_rows)
+    # Only clicks enter, so the kind column is not carried.
+    timeline = scan.visit_timeline(tracking, [], kinds=[X.BUY_CLICK], slice_seconds=slice_seconds, hot_rows=hot_rows)
     rows = scan.running_max(timeline, {"_prev": position()}, inclusive=False)
     gap = (F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))) / F.lit(1000)
     rows = rows.where(F.col("_prev").isNotNull()).withColumn("gap_ms", F.floor(gap).cast("long"))
