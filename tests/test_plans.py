@@ -39,3 +39,20 @@ def test_counts_read_only_the_columns_they_need(spark, sf_small):
     plan = _plan(batch.conversion_rate(spark, sf_small))
     read = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "email" not in read and "visit_id" not in read
+
+
+SLICED = ["attribute_signups", "unconverted_clicks", "visit_stage_history", "signup_delay", "double_click_report",
+          "running_quantity", "quantity_at_click", "demanded_units_by_product", "conversion_rate_by_product"]
+
+
+@pytest.mark.parametrize("name", SLICED)
+def test_sliced_scans_shuffle_the_feed_once(spark, sf_small, name):
+    """The slice summaries reuse the row shuffles instead of scanning and shuffling again."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(batch, name)(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("ReusedExchange") >= 2
+    # One narrow scan for the per-visit counts, one for each side (normal and hot visits).
+    assert plan.count("FileScan parquet") <= 3
