@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from demandlens.functions import expressions as X
 from demandlens.operators import counters as C
 from demandlens.operators import funnel, ingest, interest, quality, snapshots, waitlist
-from demandlens.operators.events import distinct_events
+from demandlens.operators.events import distinct_events, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas
 from demandlens.sources.tables import append_event_log, path_exists, read_folder, read_table
@@ -117,18 +117,36 @@ FUNNEL_REPORT = T.StructType([
 
 
 def experiment_funnel(tracking: DataFrame) -> DataFrame:
-    """Per experiment: event counts and rate, visits, and visits ending sold out or subscribed."""
-    counts = interest.conversion_rate(tracking, ["experiment"])
-    stages = funnel.visit_stage(tracking).groupBy("experiment").agg(
-        F.count(F.lit(1)).alias("visits"),
-        X.count_where(F.col("stage") == X.SOLD_OUT).alias("sold_out_visits"),
-        X.count_where(F.col("stage") == X.SUBSCRIBED).alias("subscribed_visits"))
-    joined = counts.join(stages, counts["experiment"].eqNullSafe(stages["experiment"]), "left")
-    zero = F.lit(0).cast("long")
-    return joined.select(counts["experiment"], "buy_clicks", "email_submissions", "conversion_rate",
-                         F.coalesce("visits", zero).alias("visits"),
-                         F.coalesce("sold_out_visits", zero).alias("sold_out_visits"),
-                         F.coalesce("subscribed_visits", zero).alias("subscribed_visits"))
+    """Per experiment: event counts and rate, visits, and visits ending sold out or subscribed.
+
+    One scan and three aggregates of shrinking size, each with a map-side
+    combine: per (experiment, visit, interest event) to drop copies (rows that
+    are not clicks or submissions collapse to one per visit), per visit for its
+    counts and latest click and submission, and per experiment.  Rows without a
+    visit still count as events but not as visits.
+    """
+    interest = X.is_interest("kind")
+    rows = tracking.select("experiment", "visit_id",
+                           F.when(interest, F.col("event_id")).alias("_eid"),
+                           F.when(interest, F.col("kind")).alias("_kind"),
+                           position_key().alias("_pos"))
+    events = rows.groupBy("experiment", "visit_id", "_eid", "_kind").agg(F.max("_pos").alias("_pos"))
+    visits = events.groupBy("experiment", "visit_id").agg(
+        X.count_where(X.is_click("_kind")).alias("_clicks"),
+        X.count_where(X.is_submission("_kind")).alias("_subs"),
+        F.max(F.when(X.is_click("_kind"), F.col("_pos"))).alias("_last_click"),
+        F.max(F.when(X.is_submission("_kind"), F.col("_pos"))).alias("_last_sub"))
+    in_visit = F.col("experiment").isNotNull() & F.col("visit_id").isNotNull()
+    stage = X.visit_stage("_last_click", "_last_sub")
+    per_exp = visits.groupBy("experiment").agg(
+        F.sum("_clicks").alias("buy_clicks"),
+        F.sum("_subs").alias("email_submissions"),
+        X.count_where(in_visit).alias("visits"),
+        X.count_where(in_visit & (stage == X.SOLD_OUT)).alias("sold_out_visits"),
+        X.count_where(in_visit & (stage == X.SUBSCRIBED)).alias("subscribed_visits"))
+    return per_exp.select("experiment", "buy_clicks", "email_submissions",
+                          X.rate("email_submissions", "buy_clicks").alias("conversion_rate"),
+                          "visits", "sold_out_visits", "subscribed_visits")
 
 
 def write_funnel_report(spark: SparkSession, tracking: DataFrame, report_path: str) -> DataFrame:
