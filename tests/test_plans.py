@@ -56,3 +56,15 @@ def test_sliced_scans_shuffle_the_feed_once(spark, sf_small, name):
     assert plan.count("ReusedExchange") >= 2
     # One narrow scan for the per-visit counts, one for each side (normal and hot visits).
     assert plan.count("FileScan parquet") <= 3
+
+
+def test_funnel_report_reads_tracking_once(spark, sf_small):
+    from demandlens.plans import jobs
+    from demandlens.sources.tables import read_table
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.experiment_funnel(read_table(spark, sf_small, "tracking")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
+    assert "SortAggregate" not in plan
