@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that the cluster shares."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from demandlens.session import scratch_path
+
+
+def settle(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return the written table.
+
+    What follows reads files instead of recomputing ``df``, so a lost executor
+    costs a re-read and every reader sees the same rows.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
