@@ -131,8 +131,9 @@ def _search(index: DataFrame, phrases: list[tuple[int | None, list[bytes]]], slo
     spark = index.sparkSession
     terms = sorted({w for _, words in phrases for w in words})
     wanted = spark.createDataFrame(pa.table({"term": pa.array(terms, pa.binary())}))
+    # A block has at most BLOCK_WORDS words, so its terms can be broadcast.
     needed = index.where("term is null").unionAll(
-        index.where("term is not null").join(wanted, "term", "left_semi").select(*index.columns))
+        index.where("term is not null").join(F.broadcast(wanted), "term", "left_semi").select(*index.columns))
     sent = spark.sparkContext.broadcast(phrases)
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
