@@ -87,7 +87,7 @@ def best_fit(sizes: list[int], groups: list[tuple], capacity: int) -> list[int]:
     return out
 
 
-def pack(docs: DataFrame, cluster: Column | str, length: Column | str | None = None, capacity: int = 16_384,
+def pack(docs: DataFrame, cluster: Column | str, length: Column | None = None, capacity: int = 16_384,
          per_source: int = 4) -> DataFrame:
     """The sequence of every piece of ``docs(doc_id, text, source)``.
 
@@ -95,13 +95,13 @@ def pack(docs: DataFrame, cluster: Column | str, length: Column | str | None = N
     document longer than ``capacity`` is cut: full pieces have a sequence of their
     own, the rest is packed.  A sequence holds at most one piece of a duplicate
     ``cluster`` and ``per_source`` pieces of a source; null ones conflict with
-    nothing.  ``length`` is in characters unless given.  Empty and null texts take
+    nothing.  Lengths are those of ``text`` in characters, unless ``length`` is given;
+    then no text is needed.  Empty and null texts take
     no room but are placed too.  Rows are dealt out at random to tasks of bounded
     size, each of which packs its own sequences, so no source or group of copies
     gathers in one task, and repeated rows are packed as often as they occur.
     """
-    size = F.coalesce(F.length("text") if length is None else F.col(length) if isinstance(length, str) else length,
-                      F.lit(0)).cast("int")
+    size = F.coalesce(F.length("text") if length is None else length, F.lit(0)).cast("int")
     items = settle(docs.select(
         "doc_id", size.alias("size"), F.col("source").alias("source"),
         (F.col(cluster) if isinstance(cluster, str) else cluster).alias("cluster")), "items")

@@ -87,8 +87,9 @@ def shuffled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training sequence of every document; copies of a text never share one."""
-    return packing.pack(_table(spark, tables_dir, "documents"), F.xxhash64("text"))
+    """The training sequence of every document; near copies never share one."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source", F.length("text").alias("size"))
+    return packing.pack(simhash.near_duplicates(docs, others=("source", "size")), "root", F.col("size"))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

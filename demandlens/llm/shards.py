@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from demandlens.llm.storage import settle
 
 #: Rows of one ordering task, about.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 20_000
 #: Row numbers count up from here times the number of the part.
 _PART = 1 << 33
 

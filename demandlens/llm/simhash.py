@@ -15,6 +15,7 @@ bits do not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 from math import comb
 
@@ -62,10 +63,10 @@ def _simhash(shingle_words: int):
     return simhash
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)`` for every row of ``docs(doc_id, text)``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *others: str) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and the ``others`` for every row of ``docs(doc_id, text)``."""
 
-    return docs.select("doc_id", _simhash(shingle_words)("text").alias("fingerprint"))
+    return docs.select("doc_id", _simhash(shingle_words)("text").alias("fingerprint"), *others)
 
 
 def _parity_masks(parities: int) -> list[int]:
@@ -132,7 +133,8 @@ def near_fingerprints(distinct: DataFrame, max_distance: int = 4) -> DataFrame:
     return routed.groupBy("cell").applyInPandas(meet, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4,
+                    others: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, fingerprint, component_id, root)`` for every row of ``docs(doc_id, text)``.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are
@@ -144,7 +146,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     and columns other than the two are ignored.  Equal fingerprints count once
     while searching, so a huge group of copies costs no more than one document.
     """
-    marked = settle(fingerprints(docs, shingle_words), "fingerprints")
+    marked = settle(fingerprints(docs, shingle_words, *others), "fingerprints")
     distinct = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct")
     roots = (connected_components(near_fingerprints(distinct, max_distance))
              .withColumnRenamed("node", "fingerprint"))
@@ -152,7 +154,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         "fingerprint", "smallest", F.coalesce("root", "fingerprint").alias("root"))
     reached = members.groupBy("root").agg(F.min("smallest").alias("component_id"))
     return (marked.join(members.join(reached, "root"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id", "root"))
+            .select("doc_id", "fingerprint", "component_id", "root", *others))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
