@@ -31,7 +31,13 @@ COUNTER_KEYS = (BUY_COUNTER_KEY, EMAIL_COUNTER_KEY)
 # anchored with \A and \z because Java's $ also matches before a final newline.
 EMAIL_PATTERN = (
     r"\A[a-zA-Z0-9.!#$%&'*+/=?^_`{|}~-]+@[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?"
-    r"(?:\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*\z"
+    r"(?:\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*+\z"
+)
+
+# ISO 8601 instants as browsers read them: a date, then maybe a time and an offset.
+ISO_PATTERN = (
+    r"\A[0-9]{4}(?:-[0-9]{2}(?:-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+    r"(?:Z|[+-][0-9]{2}:?[0-9]{2})?)?)?)?\z"
 )
 
 # Display format of a dashboard date, e.g. 1/5/2024, 1:04:09 PM.
@@ -88,7 +94,7 @@ def clean_email(address: str | Column) -> Column:
     Case is kept and NULL stays NULL.
     """
     no_breaks = F.regexp_replace(col_(address), r"[\r\n]", "")
-    return F.regexp_replace(no_breaks, r"^[\t\n\f\r ]+|[\t\n\f\r ]+$", "")
+    return F.regexp_replace(no_breaks, r"\A[\t\n\f\r ]+|[\t\n\f\r ]++\z", "")
 
 
 def request_outcome(status: str | Column = "status") -> Column:
@@ -133,13 +139,16 @@ def stored_count(value: str | Column) -> Column:
 def parse_client_timestamp(value: str | Column) -> Column:
     """The instant a browser's ``new Date(x)`` gives for a dashboard timestamp.
 
-    An integer of at most 15 digits (a JSON number arrives as its text) is epoch
-    milliseconds; anything else is read as an ISO 8601 instant, UTC when it has
-    no offset.  Unreadable or NULL input gives NULL.  Needs a UTC session.
+    A number of at most 15 digits before the point (a JSON number arrives as its
+    text) is epoch milliseconds; an ISO 8601 date, with or without a time, is that
+    instant, UTC when it has no offset.  Anything else and NULL give NULL.  Needs a
+    UTC session.
     """
     v = col_(value)
-    millis = F.when(v.rlike(r"^-?[0-9]{1,15}$"), F.timestamp_millis(v.try_cast("long")))
-    iso = F.when(v.rlike(r"^[+-]?[0-9]{4,6}(-|$)"), v.try_cast("timestamp"))
+    millis = F.when(v.rlike(r"\A-?[0-9]{1,15}(\.[0-9]+)?\z"),
+                    F.timestamp_millis(v.try_cast("decimal(38,6)").cast("long")))
+    with_seconds = F.regexp_replace(v, r"([T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9]{2}:?[0-9]{2})?\z", "$1:00$2")
+    iso = F.when(v.rlike(ISO_PATTERN), with_seconds.try_cast("timestamp"))
     return F.coalesce(millis, iso)
 
 
@@ -161,10 +170,28 @@ def json_string_field(body: str | Column, field: str) -> Column:
     NULL when the text is NULL or not valid JSON, is not an object, lacks the
     field (the key is case-sensitive) or holds anything but a string there.
     """
-    parsed = F.try_parse_json(col_(body))
-    path = f"$.{field}"
+    # Inside brackets, anything after the object makes the text invalid or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), col_(body), F.lit("]")))
+    path = f"$[0].{field}"
     value = F.variant_get(parsed, path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(parsed, path, "string"))
+    alone = F.variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone & (F.schema_of_variant(value) == "STRING"), F.try_variant_get(parsed, path, "string"))
+
+
+def json_text(value: str | Column) -> Column:
+    """A variant as text: strings as they are, other values as JSON, null as NULL.
+
+    Numbers are written out in decimal, without an exponent.
+    """
+    v = col_(value)
+    kind = F.schema_of_variant(v)
+    number = F.try_variant_get(v, "$", "decimal(38,10)")
+    plain = F.regexp_replace(number.cast("string"), r"\.?0+\z", "")
+    whole = F.when(F.locate(".", number.cast("string")) > 0, plain).otherwise(number.cast("string"))
+    return (F.when(F.is_variant_null(v), F.lit(None).cast("string"))
+            .when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+            .when(kind.isin("DOUBLE", "FLOAT") & number.isNotNull(), whole)
+            .otherwise(F.to_json(v)))
 
 
 def visit_stage(last_click: str | Column, last_submission: str | Column) -> Column:

@@ -177,8 +177,8 @@ def double_click_report(tracking: DataFrame, window_ms: int = 1000,
     timeline = scan.visit_timeline(tracking, [], kinds=[X.BUY_CLICK], slice_seconds=slice_seconds, hot_rows=hot_rows)
     rows = scan.running_max(timeline, {"_prev": position()}, inclusive=False)
     gap = (F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))) / F.lit(1000)
-    rows = rows.where(F.col("_prev").isNotNull()).withColumn("gap_ms", F.floor(gap).cast("long"))
-    return rows.where(F.col("gap_ms") <= window_ms).select(
+    rows = rows.where(F.col("_prev").isNotNull() & (gap <= window_ms)).withColumn("gap_ms", F.floor(gap).cast("long"))
+    return rows.select(
         "event_id", F.col("_prev.event_id").alias("prev_click_id"), "gap_ms")
 
 

@@ -92,21 +92,15 @@ def ingest_track_requests(requests: DataFrame, distinct: bool = True) -> DataFra
                        F.lit(None).cast("string").alias("product_id"), email.alias("email"))
 
 
-def remap_with_fallback(df: DataFrame, column: str, lookup: DataFrame, out: str | None = None,
-                        broadcast_max_rows: int = 100_000) -> DataFrame:
+def remap_with_fallback(df: DataFrame, column: str, lookup: DataFrame, out: str | None = None) -> DataFrame:
     """Replace ``column`` through the ``from_value -> to_value`` dictionary, once.
 
     A miss, or a ``to_value`` that is NULL or '', keeps the original value; NULL
-    stays NULL.  ``from_value`` is unique, so the row count never changes.  The
-    dictionary is broadcast when it has at most ``broadcast_max_rows`` rows;
-    a larger one is joined with a shuffle.  The size check runs a count on the
-    dictionary only.
+    stays NULL.  ``from_value`` is unique, so the row count never changes.
     """
     out = out or column
     small = lookup.select(F.col("from_value").alias("_from"), F.col("to_value").alias("_to"))
     small = small.where(F.col("_to").isNotNull() & (F.col("_to") != ""))
-    if lookup.count() <= broadcast_max_rows:
-        small = F.broadcast(small)
     joined = df.join(small, df[column] == small["_from"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_to"), F.col(column))).drop("_from", "_to")
 

@@ -117,12 +117,11 @@ def top_products_by_clicks(tracking: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("experiment", "rank", "product_id", "buy_clicks")
 
 
-def remapped_product_interest(tracking: DataFrame, lookup: DataFrame, lookup_max_rows: int = 100_000) -> DataFrame:
+def remapped_product_interest(tracking: DataFrame, lookup: DataFrame) -> DataFrame:
     """Buy clicks per experiment and current product, legacy codes renamed once through ``lookup``."""
     from demandlens.operators.ingest import remap_with_fallback
     clicks = interest_events(tracking, ["experiment", "product_id"]).where(F.col("is_click"))
-    mapped = remap_with_fallback(clicks, "product_id", lookup, out="current_product",
-                                 broadcast_max_rows=lookup_max_rows)
+    mapped = remap_with_fallback(clicks, "product_id", lookup, out="current_product")
     return (mapped.groupBy("experiment", F.col("current_product").alias("product_id"))
             .agg(F.count(F.lit(1)).alias("buy_clicks")))
 

@@ -9,6 +9,9 @@ from demandlens.functions import expressions as X
 from demandlens.operators.events import distinct_events
 from demandlens.operators.ingest import UNKNOWN, classify_content
 
+# Id blocks whose maxima one task of the late-arrival scan combines.
+SUPER_BLOCK = 4096
+
 
 def duplicate_delivery_report(tracking: DataFrame) -> DataFrame:
     """Per UTC day of ``ts``: rows, distinct events and redelivered copies.
@@ -28,9 +31,10 @@ def late_arrival_report(tracking: DataFrame, min_seconds: float = 3600.0, id_blo
     Lateness is the largest ``ts`` among smaller ids minus the event's own
     ``ts``.  That is a prefix maximum in id order over the whole table, so it
     runs as a parallel prefix scan: ids are cut into blocks of ``id_block``,
-    each block's maximum is computed in parallel, one small window over the
-    block maxima gives each block its carry-in, and a window inside each block
-    finishes the job.  No task ever sees more than one block of rows.
+    each block's maximum is computed in parallel, and a window inside each block
+    finishes the job.  The carry-in of a block comes from two levels, the blocks
+    before it in its super-block and the super-blocks before that, so no task sees
+    many rows even if ids are sparse.
     """
     block = F.coalesce(F.floor(F.col("event_id") / F.lit(id_block)), F.lit(0).cast("long"))
     rows = tracking.select("event_id", "ts").withColumn("_blk", block)
@@ -38,8 +42,13 @@ def late_arrival_report(tracking: DataFrame, min_seconds: float = 3600.0, id_blo
     # large group of copies of one event never lands whole in one task.
     rows = rows.distinct().repartition("_blk")
     per_block = rows.groupBy("_blk").agg(F.max("ts").alias("_bmax"))
-    carry = per_block.select("_blk", F.max("_bmax").over(
-        Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    per_block = per_block.withColumn("_sup", F.floor(F.col("_blk") / F.lit(SUPER_BLOCK)))
+    before = (Window.unboundedPreceding, -1)
+    per_super = per_block.groupBy("_sup").agg(F.max("_bmax").alias("_smax")).select("_sup", F.max("_smax").over(
+        Window.orderBy("_sup").rowsBetween(*before)).alias("_outer"))
+    inner = F.max("_bmax").over(Window.partitionBy("_sup").orderBy("_blk").rowsBetween(*before))
+    carry = (per_block.select("_blk", "_sup", inner.alias("_inner")).join(per_super, "_sup")
+             .select("_blk", F.greatest("_inner", "_outer").alias("_carry")))
     joined = rows.join(carry, "_blk", "inner")
     w = Window.partitionBy("_blk").orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
     latest_before = F.greatest(F.col("_carry"), F.max("ts").over(w))

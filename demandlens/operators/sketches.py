@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions import expressions as X
@@ -46,13 +46,10 @@ def approx_top_products(tracking: DataFrame, support: float = 0.01) -> DataFrame
 
     Click counts per product are partial-aggregated on every task, so a task
     holds one counter per product it has seen and the shuffle moves one row per
-    product and task.  The share is taken over the aggregated rows, one per
-    product.
+    product and task.  They are compared with the total, a single number.
     """
     clicks = interest_events(tracking, ["product_id"]).where(
         F.col("is_click") & F.col("product_id").isNotNull())
     counted = clicks.groupBy("product_id").agg(F.count(F.lit(1)).alias("clicks_estimate"))
-    total = F.sum("clicks_estimate").over(Window.partitionBy())
-    return (counted.withColumn("_n", total)
-            .where(F.col("clicks_estimate") >= F.lit(support) * F.col("_n"))
-            .select("product_id", "clicks_estimate"))
+    total = counted.agg(F.sum("clicks_estimate")).scalar()
+    return counted.where(F.col("clicks_estimate") >= F.lit(support) * total)

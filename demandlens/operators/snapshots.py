@@ -2,9 +2,7 @@
 
 A poll body is parsed with a fixed schema; a body that is not a JSON object
 with both arrays marks the poll failed and never stops the job.  The latest
-good poll per source is picked with ``max_by``, whose partial aggregation keeps
-at most one parsed body per source and task before the shuffle, so a source
-with very large bodies does not move all of them.
+good poll per source is found by its id first, and only its body is kept.
 """
 
 from __future__ import annotations
@@ -20,8 +18,18 @@ EMAILS_LIST = "emails"
 
 
 def _parsed(snapshots: DataFrame) -> DataFrame:
-    body = F.from_json(F.col("body"), schemas.SNAPSHOT_BODY, {"mode": "PERMISSIVE"})
-    return snapshots.select("source_id", "poll_id", "status", body.alias("_doc"))
+    # Inside brackets, anything after the object makes the text invalid or a second element.
+    body = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), schemas.SNAPSHOT_BODIES,
+                       {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return snapshots.select("source_id", "poll_id", "status",
+                            F.when(F.size(body) == 1, F.get(body, F.lit(0))).alias("_doc"))
+
+
+def _texts(array: str, value_field: str) -> F.Column:
+    """The listed elements with their two fields as text."""
+    field = lambda x, name: X.json_text(F.try_variant_get(x, f"$.{name}", "variant"))
+    return F.transform(array, lambda x: F.struct(field(x, "timestamp").alias("timestamp"),
+                                                 field(x, value_field).alias(value_field)))
 
 
 def _ok(parsed: DataFrame) -> F.Column:
@@ -34,8 +42,8 @@ def read_tracking_snapshots(snapshots: DataFrame) -> DataFrame:
     parsed = _parsed(snapshots.dropDuplicates(["source_id", "poll_id"]))
     ok = _ok(parsed)
     return parsed.select("source_id", "poll_id", ok.alias("ok"),
-                         F.when(ok, F.col("_doc.purchases")).alias("purchases"),
-                         F.when(ok, F.col("_doc.emails")).alias("emails"))
+                         F.when(ok, _texts("_doc.purchases", "productId")).alias("purchases"),
+                         F.when(ok, _texts("_doc.emails", "email")).alias("emails"))
 
 
 def latest_good_snapshot(snapshots: DataFrame, keep_sources_without_ok: bool = True) -> DataFrame:
@@ -46,18 +54,18 @@ def latest_good_snapshot(snapshots: DataFrame, keep_sources_without_ok: bool = T
     is false.  Copies of a poll are equal, so they need no deduplication.
     """
     parsed = _parsed(snapshots)
-    ok_poll = F.when(_ok(parsed), F.col("poll_id"))
-    doc = F.struct(F.col("poll_id"), F.col("_doc.purchases").alias("purchases"),
-                   F.col("_doc.emails").alias("emails"))
-    best = parsed.groupBy("source_id").agg(F.max_by(doc, ok_poll).alias("_best"))
+    best = parsed.groupBy("source_id").agg(F.max(F.when(_ok(parsed), F.col("poll_id"))).alias("_best"))
+    won = snapshots.join(best.where("_best is not null"), "source_id").where("poll_id = _best")
+    docs = _parsed(won.dropDuplicates(["source_id"])).select(
+        "source_id", "poll_id", _texts("_doc.purchases", "productId").alias("purchases"),
+        _texts("_doc.emails", "email").alias("emails"))
     if not keep_sources_without_ok:
-        best = best.where(F.col("_best").isNotNull())
-    return best.select(
-        "source_id", F.col("_best.poll_id").alias("poll_id"),
-        F.coalesce(F.col("_best.purchases"),
-                   F.array().cast("array<struct<timestamp:string,productId:string>>")).alias("purchases"),
-        F.coalesce(F.col("_best.emails"),
-                   F.array().cast("array<struct<timestamp:string,email:string>>")).alias("emails"))
+        return docs
+    none = best.where("_best is null").select(
+        "source_id", F.lit(None).cast("long").alias("poll_id"),
+        F.array().cast("array<struct<timestamp:string,productId:string>>").alias("purchases"),
+        F.array().cast("array<struct<timestamp:string,email:string>>").alias("emails"))
+    return docs.unionAll(none)
 
 
 def _listing(latest: DataFrame, array: str, value_field: str, tz: str) -> DataFrame:

@@ -18,7 +18,8 @@ from demandlens.operators import funnel, ingest, interest, quality, snapshots, w
 from demandlens.operators.events import distinct_events, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas
-from demandlens.sources.tables import append_event_log, path_exists, read_folder, read_table
+from demandlens.sources.tables import (append_event_log, path_exists, read_event_log_folder, read_folder,
+                                       read_partitioned, read_table, with_exact)
 
 DAY = "day"
 
@@ -50,7 +51,7 @@ def capture_requests(spark: SparkSession, requests: DataFrame, log_path: str, qu
         stored = read_folder(spark, log_path, schemas.EVENT_LOG).select("event_id")
         records = records.join(stored, "event_id", "left_anti")
     append_event_log(records, log_path)
-    return read_folder(spark, log_path, schemas.EVENT_LOG)
+    return read_event_log_folder(spark, log_path)
 
 
 def live_event_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def append_event_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     path = scratch_path(spark, "event_log")
     append_event_log(read_table(spark, tables_dir, "event_log"), path)
-    return read_folder(spark, path, schemas.EVENT_LOG)
+    return read_event_log_folder(spark, path)
 
 
 # Admin tiles and dashboard listings.
@@ -178,9 +179,9 @@ NOTICE_REJECTS = T.StructType([
 def export_restock_notices(spark: SparkSession, tracking: DataFrame, list_path: str, rejects_path: str) -> DataFrame:
     """Write the notice list partitioned by experiment and the rejects beside it; return the list."""
     accepted, rejected = waitlist.restock_notice_list(tracking)
-    accepted.write.mode("overwrite").partitionBy("experiment").parquet(list_path)
+    with_exact(accepted, "experiment").write.mode("overwrite").partitionBy("experiment").parquet(list_path)
     rejected.write.mode("overwrite").parquet(rejects_path)
-    return read_folder(spark, list_path, NOTICE_LIST)
+    return read_partitioned(spark, list_path, NOTICE_LIST, "experiment")
 
 
 def restock_notice_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,10 +229,15 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     partition metadata, bounded by the number of days, and is what lets the
     read of the stored rows prune every other day.
     """
-    incoming = distinct_events(batch.select(schemas.TRACKING.fieldNames())).withColumn(DAY, F.to_date("ts"))
+    arrived = scratch_path(spark, "merge_batch")
+    distinct_events(batch.select(schemas.TRACKING.fieldNames())).withColumn(DAY, F.to_date("ts")).write.parquet(arrived)
+    incoming = read_folder(spark, arrived, CLEAN_TRACKING)
     stored = read_folder(spark, table_path, CLEAN_TRACKING)
     keys = incoming.select("event_id")
-    moved_days = stored.select("event_id", DAY).join(keys, "event_id", "left_semi").select(DAY)
+    # Only files whose ids overlap the batch's are read for the stored keys.
+    lowest, highest = incoming.agg(F.min("event_id"), F.max("event_id")).first()
+    moved_days = (stored.select("event_id", DAY).where(F.col("event_id").between(lowest, highest))
+                  .join(keys, "event_id", "left_semi").select(DAY))
     days = [r[DAY] for r in incoming.select(DAY).union(moved_days).distinct().collect()]
     if not days:
         return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
@@ -241,6 +247,10 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     merged.repartitionByRange(DAY, "event_id").write.mode("overwrite").partitionBy(DAY).parquet(staging)
     (read_folder(spark, staging, CLEAN_TRACKING).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table_path))
+    # A day whose last event moved away has no rows to replace its folder with.
+    left = {r[DAY] for r in read_folder(spark, staging, CLEAN_TRACKING).select(DAY).distinct().collect()}
+    for day in set(days) - left:
+        spark.createDataFrame([], schemas.TRACKING).write.mode("overwrite").parquet(f"{table_path}/{DAY}={day}")
     return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
 
 

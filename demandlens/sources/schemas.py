@@ -61,19 +61,11 @@ EVENTS = T.StructType([
     T.StructField("props", T.StringType()),
 ])
 
-PURCHASE = T.StructType([
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("productId", T.StringType()),
-])
-SUBMISSION = T.StructType([
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("email", T.StringType()),
-])
-# The body of one dashboard poll: every click and submission so far.
-SNAPSHOT_BODY = T.StructType([
-    T.StructField("purchases", T.ArrayType(PURCHASE)),
-    T.StructField("emails", T.ArrayType(SUBMISSION)),
-])
+# The body of one dashboard poll in brackets: every click and submission so far.
+SNAPSHOT_BODIES = T.ArrayType(T.StructType([
+    T.StructField("purchases", T.ArrayType(T.VariantType())),
+    T.StructField("emails", T.ArrayType(T.VariantType())),
+]))
 
 QUARANTINE = T.StructType(REQUESTS.fields + [T.StructField("reason", T.StringType())])
 

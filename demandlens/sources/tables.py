@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandlens.sources import schemas
 
@@ -50,10 +52,27 @@ def read_folder(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     return spark.read.schema(schema).format(fmt).load(path).select(schema.fieldNames())
 
 
+# A partition folder can't tell '' from NULL, so the rows also keep the exact value.
+EXACT = "_exact"
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def with_exact(df: DataFrame, column: str) -> DataFrame:
+    """``df`` ready to be partitioned by ``column`` without losing its empty values."""
+    return df.withColumn(EXACT, F.col(column))
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str,
+                     fmt: str = "parquet") -> DataFrame:
+    """Read a folder partitioned by ``column`` that was written with :func:`with_exact`."""
+    stored = T.StructType(schema.fields + [T.StructField(EXACT, T.StringType())])
+    rows = spark.read.schema(stored).format(fmt).option("timestampFormat", JSON_TIMESTAMP).load(path)
+    return rows.withColumn(column, F.col(EXACT)).select(schema.fieldNames())
+
+
 def read_event_log_folder(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a log folder written by :func:`append_event_log`, partitioned by ``name``."""
-    return (spark.read.schema(schemas.EVENT_LOG).format(fmt).load(path)
-            .select(schemas.EVENT_LOG.fieldNames()))
+    return read_partitioned(spark, path, schemas.EVENT_LOG, "name", fmt)
 
 
 def append_event_log(log: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -64,5 +83,5 @@ def append_event_log(log: DataFrame, path: str, fmt: str = "parquet") -> None:
     ``fmt`` may be ``parquet`` or ``json`` (JSON lines, like the logger's wire
     format).
     """
-    (log.select(schemas.EVENT_LOG.fieldNames())
-        .write.mode("append").partitionBy("name").format(fmt).save(path))
+    (with_exact(log.select(schemas.EVENT_LOG.fieldNames()), "name")
+        .write.mode("append").partitionBy("name").format(fmt).option("timestampFormat", JSON_TIMESTAMP).save(path))

@@ -13,22 +13,20 @@ these jobs with the RocksDB state store provider when the id count is large.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from demandlens.functions import expressions as X
 from demandlens.operators import funnel, ingest
 from demandlens.operators.events import VISIT, in_visit, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas
-from demandlens.sources.tables import read_folder, stream_table
+from demandlens.sources.tables import path_exists, read_event_log_folder, read_folder, stream_table, with_exact
 from demandlens.streaming import sinks
 
 
@@ -49,7 +47,7 @@ def start_tracking_feed(stream: DataFrame, path: str, checkpoint: str, tz: str =
 def start_event_log_archive(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
     """Archive each click and submission once as a log record, partitioned by tag."""
     records = ingest.encode_event_log(_interest(stream).dropDuplicates(["event_id"]), distinct=False)
-    return sinks.append_files(records, path, checkpoint, live, sinks.LISTING_REFRESH, ["name"])
+    return sinks.append_files(with_exact(records, "name"), path, checkpoint, live, sinks.LISTING_REFRESH, ["name"])
 
 
 def start_dedup_tracking(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
@@ -65,33 +63,16 @@ def start_request_ingest(requests: DataFrame, events_path: str, quarantine_path:
     Two queries read the same source, each with its own checkpoint and its own
     exactly-once file sink.
     """
-    rows = requests.dropDuplicates(["event_id"])
-    ok, failed = ingest.split_failed_requests(rows)
-    events = ingest.ingest_track_requests(ok, distinct=False)
+    # Each query keeps only the ids of its own rows in its state.
+    ok, failed = ingest.split_failed_requests(requests)
+    events = ingest.ingest_track_requests(ok, distinct=False).dropDuplicates(["event_id"])
+    failed = failed.dropDuplicates(["event_id"])
     q_events = sinks.append_files(events, events_path, f"{checkpoint_root}/events", live, sinks.LISTING_REFRESH)
     q_failed = sinks.append_files(failed.select(schemas.QUARANTINE.fieldNames()), quarantine_path,
                                   f"{checkpoint_root}/quarantine", live, sinks.LISTING_REFRESH, ["reason"])
     return [q_events, q_failed]
 
 
-def start_windowed_interest(stream: DataFrame, path: str, checkpoint: str, delay: str = "2 days",
-                            window: str = "1 hour", live: bool = False) -> StreamingQuery:
-    """Hourly clicks and submissions per experiment, final once the watermark passes the hour.
-
-    The watermark (``delay`` behind the latest event time) bounds both the
-    deduplication state and the window state; rows later than that are
-    dropped, which is the price of bounded state.
-    """
-    rows = (stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["event_id"])
-            .where(X.is_interest("kind")))
-    counted = rows.groupBy(F.window("ts", window).alias("w"), "experiment").agg(
-        X.count_where(X.is_click("kind")).alias("buy_clicks"),
-        X.count_where(X.is_submission("kind")).alias("email_submissions"))
-    out = counted.select("experiment", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "buy_clicks", "email_submissions")
-    return sinks.append_files(out, path, checkpoint, live, sinks.COUNTER_REFRESH)
-
-
 # Complete outputs.
 
 def start_interest_counts(stream: DataFrame, path: str, checkpoint: str, by: Sequence[str] = (),
@@ -107,11 +88,14 @@ def start_conversion_rate(stream: DataFrame, path: str, checkpoint: str, live: b
     """Per experiment: clicks, submissions and rate, for every experiment seen.
 
     Rows that are not interest events carry no id, so the deduplication state
-    holds one entry per experiment for them and one per click or submission.
+    holds a few entries per experiment for them (dealt out by a salt, as they are
+    most of the feed) and one per click or submission.
     """
     interest = X.is_interest("kind")
     rows = stream.select("experiment", F.when(interest, F.col("event_id")).alias("_eid"),
-                         F.when(interest, F.col("kind")).alias("_kind")).dropDuplicates(["experiment", "_eid", "_kind"])
+                         F.when(interest, F.col("kind")).alias("_kind"),
+                         F.when(~F.coalesce(interest, F.lit(False)), F.pmod("event_id", F.lit(64))).alias("_salt"))
+    rows = rows.dropDuplicates(["experiment", "_eid", "_kind", "_salt"])
     counted = rows.groupBy("experiment").agg(
         X.count_where(X.is_click("_kind")).alias("buy_clicks"),
         X.count_where(X.is_submission("_kind")).alias("email_submissions"))
@@ -157,121 +141,159 @@ def start_latest_snapshot(polls: DataFrame, path: str, checkpoint: str, live: bo
     return sinks.append_changes(out, path, checkpoint, live, sinks.LISTING_REFRESH)
 
 
-def _reprocess_touched_suffix(spark: SparkSession, batch: DataFrame, batch_id: int, store_path: str,
-                              columns: Sequence[str], seed_kind: str) -> DataFrame:
-    """The events an ordered per-visit result must be recomputed over, after one micro-batch.
+DAY = "day"
+
+
+def _store(batch: DataFrame, batch_id: int, store_path: str) -> None:
+    """Add a micro-batch to the event store, by UTC day; a replayed batch replaces itself."""
+    (batch.withColumn(DAY, F.to_date("ts")).write.mode("overwrite").partitionBy(DAY)
+     .parquet(f"{store_path}/{sinks.BATCH_ID}={batch_id}"))
+
 
-    The batch is appended to the event store (its own batch folder, so a
-    replay is idempotent).  Only results at or after the earliest new event of
-    a visit can change, so per touched visit this returns the stored events
-    from that point on, plus the visit's latest ``seed_kind`` event before it
-    (found with an aggregate, not a window) to seed the scan.  Seed rows are
-    marked in ``_seed``: they only feed the scan, their own results are not
-    recomputed.
+def stored_since(spark: SparkSession, store_path: str, batch_id: int, columns: Sequence[str], day: date) -> DataFrame:
+    """The stored events of ``day`` and later, up to a micro-batch; earlier days aren't read."""
+    schema = T.StructType([f for f in schemas.TRACKING.fields if f.name in columns]
+                          + [T.StructField(sinks.BATCH_ID, T.LongType()), T.StructField(DAY, T.DateType())])
+    rows = spark.read.schema(schema).parquet(store_path)
+    return rows.where((F.col(DAY) >= F.lit(day)) & (F.col(sinks.BATCH_ID) <= batch_id)).select(*columns, DAY)
+
+
+def _reopened(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame] | None:
+    """What an ordered per-visit result must be computed from again after a micro-batch.
+
+    Only days from a visit's earliest new event on can change.  Returns the events
+    of those days, and each touched visit's first such day (``_from``).  The days
+    before are stood for by one seed event per visit, the latest that
+    :func:`_keep_seeds` stored.  None if the micro-batch is empty.
     """
-    store_schema = T.StructType([f for f in schemas.TRACKING.fields if f.name in columns]
-                                + [T.StructField(sinks.BATCH_ID, T.LongType())])
-    batch.write.mode("overwrite").parquet(f"{store_path}/{sinks.BATCH_ID}={batch_id}")
-    stored = (spark.read.schema(store_schema).parquet(store_path)
-              .where(F.col(sinks.BATCH_ID) <= batch_id).drop(sinks.BATCH_ID))
-    earliest = batch.groupBy(*VISIT).agg(F.min(position_key()).alias("_from"))
-    history = stored.join(earliest, list(VISIT), "inner").withColumn("_pos", position_key())
-    seed = (history.where((F.col("kind") == seed_kind) & (F.col("_pos") < F.col("_from")))
-            .groupBy(*VISIT).agg(F.max_by(F.struct(*columns), "_pos").alias("_c"))
-            .select(*[F.col(f"_c.{c}").alias(c) for c in columns], F.lit(True).alias("_seed")))
-    suffix = history.where(F.col("_pos") >= F.col("_from")).select(*columns, F.lit(False).alias("_seed"))
-    return suffix.unionByName(seed)
+    columns = batch.columns
+    store, seeds = f"{root}/events", f"{root}/seeds"
+    _store(batch, batch_id, store)
+    first = batch.groupBy(*VISIT).agg(F.min(F.to_date("ts")).alias("_from"))
+    earliest = first.agg(F.min("_from")).first()[0]
+    if earliest is None:
+        return None
+    events = (stored_since(spark, store, batch_id, columns, earliest).join(first, list(VISIT))
+              .where(F.col(DAY) >= F.col("_from")).select(*columns))
+    if path_exists(spark, seeds):
+        kept = T.StructType([*batch.schema.fields, T.StructField(sinks.BATCH_ID, T.LongType())])
+        old = spark.read.schema(kept).parquet(seeds).where(F.col(sinks.BATCH_ID) < batch_id)
+        last = (old.join(first, list(VISIT)).where(F.to_date("ts") < F.col("_from")).groupBy(*VISIT)
+                .agg(F.max_by(F.struct(*columns), F.struct(F.to_date("ts"), sinks.BATCH_ID)).alias("_seed")))
+        events = events.unionAll(last.select("_seed.*"))
+    return events, first
+
+
+def _keep_seeds(events: DataFrame, batch_id: int, root: str) -> None:
+    """Store the last of ``events`` of each visit and day, to seed later micro-batches.
+
+    A later micro-batch's seed of the same day replaces an earlier one.
+    """
+    last = events.groupBy(*VISIT, F.to_date("ts").alias(DAY)).agg(
+        F.max_by(F.struct(*events.columns), position_key()).alias("_last"))
+    last.select("_last.*").write.mode("overwrite").parquet(f"{root}/seeds/{sinks.BATCH_ID}={batch_id}")
+
+
+def _each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                live: bool) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
+    return sinks.with_trigger(writer, live, sinks.COUNTER_REFRESH).start()
 
 
 def start_attribute_signups(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,
                             live: bool = False, slice_seconds: int = 60) -> StreamingQuery:
     """Attribute submissions to the latest earlier click of their visit as events stream in.
 
-    Each micro-batch re-attributes, per touched visit, the submissions at or
-    after its earliest new event, seeded with the latest click before them, so
-    a click arriving after its submission still counts.  The change log keeps
-    the latest attribution per submission.
+    Each micro-batch attributes the submissions of the touched visits again, from
+    the day of their earliest new event on, so a click arriving after its
+    submission still counts.  The change log keeps the latest attribution.
     """
     columns = ["event_id", "ts", "experiment", "visit_id", "kind", "product_id"]
-    rows = in_visit(_interest(stream)).select(*columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        events = _reprocess_touched_suffix(spark, batch, batch_id, store_path, columns, X.BUY_CLICK)
-        attributed = funnel.attribute_signups(events, slice_seconds)
-        attributed.select("event_id", "click_id", "product_id").write.mode("overwrite").parquet(
-            f"{path}/{sinks.BATCH_ID}={batch_id}")
+        if opened := _reopened(spark, batch, batch_id, store_path):
+            events, _ = opened
+            _keep_seeds(events.where(X.is_click("kind")), batch_id, store_path)
+            sinks.write_changes(funnel.attribute_signups(events, slice_seconds)
+                                .select("event_id", "click_id", "product_id"), path, batch_id)
 
-    writer = rows.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(writer, live, sinks.COUNTER_REFRESH).start()
+    return _each_batch(in_visit(_interest(stream)).select(*columns), process, checkpoint, live)
 
 
 def start_double_click_alerts(spark: SparkSession, stream: DataFrame, store_path: str, path: str,
                               checkpoint: str, window_ms: int = 1000, live: bool = False) -> StreamingQuery:
     """Flag buy clicks that repeat the previous click of their visit within ``window_ms``, live.
 
-    Each micro-batch re-checks, per touched visit, every click at or after its
-    earliest new click, seeded with the latest click before it; a late click
-    can make an earlier alert stale, so every re-checked click is written with
-    its current verdict and the change log keeps the latest one.
+    Each micro-batch checks the clicks of the touched visits again, from the day of
+    their earliest new click on.  A late click can make an earlier alert stale, so
+    every checked click is written with its current verdict.
     """
     columns = ["event_id", "ts", "experiment", "visit_id", "kind"]
-    rows = in_visit(stream.where(X.is_click("kind"))).select(*columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        events = _reprocess_touched_suffix(spark, batch, batch_id, store_path, columns, X.BUY_CLICK)
+        opened = _reopened(spark, batch, batch_id, store_path)
+        if not opened:
+            return
+        events, first = opened
+        _keep_seeds(events, batch_id, store_path)
         doubles = funnel.double_click_report(events, window_ms)
-        checked = events.where(~F.col("_seed")).select("event_id").distinct().join(doubles, "event_id", "left")
-        checked.select("event_id", "prev_click_id", "gap_ms",
-                       F.col("prev_click_id").isNotNull().alias("is_double")).write.mode("overwrite").parquet(
-            f"{path}/{sinks.BATCH_ID}={batch_id}")
-
-    writer = rows.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(writer, live, sinks.COUNTER_REFRESH).start()
+        checked = (events.join(first, list(VISIT)).where(F.to_date("ts") >= F.col("_from"))
+                   .select("event_id").distinct().join(doubles, "event_id", "left"))
+        sinks.write_changes(checked.select("event_id", "prev_click_id", "gap_ms",
+                                           F.col("prev_click_id").isNotNull().alias("is_double")), path, batch_id)
 
+    return _each_batch(in_visit(stream.where(X.is_click("kind"))).select(*columns), process, checkpoint, live)
 
-QUANTITY_OUT = T.StructType([
-    T.StructField("event_id", T.LongType()),
-    T.StructField("experiment", T.StringType()),
-    T.StructField("visit_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("quantity", T.LongType()),
-])
-QUANTITY_STATE = T.StructType([T.StructField("quantity", T.LongType())])
 
+def start_running_quantity(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,
+                           live: bool = False) -> StreamingQuery:
+    """Each step's running quantity per visit, revised when late steps arrive.
 
-def start_running_quantity(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
-    """Emit each step's running quantity per visit as steps arrive.
+    Each micro-batch recomputes the touched visits from the day of their earliest
+    new step on, starting from the quantity at the end of the day before; the
+    change log keeps the latest quantity of every step.
+    """
+    columns = ["event_id", "ts", "experiment", "visit_id", "kind", "delta"]
+    steps = in_visit(stream).where((F.col("kind") == X.QUANTITY_STEP) & F.col("delta").isNotNull())
 
-    The state per visit is one number.  Steps of one micro-batch are folded in
-    event order; a step arriving after later-stamped steps of its visit were
-    already emitted is folded in arrival order (earlier output is not revised;
-    the batch ``running_quantity`` gives the event-order answer).
+    def process(batch: DataFrame, batch_id: int) -> None:
+        opened = _reopened(spark, batch, batch_id, store_path)
+        if not opened:
+            return
+        events, first = opened
+        counted = funnel.running_quantity(events.withColumn("product_id", F.lit(None).cast("string")))
+        counted = counted.join(first, list(VISIT)).where(F.to_date("ts") >= F.col("_from")).drop("_from")
+        # As a seed, all steps of a day are one step from 1 to the quantity reached.
+        _keep_seeds(counted.select("event_id", "ts", *VISIT, F.lit(X.QUANTITY_STEP).alias("kind"),
+                                   (F.col("quantity") - 1).cast("int").alias("delta")), batch_id, store_path)
+        sinks.write_changes(counted, path, batch_id)
+
+    return _each_batch(steps.select(*columns), process, checkpoint, live)
+
+
+def start_windowed_interest(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,
+                            live: bool = False) -> StreamingQuery:
+    """Hourly clicks and submissions per experiment, open hours included.
+
+    Each micro-batch counts the hours again in which it has events, however late
+    they are; other days aren't read.  Events wait in files by day, not in memory.
     """
-    steps = (in_visit(stream).where((F.col("kind") == X.QUANTITY_STEP) & F.col("delta").isNotNull())
-             .select(*VISIT, "event_id", "ts", "delta").dropDuplicates(["event_id"]))
-
-    # Defined here so that it is shipped to the executors by value, with no
-    # import of this package needed there.
-    def fold_steps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Fold one visit's new steps into its stored quantity: start 1, never below 1.
-
-        Vectorised with the closed form of the clamped running sum: with
-        ``w = quantity - 1`` before the batch and prefix sums ``s``, the
-        quantities are ``1 + w + s - min(0, cummin(w + s))``.
-        """
-        start = int(state.get[0]) - 1 if state.exists else 0
-        frames = [b for b in batches if len(b)]
-        steps = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        steps = steps.sort_values(["ts", "event_id"], kind="stable")
-        level = start + np.cumsum(steps["delta"].to_numpy(dtype=np.int64))
-        quantity = 1 + level - np.minimum(0, np.minimum.accumulate(level))
-        state.update((int(quantity[-1]),))
-        yield pd.DataFrame({"event_id": steps["event_id"].to_numpy(), "experiment": key[0],
-                            "visit_id": key[1], "ts": steps["ts"].to_numpy(), "quantity": quantity})
-
-    out = steps.groupBy(*VISIT).applyInPandasWithState(
-        fold_steps, QUANTITY_OUT, QUANTITY_STATE, "append", GroupStateTimeout.NoTimeout)
-    return sinks.append_files(out, path, checkpoint, live, sinks.COUNTER_REFRESH)
+    columns = ["event_id", "ts", "experiment", "kind"]
+    hour = F.date_trunc("hour", "ts")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        _store(batch, batch_id, store_path)
+        hours = batch.select(hour.alias("window_start")).distinct()
+        earliest = hours.agg(F.to_date(F.min("window_start"))).first()[0]
+        if earliest is None:
+            return
+        rows = stored_since(spark, store_path, batch_id, columns, earliest).withColumn("window_start", hour)
+        counted = rows.join(hours, "window_start", "left_semi").select(*columns, "window_start").distinct().groupBy(
+            "experiment", "window_start").agg(X.count_where(X.is_click("kind")).alias("buy_clicks"),
+                                              X.count_where(X.is_submission("kind")).alias("email_submissions"))
+        sinks.write_changes(counted, path, batch_id)
+
+    return _each_batch(_interest(stream).select(*columns), process, checkpoint, live)
 
 
 # Runs over a folder of feed tables: process everything available, then read the result.
@@ -300,7 +322,7 @@ def event_log_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the log archive over the tracking feed and read the archive."""
     out, ck = _paths(spark, "event_log_archive")
     sinks.run(start_event_log_archive(_tracking_stream(spark, tables_dir), out, ck))
-    return read_folder(spark, out, schemas.EVENT_LOG)
+    return read_event_log_folder(spark, out)
 
 
 def stream_dedup_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,11 +344,14 @@ def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_windowed_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the hourly windowed counts over the tracking feed and read the closed windows."""
-    out, ck = _paths(spark, "windowed_interest")
-    sinks.run(start_windowed_interest(_tracking_stream(spark, tables_dir), out, ck))
-    return spark.read.parquet(out).select("experiment", "window_start", "window_end",
-                                          "buy_clicks", "email_submissions")
+    """Run the hourly counts over the tracking feed and read the current ones."""
+    root = scratch_path(spark, "windowed_interest")
+    sinks.run(start_windowed_interest(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
+                                      f"{root}/out", f"{root}/checkpoint"))
+    current = sinks.latest_rows(spark, f"{root}/out", ["experiment", "window_start"],
+                                ["buy_clicks", "email_submissions"])
+    return current.select("experiment", "window_start", (F.col("window_start") + F.expr("interval 1 hour"))
+                          .alias("window_end"), "buy_clicks", "email_submissions")
 
 
 def stream_interest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,10 +408,11 @@ def stream_double_click_alerts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_running_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the live stepper quantity over the tracking feed and read the emitted steps."""
-    out, ck = _paths(spark, "running_quantity")
-    sinks.run(start_running_quantity(_tracking_stream(spark, tables_dir), out, ck))
-    return read_folder(spark, out, QUANTITY_OUT)
+    """Run the live stepper quantity over the tracking feed and read the current quantities."""
+    root = scratch_path(spark, "running_quantity")
+    sinks.run(start_running_quantity(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
+                                     f"{root}/out", f"{root}/checkpoint"))
+    return sinks.latest_rows(spark, f"{root}/out", ["event_id"], ["experiment", "visit_id", "ts", "quantity"])
 
 
 # Expected results as SQL (DuckDB, over views named after the feeds): what the

@@ -4,9 +4,9 @@
   micro-batch land exactly once across restarts.
 * Complete outputs (small aggregate tables) are rewritten whole per batch.
 * Update outputs are kept as a change log: each micro-batch's changed rows are
-  written to ``<path>/batch_id=<n>`` (a replayed batch overwrites its own
-  folder, so replays are idempotent); the current table is the latest row per
-  key.
+  written to ``<path>/period=<p>/batch_id=<n>`` (a replayed batch overwrites its
+  own folder, so replays are idempotent); the current table is the latest row per
+  key, and :func:`compact_changes` removes the superseded ones.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BATCH_ID = "batch_id"
+# Micro-batches are kept in periods, which are compacted as a whole.
+PERIOD = "period"
+PERIOD_BATCHES = 1000
 # Refresh periods of the live views: the admin tiles re-read every second and
 # the dashboard listings every five seconds.
 COUNTER_REFRESH = "1 second"
@@ -47,10 +50,38 @@ def replace_table(df: DataFrame, path: str, checkpoint: str, live: bool, interva
     return with_trigger(writer, live, interval).start()
 
 
+def write_changes(changed: DataFrame, path: str, batch_id: int) -> None:
+    """Add a micro-batch's changed rows to a change log."""
+    changed.write.mode("overwrite").parquet(f"{path}/{PERIOD}={batch_id // PERIOD_BATCHES}/{BATCH_ID}={batch_id}")
+
+
+def compact_changes(spark: SparkSession, path: str, keys: Sequence[str], stopped: bool = False) -> None:
+    """Reduce a change log to the latest row per key, without changing its current table.
+
+    The latest rows are written first, into a new period that every other one
+    overrules; then the old periods are emptied, oldest first.  So the log is
+    complete at every moment, and an interrupted run is finished by the next.  The
+    period that the stream still writes to is left alone unless it has ``stopped``.
+    """
+    log = spark.read.parquet(path)
+    periods = sorted(r[0] for r in log.select(PERIOD).distinct().collect())
+    old = periods if stopped else [p for p in periods if p < max(periods[-1], 0)]
+    if len(old) < 2 and (not old or old[0] < 0):
+        return
+    base = periods[0] - 1 if periods[0] < 0 else -1
+    values = [c for c in log.columns if c not in (*keys, PERIOD, BATCH_ID)]
+    rows = log.where(F.col(PERIOD).isin(old)).groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_row"))
+    (rows.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+     .write.mode("overwrite").parquet(f"{path}/{PERIOD}={base}/{BATCH_ID}={base}"))
+    nothing = log.drop(PERIOD).limit(0)
+    for period in old:
+        nothing.write.mode("overwrite").partitionBy(BATCH_ID).parquet(f"{path}/{PERIOD}={period}")
+
+
 def append_changes(df: DataFrame, path: str, checkpoint: str, live: bool, interval: str) -> StreamingQuery:
     """Update mode: every micro-batch's changed rows go to their own batch folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+        write_changes(batch, path, batch_id)
     writer = (df.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, live, interval).start()

@@ -64,33 +64,6 @@ def test_delay_percentiles_rank_error(spark, data_root):
             assert share_lt - 0.01 <= q <= share_le + 0.01
 
 
-def test_windowed_interest_counts_each_event_once(spark, sf_small):
-    work = tempfile.mkdtemp(prefix="windows-")
-    stream = stream_table(spark, sf_small, "tracking")
-    sinks.run(streams.start_windowed_interest(stream, f"{work}/out", f"{work}/ck", delay="3 days"))
-    out = spark.read.parquet(f"{work}/out")
-    t = read_table(spark, sf_small, "tracking").where(F.col("kind").isin("buy_click", "email_submission")).distinct()
-    hourly = (t.groupBy("experiment", F.date_trunc("hour", "ts").alias("window_start"))
-              .agg(F.count_if(F.col("kind") == "buy_click").alias("buy_clicks"),
-                   F.count_if(F.col("kind") == "email_submission").alias("email_submissions")))
-    got = {(r["experiment"], r["window_start"]): (r["buy_clicks"], r["email_submissions"]) for r in out.collect()}
-    want = {(r["experiment"], r["window_start"]): (r["buy_clicks"], r["email_submissions"]) for r in hourly.collect()}
-    # One micro-batch holds every row, so none is late; windows within the delay of
-    # the last event stay open, and every emitted window is final and exact.
-    assert got and all(want[k] == v for k, v in got.items())
-
-
-def test_streamed_quantity_equals_batch_when_steps_arrive_in_order(spark, sf_small):
-    t = read_table(spark, sf_small, "tracking")
-    work = tempfile.mkdtemp(prefix="quantity-")
-    t.orderBy("ts", "event_id").coalesce(1).write.parquet(f"{work}/feed")
-    stream = spark.readStream.schema(schemas.TRACKING).parquet(f"{work}/feed")
-    sinks.run(streams.start_running_quantity(stream, f"{work}/out", f"{work}/ck"))
-    got = {r["event_id"]: r["quantity"] for r in spark.read.parquet(f"{work}/out").collect()}
-    want = {r["event_id"]: r["quantity"] for r in funnel.running_quantity(t).collect()}
-    assert got == want
-
-
 def test_every_experiment_gets_an_estimate(spark):
     """Made-up rows: an experiment whose rows have no visit id still gets a row, with 0."""
     df = spark.createDataFrame([("a", None), ("a", None), ("b", "v1"), ("b", ""), ("b", "v1"), (None, "v")],

@@ -173,6 +173,6 @@ def test_remap_with_fallback(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, None), (6, "e"), (7, "A")],
                                "event_id long, product_id string")
     for limit in (100, 0):
-        out = ingest.remap_with_fallback(df, "product_id", lookup, out="mapped", broadcast_max_rows=limit)
+        out = ingest.remap_with_fallback(df, "product_id", lookup, out="mapped")
         assert sorted((r["event_id"], r["mapped"]) for r in out.collect()) == [
             (1, "A"), (2, "b"), (3, "c"), (4, "d"), (5, None), (6, "e"), (7, "A")]

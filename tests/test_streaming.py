@@ -88,13 +88,78 @@ def test_attribution_survives_restart(spark, split_feed):
           funnel.attribute_signups(tracking).select("event_id", "click_id", "product_id"))
 
 
-def test_running_quantity_stream_covers_every_step(spark, split_feed):
-    work, tracking = _run_in_two_halves(spark, split_feed, streams.start_running_quantity)
-    out = spark.read.schema(streams.QUANTITY_OUT).parquet(f"{work}/out")
-    batch = funnel.running_quantity(tracking)
-    assert sorted(r[0] for r in out.select("event_id").collect()) == sorted(
-        r[0] for r in batch.select("event_id").collect())
-    assert out.where(F.col("quantity") < 1).count() == 0
+def test_running_quantity_is_revised_by_late_steps(spark, split_feed):
+    def start(stream, out, checkpoint):
+        return streams.start_running_quantity(spark, stream, f"{out}-events", out, checkpoint)
+    work, tracking = _run_in_two_halves(spark, split_feed, start)
+    _same(sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["experiment", "visit_id", "ts", "quantity"]),
+          funnel.running_quantity(tracking))
+
+
+def test_hourly_counts_lose_no_event(spark, split_feed):
+    def start(stream, out, checkpoint):
+        return streams.start_windowed_interest(spark, stream, f"{out}-events", out, checkpoint)
+    work, tracking = _run_in_two_halves(spark, split_feed, start)
+    events = tracking.where(F.col("kind").isin("buy_click", "email_submission")).distinct()
+    want = events.groupBy("experiment", F.date_trunc("hour", "ts").alias("window_start")).agg(
+        F.count_if(F.col("kind") == "buy_click"), F.count_if(F.col("kind") == "email_submission"))
+    _same(sinks.latest_rows(spark, f"{work}/out", ["experiment", "window_start"], ["buy_clicks", "email_submissions"]),
+          want)
+
+
+def test_only_days_since_the_earliest_new_event_are_read(spark, split_feed):
+    from datetime import date
+    _, tracking = split_feed
+    store = tempfile.mkdtemp(prefix="store-")
+    streams._store(tracking, 0, store)
+    rows = streams.stored_since(spark, store, 0, tracking.columns, date(2025, 4, 20))
+    assert "PartitionFilters: [isnotnull(day" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == tracking.where("ts >= '2025-04-20'").count()
+
+
+def test_feed_survives_restart(spark, split_feed):
+    work, tracking = _run_in_two_halves(spark, split_feed, streams.start_tracking_feed)
+    got = spark.read.parquet(f"{work}/out").select("event_id", "kind")
+    _same(got, tracking.where(F.col("kind").isin("buy_click", "email_submission")).select("event_id", "kind"))
+
+
+def test_compaction_keeps_the_current_result_and_the_stream_goes_on(spark, split_feed):
+    root, tracking = split_feed
+    work = tempfile.mkdtemp(prefix="compact-")
+    keys = ["experiment", "visit_id"]
+    for i in range(6):
+        spark.read.parquet(f"{root}/part{i}").write.mode("append").parquet(f"{work}/feed")
+        stream = spark.readStream.schema(schemas.TRACKING).parquet(f"{work}/feed")
+        sinks.run(streams.start_visit_stage(stream, f"{work}/out", f"{work}/checkpoint"))
+        if i % 2:
+            before = sinks.latest_rows(spark, f"{work}/out", keys, ["stage"]).collect()
+            for _ in range(2):
+                sinks.compact_changes(spark, f"{work}/out", keys, stopped=True)
+                log = spark.read.parquet(f"{work}/out")
+                assert sorted(map(tuple, log.select(*keys, "stage").collect())) == sorted(map(tuple, before))
+    _same(log.select(*keys, "stage"), funnel.visit_stage(tracking))
+
+
+def test_requests_survive_restart_and_late_polls_never_win(spark, sf_small):
+    work = tempfile.mkdtemp(prefix="requests-")
+    requests = spark.read.schema(schemas.REQUESTS).parquet(f"{sf_small}/requests.parquet")
+    polls = spark.createDataFrame([(1, p, 200, '{"purchases":[%s],"emails":[]}' % ",".join("1" * p)) for p in (1, 2, 3)],
+                                  schemas.SNAPSHOTS)
+    for part in range(2):
+        requests.where(F.abs(F.hash("event_id")) % 2 == part).unionAll(requests.limit(20)).write.mode("append").parquet(
+            f"{work}/feed")
+        for query in streams.start_request_ingest(spark.readStream.schema(schemas.REQUESTS).parquet(f"{work}/feed"),
+                                                  f"{work}/events", f"{work}/failed", f"{work}/checkpoint"):
+            sinks.run(query)
+        polls.where("poll_id % 2 = 1" if part == 0 else "poll_id = 2").write.mode("append").parquet(f"{work}/polls")
+        sinks.run(streams.start_latest_snapshot(spark.readStream.schema(schemas.SNAPSHOTS).parquet(f"{work}/polls"),
+                                                f"{work}/latest", f"{work}/latest-checkpoint"))
+    ok, failed = ingest.split_failed_requests(requests.distinct())
+    _same(spark.read.parquet(f"{work}/events").select("event_id", "kind"),
+          ingest.ingest_track_requests(ok).select("event_id", "kind"))
+    _same(spark.read.parquet(f"{work}/failed").select("event_id"), failed.select("event_id"))
+    latest = sinks.latest_rows(spark, f"{work}/latest", ["source_id"], ["poll_id", "purchases_count"])
+    assert [tuple(r) for r in latest.collect()] == [(1, 3, 3)]
 
 
 def test_late_click_re_attributes_an_earlier_submission(spark):
