@@ -56,6 +56,30 @@ def visit_conversion_rate(tracking: DataFrame) -> DataFrame:
     return per_exp.withColumn("visit_conversion_rate", X.rate("converted_visits", "clicked_visits"))
 
 
+def experiment_significance(tracking: DataFrame, z: float = 1.96) -> DataFrame:
+    """Whether an experiment's visits convert differently from those of all others.
+
+    Gives each experiment's share of clicking visits that left an email after their
+    first click, its Wilson score interval, and the two-proportion z score against
+    all other experiments together (null if that is undefined).
+    """
+    counts = visit_conversion_rate(tracking).where("clicked_visits > 0").select("clicked_visits", "converted_visits",
+                                                                              "experiment")
+    total = lambda column: counts.agg(F.sum(column)).scalar()
+    n, k = F.col("clicked_visits").cast("double"), F.col("converted_visits").cast("double")
+    rows = counts.withColumn("_n", total("clicked_visits").cast("double")).withColumn(
+        "_k", total("converted_visits").cast("double"))
+    p, others, pooled = k / n, F.col("_n") - n, F.col("_k") / F.col("_n")
+    middle, spread = p + z * z / (2 * n), z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))
+    score = F.try_divide(p - F.try_divide(F.col("_k") - k, others),
+                         F.sqrt(pooled * (1 - pooled) * (1 / n + F.try_divide(F.lit(1.0), others))))
+    return rows.select(
+        "experiment", "clicked_visits", "converted_visits", p.alias("conversion_rate"),
+        F.when(k == 0, 0.0).otherwise((middle - spread) / (1 + z * z / n)).alias("rate_low"),
+        F.when(k == n, 1.0).otherwise((middle + spread) / (1 + z * z / n)).alias("rate_high"),
+        score.alias("z_score"))
+
+
 def _attributed(tracking: DataFrame, slice_seconds: int, hot_rows: int) -> DataFrame:
     """Clicks and submissions of visits, each with the latest click at or before it."""
     timeline = scan.visit_timeline(tracking, ["kind", "product_id"], kinds=X.INTEREST_KINDS,
@@ -428,3 +452,20 @@ SELECT pv.experiment, pv.visit_id, pv.events, pv.buy_clicks, pv.email_submission
        CASE WHEN pe.s = 0 THEN NULL ELSE pv.email_submissions / pe.s END AS submission_share
 FROM pv JOIN pe ON pe.experiment = pv.experiment WHERE pv.events > 1000
 """
+
+EXPERIMENT_SIGNIFICANCE_SQL = """
+WITH v AS (SELECT experiment, visit_id, min((ts, event_id)) FILTER (WHERE kind = 'buy_click') AS c,
+                  max((ts, event_id)) FILTER (WHERE kind = 'email_submission') AS s
+           FROM tracking WHERE experiment IS NOT NULL AND visit_id IS NOT NULL GROUP BY ALL),
+e AS (SELECT experiment, count(*)::DOUBLE AS n, (count(*) FILTER (WHERE s IS NOT NULL AND s > c))::DOUBLE AS k
+      FROM v WHERE c IS NOT NULL GROUP BY experiment),
+t AS (SELECT *, k / n AS p, sum(n) OVER () AS nn, sum(k) OVER () AS kk FROM e)
+SELECT experiment, n::BIGINT AS clicked_visits, k::BIGINT AS converted_visits, p AS conversion_rate,
+       CASE WHEN k = 0 THEN 0 ELSE (p + 3.8416 / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + 3.8416 / (4 * n * n)))
+            / (1 + 3.8416 / n) END AS rate_low,
+       CASE WHEN k = n THEN 1 ELSE (p + 3.8416 / (2 * n) + 1.96 * sqrt(p * (1 - p) / n + 3.8416 / (4 * n * n)))
+            / (1 + 3.8416 / n) END AS rate_high,
+       CASE WHEN nn > n AND kk > 0 AND kk < nn THEN (p - (kk - k) / (nn - n))
+            / sqrt(kk / nn * (1 - kk / nn) * (1 / n + 1 / (nn - n))) END AS z_score
+FROM t
+"""

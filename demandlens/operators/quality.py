@@ -57,6 +57,37 @@ def late_arrival_report(tracking: DataFrame, min_seconds: float = 3600.0, id_blo
     return out.where(F.col("lateness_seconds") > min_seconds)
 
 
+def path_reconciliation(tracking: DataFrame, event_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per UTC day and experiment: clicks and submissions as each tracking path saw them.
+
+    ``agree`` tells whether the event feed, the remote log and the server's
+    acknowledged requests have the same counts.  Each path is reduced to counts
+    per day and experiment before they meet.
+    """
+    content, acknowledged = F.col("content"), F.col("status").between(200, 299)
+    paths = {
+        "feed": (tracking, "experiment", X.is_click("kind"), X.is_submission("kind")),
+        "log": (event_log, "name", content == X.CLICK_CONTENT, X.is_valid_email(content)),
+        "request": (requests, "experiment", acknowledged & (F.col("path") == X.BUY_PATH),
+                    acknowledged & (F.col("path") == X.EMAIL_PATH)),
+    }
+    counted = None
+    for path, (rows, tag, click, submission) in paths.items():
+        events = rows.where(click | submission).select(
+            "event_id", F.to_date("ts").alias("day"), F.col(tag).alias("experiment"), click.alias("_click")).distinct()
+        part = events.groupBy("day", "experiment").agg(
+            X.count_where(F.col("_click")).alias("clicks"), X.count_where(~F.col("_click")).alias("submissions"))
+        part = part.withColumn("path", F.lit(path))
+        counted = part if counted is None else counted.unionAll(part)
+    names = [f"{path}_{what}" for what in ("clicks", "submissions") for path in paths]
+    value = lambda name: F.coalesce(F.sum(F.when(F.col("path") == name.split("_")[0], F.col(name.split("_")[1]))),
+                                    F.lit(0)).alias(name)
+    same = lambda what: ((F.col(f"feed_{what}") == F.col(f"log_{what}"))
+                         & (F.col(f"feed_{what}") == F.col(f"request_{what}")))
+    return counted.groupBy("day", "experiment").agg(*map(value, names)).withColumn(
+        "agree", same("clicks") & same("submissions"))
+
+
 def request_failure_summary(requests: DataFrame) -> DataFrame:
     """Requests per UTC day and exact path, split by outcome."""
     rows = distinct_events(requests.select("event_id", "ts", "path", "status"))
@@ -171,3 +202,28 @@ n AS (SELECT name, count(*) AS rows FROM event_log GROUP BY name)
 SELECT c.name, n.rows, c.records, c.buy_clicks, c.email_submissions, c.unknown
 FROM c JOIN n ON n.name IS NOT DISTINCT FROM c.name
 """
+
+
+def _reconciliation_sql() -> str:
+    from demandlens.operators.ingest import valid_email_sql
+    return f"""
+WITH e AS (
+  SELECT DISTINCT 'f' AS path, event_id, ts, experiment, kind = 'buy_click' AS click FROM tracking
+  WHERE kind IN ('buy_click', 'email_submission')
+  UNION ALL SELECT DISTINCT 'l', event_id, ts, name, content = 'clicked buy' FROM event_log
+  WHERE content = 'clicked buy' OR {valid_email_sql('content')}
+  UNION ALL SELECT DISTINCT 'r', event_id, ts, experiment, path = '/api/track/buy' FROM requests
+  WHERE status BETWEEN 200 AND 299 AND path IN ('/api/track/buy', '/api/track/email'))
+SELECT timezone('UTC', ts)::DATE AS day, experiment,
+       count(*) FILTER (WHERE click AND path = 'f') AS feed_clicks, count(*) FILTER (WHERE click AND path = 'l') AS log_clicks,
+       count(*) FILTER (WHERE click AND path = 'r') AS request_clicks,
+       count(*) FILTER (WHERE NOT click AND path = 'f') AS feed_submissions,
+       count(*) FILTER (WHERE NOT click AND path = 'l') AS log_submissions,
+       count(*) FILTER (WHERE NOT click AND path = 'r') AS request_submissions,
+       feed_clicks = log_clicks AND feed_clicks = request_clicks
+         AND feed_submissions = log_submissions AND feed_submissions = request_submissions AS agree
+FROM e GROUP BY 1, 2
+"""
+
+
+PATH_RECONCILIATION_SQL = _reconciliation_sql()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators import counters as C
-from demandlens.operators import funnel, ingest, interest, quality, sketches, snapshots, waitlist
+from demandlens.operators import funnel, ingest, interest, people, quality, sketches, snapshots, waitlist
 from demandlens.session import ensure_utc
 from demandlens.sources.tables import read_table
 
@@ -293,3 +293,19 @@ def invalid_email_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log tag: rows, distinct records and how the records classify."""
     return quality.log_quality_summary(_read(spark, tables_dir, "event_log"))
+
+
+def experiment_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each experiment's conversion differs from that of the others by more than chance."""
+    return funnel.experiment_significance(_read(spark, tables_dir, "tracking"))
+
+
+def experiment_audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of experiments that attract the same visitors."""
+    return people.audience_overlap(_read(spark, tables_dir, "tracking"), _read(spark, tables_dir, "visits"))
+
+
+def tracking_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily clicks and submissions by tracking path, and whether they agree."""
+    return quality.path_reconciliation(_read(spark, tables_dir, "tracking"), _read(spark, tables_dir, "event_log"),
+                                       _read(spark, tables_dir, "requests"))

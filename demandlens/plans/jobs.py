@@ -8,17 +8,19 @@ schema.  Writes never overwrite their inputs; a rerun is safe.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlens.functions import expressions as X
 from demandlens.operators import counters as C
-from demandlens.operators import funnel, ingest, interest, quality, snapshots, waitlist
+from demandlens.operators import funnel, ingest, interest, people, quality, snapshots, waitlist
 from demandlens.operators.events import distinct_events, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas
-from demandlens.sources.tables import (append_event_log, path_exists, read_event_log_folder, read_folder,
+from demandlens.sources.tables import (JSON_TIMESTAMP, append_event_log, path_exists, read_event_log_folder, read_folder,
                                        read_partitioned, read_table, with_exact)
 
 DAY = "day"
@@ -254,6 +256,80 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
 
 
+# People: the visitor report, and erasure of addresses.
+
+VISITOR_REPORT = T.StructType([
+    T.StructField("experiment", T.StringType()),
+    *[T.StructField(c, T.LongType()) for c in ("visitors", "clicked_visitors", "subscribed_visitors")],
+    T.StructField("visitor_conversion_rate", T.DoubleType()),
+    T.StructField("unidentified_clicks", T.LongType()),
+])
+
+
+def visitor_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per-experiment report of visitors, replacing the previous one, and read it back."""
+    ensure_utc(spark)
+    path = scratch_path(spark, "visitor_report")
+    report = people.visitor_funnel(read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "visits"))
+    report.write.mode("overwrite").parquet(path)
+    return read_folder(spark, path, VISITOR_REPORT)
+
+
+def _address_key(column: str) -> F.Column:
+    """What makes two typed addresses the same: the cleaned text, without ASCII case."""
+    return F.translate(X.clean_email(column), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -> DataFrame:
+    """Null the addresses in ``requests(email)`` wherever the clean tracking table holds them.
+
+    No event is lost, so counts stay the same.  Only days with such an address are
+    rewritten, from a staged copy without it; running it again changes nothing.
+    """
+    wanted = requests.select(_address_key("email").alias("_key")).where("_key != ''").distinct()
+    stored = read_folder(spark, table_path, CLEAN_TRACKING)
+    keyed = stored.withColumn("_key", _address_key("email"))
+    days = [r[DAY] for r in keyed.where("email is not null").join(wanted, "_key", "left_semi")
+            .select(DAY).distinct().collect()]
+    if days:
+        marked = keyed.where(F.col(DAY).isin(days)).join(wanted.withColumn("_erase", F.lit(True)), "_key", "left")
+        kept = marked.withColumn("email", F.when(F.col("_erase").isNull(), F.col("email")))
+        staging = scratch_path(spark, "erasure_staging")
+        (kept.select(CLEAN_TRACKING.fieldNames()).repartitionByRange(DAY, "event_id")
+         .write.partitionBy(DAY).parquet(staging))
+        (read_folder(spark, staging, CLEAN_TRACKING).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table_path))
+    return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
+
+
+# The remote logger's raw lines.
+
+def import_json_log(spark: SparkSession, lines_path: str, log_path: str, quarantine_path: str) -> DataFrame:
+    """Add the records in a folder of JSON lines to a log table; keep unreadable lines aside.
+
+    A line must be one complete JSON object.  Records that the table already holds
+    and lines already in quarantine aren't added again.
+    """
+    fixed = T.ArrayType(schemas.EVENT_LOG)
+    lines = spark.read.option("lineSep", "\n").text(lines_path)
+    # Inside brackets, anything after the object makes the line invalid or a second element.
+    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), fixed,
+                         {"allowSingleQuotes": "false", "timestampFormat": JSON_TIMESTAMP})
+    read = lines.select("value", parsed.alias("_rows"))
+    good = (F.size("_rows") == 1) & F.get("_rows", F.lit(0)).isNotNull() & F.col("value").rlike(r"\A\s*\{")
+    readable = F.coalesce(good, F.lit(False))
+    records = distinct_events(read.where(readable).select(F.get("_rows", F.lit(0)).alias("_row")).select("_row.*"))
+    unreadable = read.where(~readable).select("value").distinct()
+    if path_exists(spark, log_path):
+        records = records.join(read_folder(spark, log_path, schemas.EVENT_LOG).select("event_id"), "event_id",
+                               "left_anti").select(schemas.EVENT_LOG.fieldNames())
+    if path_exists(spark, quarantine_path):
+        unreadable = unreadable.join(spark.read.schema("value string").parquet(quarantine_path), "value", "left_anti")
+    unreadable.write.mode("append").parquet(quarantine_path)
+    records.write.mode("append").parquet(log_path)
+    return read_folder(spark, log_path, schemas.EVENT_LOG)
+
+
 # Expected results as SQL (DuckDB, over views named after the feeds): what the
 # jobs above store; the tests compare the jobs with them.
 

@@ -13,6 +13,12 @@ TRACKING = T.StructType([
     T.StructField("delta", T.IntegerType()),
 ])
 
+# Which visitor a visit belongs to.
+VISITS = T.StructType([
+    T.StructField("visit_id", T.StringType()),
+    T.StructField("visitor_id", T.LongType()),
+])
+
 EVENT_LOG = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampType()),
@@ -71,6 +77,7 @@ QUARANTINE = T.StructType(REQUESTS.fields + [T.StructField("reason", T.StringTyp
 
 TABLES = {
     "tracking": TRACKING,
+    "visits": VISITS,
     "event_log": EVENT_LOG,
     "requests": REQUESTS,
     "snapshots": SNAPSHOTS,

@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-FEEDS = ("tracking", "event_log", "requests", "snapshots", "stores", "counters", "lookup", "events")
+FEEDS = ("tracking", "visits", "event_log", "requests", "snapshots", "stores", "counters", "lookup", "events")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from demandlens.operators import counters, funnel, ingest, interest, quality, snapshots, waitlist
+from demandlens.operators import counters, funnel, ingest, interest, people, quality, snapshots, waitlist
 from demandlens.plans import batch, jobs
 from demandlens.streaming import jobs as streams
 from tests.compare import diff
@@ -59,6 +59,10 @@ CASES = {
     "stored_counter_import": (jobs.stored_counter_import, jobs.STORED_COUNTER_IMPORT_SQL),
     "experiment_funnel_report": (jobs.experiment_funnel_report, jobs.EXPERIMENT_FUNNEL_REPORT_SQL),
     "restock_notice_export": (jobs.restock_notice_export, waitlist.RESTOCK_NOTICE_SQL),
+    "experiment_significance": (batch.experiment_significance, funnel.EXPERIMENT_SIGNIFICANCE_SQL),
+    "experiment_audience_overlap": (batch.experiment_audience_overlap, people.AUDIENCE_OVERLAP_SQL),
+    "tracking_path_reconciliation": (batch.tracking_path_reconciliation, quality.PATH_RECONCILIATION_SQL),
+    "visitor_funnel_report": (jobs.visitor_funnel_report, people.VISITOR_FUNNEL_SQL),
     "tracking_dedup_load": (jobs.tracking_dedup_load, jobs.CLEAN_TRACKING_SQL),
     "stream_interest_counts": (streams.stream_interest_counts, interest.INTEREST_COUNTS_SQL),
     "stream_conversion_rate": (streams.stream_conversion_rate, interest.CONVERSION_RATE_SQL),

@@ -88,3 +88,26 @@ def test_lateness_over_sparse_ids(spark):
                                   ((1 << 50) + 1, datetime(2025, 3, 9))], "event_id long, ts timestamp")
     got = {r.event_id: r.lateness_seconds for r in quality.late_arrival_report(rows, id_block=2).collect()}
     assert got == {1 << 40: 86_400.0, (1 << 50) + 1: 86_400.0}
+
+
+def test_erasure_matches_cleaned_addresses_and_keeps_events(spark):
+    path = tempfile.mkdtemp(prefix="erase-") + "/table"
+    emails = ["A@b.example", " a@B.example\n", "other@b.example", "", None, " "]
+    rows = [(i, i * 90_000, "e", "v", "email_submission", None, e, None) for i, e in enumerate(emails)]
+    jobs.load_clean_tracking(spark, tracking_df(spark, tracking_rows(rows)), path)
+    asked = spark.createDataFrame([("a@b.example",), ("a@b.example ",), ("\r\n",), (None,)], "email string")
+    for _ in range(2):
+        left = {r.event_id: r.email for r in jobs.erase_addresses(spark, path, asked).collect()}
+        assert left == {0: None, 1: None, 2: "other@b.example", 3: "", 4: None, 5: " "}
+
+
+def test_unreadable_log_lines_are_kept_aside(spark):
+    root = tempfile.mkdtemp(prefix="lines-")
+    good = '{"event_id":1,"ts":"2025-03-04T01:02:03.456789Z","name":"","content":"a\\n\\"b\\" "}'
+    lines = [good, good, good[:-1], good + " x", good + "," + good, "[]", "", "5", good.replace('"', "'")]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{root}/lines")
+    for _ in range(2):
+        log = jobs.import_json_log(spark, f"{root}/lines", f"{root}/log", f"{root}/aside").collect()
+        assert [tuple(r) for r in log] == [(1, datetime(2025, 3, 4, 1, 2, 3, 456789), None, "", 'a\n"b" ')]
+        aside = sorted(r[0] for r in spark.read.parquet(f"{root}/aside").collect())
+        assert aside == sorted(lines[2:])
