@@ -220,4 +220,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
     """
     bad = find_passages(build_index(docs), items, window, slop=0).where("n_hit > 0").select(
         F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]), "left_anti")

@@ -171,8 +171,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     plain = docs.join(by_id.where("first").where(~unclear).select("doc_id"), "doc_id", "left_semi")
     # Rows without an id, or with a repeated one, are told apart by their text.
     # They are written first, so that only they are fingerprinted again.
-    rest = settle(docs.join(by_id.where("first").where(unclear).select(F.col("doc_id").alias("_id")),
-                            F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), "unclear")
+    ids = by_id.where("first").where(unclear).select(F.col("doc_id").alias("_id"))
+    rest = settle(docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi"), "unclear")
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_mark"), "root").distinct()
     told = (rest.select(F.struct("*").alias("row"), _simhash(shingle_words)("text").alias("mark"))

@@ -3,7 +3,7 @@ import random
 from demandlens.llm.components import connected_components
 from demandlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_fingerprints
 
-DOCS = "doc_id long, text string, fingerprint string"
+DOCS = "doc_id long, text string, _id string"
 
 
 def grouped(links, nodes):
@@ -62,6 +62,6 @@ def test_one_row_of_every_group_stays(spark):
     assert {(5, 3), (3, 3), (9, 3), (None, 3), (7, 7), (8, 6), (6, 6), (None, None), (4, 4)} == found
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    ids = sorted((r.doc_id or 0, r.fingerprint) for r in kept.collect())
+    ids = sorted((r.doc_id or 0, r._id) for r in kept.collect())
     assert [i for i, _ in ids] == [0, 3, 4, 4, 6, 7]
     assert drop_near_duplicates(docs.limit(0)).count() == 0

@@ -24,7 +24,7 @@ def test_spans_hits_and_items(spark, monkeypatch):
         (1, "x " + ITEM.upper() + " y", 0), (2, " ".join(words[:9]), 0), (3, " ".join(words[2:12]) + ", so", 0),
         (4, None, 0), (5, "", 0), (6, "tiny item here and tiny item again", 0), (6, "repeated id", 0),
         (None, "no id but a tiny item", 0), (7, " ".join(words[:5] + ["very"] + words[5:10]), 0),
-        (8, "ends with tiny", 0), (9, "item begins here", 0)], "doc_id long, text string, items int")
+        (8, "ends with tiny", 0), (9, "item begins here", 0)], "doc_id long, text string, _id int")
     items = spark.createDataFrame([(10, ITEM), (11, "Tiny item!"), (12, None), (13, " - "), (None, "repeated")],
                                   "item_id long, text string")
     index = build_index(docs)
