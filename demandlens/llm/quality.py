@@ -5,6 +5,7 @@ Everything here is built from SQL functions.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -42,17 +43,17 @@ RULES = (
 )
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with the measures of ``text`` that the rules use, as ``long`` columns.
+#: Measures that only some rules need, as SQL over the prepared text; each is
+#: computed when its rule is tried.
+RULE_MEASURES = {
+    "n_capitals": "(length(_text) - length(regexp_replace(_text, '[A-Z]+', '')))",
+    "n_stutters": "size(filter(_hashes, (x, i) -> x <=> get(_hashes, i - 1)))",
+    "n_lines": "size(_lines)",
+}
 
-    ``n_words`` (runs without ASCII white space), ``word_chars`` (code points in
-    them), ``n_symbols`` (of ``#*$%&|<>``), ``n_capitals`` (A to Z), ``n_stutters``
-    (words equal to the one before), ``n_lines`` (lines with a word),
-    ``n_dup_lines`` (those equal to an earlier one) and ``n_repeat_words`` (words
-    in windows of eight that occur twice or more).  All
-    are zero for a null or blank text.  Columns of these names are replaced.  A
-    query that uses only some of them computes only those.
-    """
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (as ``_row``) with their measures and what these are made from."""
     inner = ", ".join(f"get(_hashes, i + {k})" for k in range(1, WINDOW))
     steps = {
         "_text": F.coalesce("text", F.lit("")),
@@ -76,15 +77,35 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_words": F.size("_words"),
         "word_chars": F.length(F.array_join("_words", "")),
         "n_symbols": F.regexp_count("_text", F.lit(r"[#*$%&|<>]")),
-        "n_capitals": F.length("_text") - F.length(F.regexp_replace("_text", "[A-Z]+", "")),
-        "n_stutters": F.expr("size(filter(_hashes, (x, i) -> x <=> get(_hashes, i - 1)))"),
-        "n_lines": F.size("_lines"),
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": F.expr(f"""aggregate(_repeats, struct(0 as n, 0 as stop),
             (a, i) -> struct(a.n + i + {WINDOW} - greatest(a.stop, i) as n, i + {WINDOW} as stop), a -> a.n)"""),
     }
-    own = [F.col("_row")[c].alias(c) for c in docs.columns if c not in measures]
-    return out.select(*own, *[v.cast("long").alias(k) for k, v in measures.items()])
+    return out.select("_row", "_text", "_hashes", "_lines", *[v.cast("long").alias(k) for k, v in measures.items()])
+
+
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _with_row(prepared: DataFrame, docs: DataFrame, *results: str) -> DataFrame:
+    own = [F.col("_row")[c].alias(c) for c in docs.columns if c not in results]
+    return prepared.select(*own, *results)
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` with the measures of ``text``, as ``long`` columns.
+
+    ``n_words`` (runs without ASCII white space), ``word_chars`` (code points in
+    them), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that
+    equal an earlier one) and ``n_repeat_words`` (words in windows of eight that
+    occur twice or more).  All are zero for a null or blank text.  Columns of these
+    names are replaced.  A query that uses only some of them computes only those.
+    """
+    return _with_row(_prepared(docs), docs, *MEASURES)
+
+
+def _fails(rule: Rule) -> Column:
+    return F.expr(re.sub(r"\w+", lambda m: RULE_MEASURES.get(m[0], m[0]), rule.fails))
 
 
 def ordered(docs: DataFrame, rules: Sequence[Rule] = RULES) -> list[Rule]:
@@ -99,16 +120,16 @@ def ordered(docs: DataFrame, rules: Sequence[Rule] = RULES) -> list[Rule]:
     worth = {}
     for rule in rules:
         began = time.perf_counter()
-        rejected = measure(sample).agg(F.count_if(F.expr(rule.fails))).first()[0]
+        rejected = _prepared(sample).agg(F.count_if(_fails(rule))).first()[0]
         worth[rule] = rejected / (time.perf_counter() - began)
     return sorted(rules, key=worth.__getitem__, reverse=True)
 
 
-def rejected_by(rules: Sequence[Rule]) -> Column:
-    """The first rule that a measured text fails, or null; later ones aren't tried."""
+def _first_failed(rules: Sequence[Rule]) -> Column:
+    """The first rule that a prepared text fails, or null; later ones aren't tried."""
     out = F
     for rule in rules:
-        out = out.when(F.expr(rule.fails), F.lit(rule.name))
+        out = out.when(_fails(rule), F.lit(rule.name))
     return out.otherwise(F.lit(None).cast("string"))
 
 
@@ -119,5 +140,6 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     it is null for a text to keep.  Null, empty and blank texts have too few words.
     """
     order = ordered(docs, rules)
-    return measure(docs).withColumn("base_failed", F.expr(" or ".join(f"({r.fails})" for r in BASE))).withColumn(
-        "rejected_by", rejected_by([*BASE, *order]))
+    judged = _prepared(docs).withColumn("base_failed", F.expr(" or ".join(f"({r.fails})" for r in BASE))).withColumn(
+        "rejected_by", _first_failed([*BASE, *order]))
+    return _with_row(judged, docs, *MEASURES, "base_failed", "rejected_by")
