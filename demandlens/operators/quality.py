@@ -215,7 +215,8 @@ WITH e AS (
   UNION ALL SELECT DISTINCT 'r', event_id, ts, experiment, path = '/api/track/buy' FROM requests
   WHERE status BETWEEN 200 AND 299 AND path IN ('/api/track/buy', '/api/track/email'))
 SELECT timezone('UTC', ts)::DATE AS day, experiment,
-       count(*) FILTER (WHERE click AND path = 'f') AS feed_clicks, count(*) FILTER (WHERE click AND path = 'l') AS log_clicks,
+       count(*) FILTER (WHERE click AND path = 'f') AS feed_clicks,
+       count(*) FILTER (WHERE click AND path = 'l') AS log_clicks,
        count(*) FILTER (WHERE click AND path = 'r') AS request_clicks,
        count(*) FILTER (WHERE NOT click AND path = 'f') AS feed_submissions,
        count(*) FILTER (WHERE NOT click AND path = 'l') AS log_submissions,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from demandlens.functions import expressions as X
 from demandlens.operators import counters as C
-from demandlens.operators import funnel, ingest, interest, people, quality, snapshots, waitlist
+from demandlens.operators import ingest, people, quality, snapshots, waitlist
 from demandlens.operators.events import distinct_events, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas

@@ -41,6 +41,10 @@ def test_counts_read_only_the_columns_they_need(spark, sf_small):
     assert "email" not in read and "visit_id" not in read
 
 
+def test_frequent_products_are_found_without_gathering_all_products(spark, sf_small):
+    assert "Window" not in _plan(batch.approx_top_products(spark, sf_small))
+
+
 SLICED = ["attribute_signups", "unconverted_clicks", "visit_stage_history", "signup_delay", "double_click_report",
           "running_quantity", "quantity_at_click", "demanded_units_by_product", "conversion_rate_by_product"]
 
