@@ -47,6 +47,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in the folder ``path``, on whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+
+
 def read_folder(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Read a folder written by these jobs with a fixed schema (partition columns included)."""
     return spark.read.schema(schema).format(fmt).load(path).select(schema.fieldNames())

@@ -26,7 +26,8 @@ from demandlens.operators import funnel, ingest
 from demandlens.operators.events import VISIT, in_visit, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas
-from demandlens.sources.tables import path_exists, read_event_log_folder, read_folder, stream_table, with_exact
+from demandlens.sources.tables import (folder_names, path_exists, read_event_log_folder, read_folder, stream_table,
+                                       with_exact)
 from demandlens.streaming import sinks
 
 
@@ -142,19 +143,21 @@ def start_latest_snapshot(polls: DataFrame, path: str, checkpoint: str, live: bo
 
 
 DAY = "day"
+SEED_KEYS = (*VISIT, DAY)
 
 
 def _store(batch: DataFrame, batch_id: int, store_path: str) -> None:
     """Add a micro-batch to the event store, by UTC day; a replayed batch replaces itself."""
-    (batch.withColumn(DAY, F.to_date("ts")).write.mode("overwrite").partitionBy(DAY)
-     .parquet(f"{store_path}/{sinks.BATCH_ID}={batch_id}"))
+    (batch.withColumn(DAY, F.to_date("ts")).withColumn(sinks.BATCH_ID, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY, sinks.BATCH_ID).parquet(store_path))
 
 
 def stored_since(spark: SparkSession, store_path: str, batch_id: int, columns: Sequence[str], day: date) -> DataFrame:
-    """The stored events of ``day`` and later, up to a micro-batch; earlier days aren't read."""
+    """The stored events of ``day`` and later, up to a micro-batch; earlier days are neither listed nor read."""
     schema = T.StructType([f for f in schemas.TRACKING.fields if f.name in columns]
                           + [T.StructField(sinks.BATCH_ID, T.LongType()), T.StructField(DAY, T.DateType())])
-    rows = spark.read.schema(schema).parquet(store_path)
+    days = [name for name in folder_names(spark, store_path) if name >= f"{DAY}={day}"]
+    rows = spark.read.schema(schema).option("basePath", store_path).parquet(*[f"{store_path}/{d}" for d in days])
     return rows.where((F.col(DAY) >= F.lit(day)) & (F.col(sinks.BATCH_ID) <= batch_id)).select(*columns, DAY)
 
 
@@ -176,10 +179,11 @@ def _reopened(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -
     events = (stored_since(spark, store, batch_id, columns, earliest).join(first, list(VISIT))
               .where(F.col(DAY) >= F.col("_from")).select(*columns))
     if path_exists(spark, seeds):
-        kept = T.StructType([*batch.schema.fields, T.StructField(sinks.BATCH_ID, T.LongType())])
+        kept = T.StructType([*batch.schema.fields, T.StructField(DAY, T.DateType()),
+                             T.StructField(sinks.BATCH_ID, T.LongType())])
         old = spark.read.schema(kept).parquet(seeds).where(F.col(sinks.BATCH_ID) < batch_id)
-        last = (old.join(first, list(VISIT)).where(F.to_date("ts") < F.col("_from")).groupBy(*VISIT)
-                .agg(F.max_by(F.struct(*columns), F.struct(F.to_date("ts"), sinks.BATCH_ID)).alias("_seed")))
+        last = (old.join(first, list(VISIT)).where(F.col(DAY) < F.col("_from")).groupBy(*VISIT)
+                .agg(F.max_by(F.struct(*columns), F.struct(DAY, sinks.BATCH_ID)).alias("_seed")))
         events = events.unionAll(last.select("_seed.*"))
     return events, first
 
@@ -187,17 +191,18 @@ def _reopened(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -
 def _keep_seeds(events: DataFrame, batch_id: int, root: str) -> None:
     """Store the last of ``events`` of each visit and day, to seed later micro-batches.
 
-    A later micro-batch's seed of the same day replaces an earlier one.
+    A later micro-batch's seed of the same day replaces an earlier one: the seeds are
+    a change log by ``SEED_KEYS`` and can be compacted like any other.
     """
     last = events.groupBy(*VISIT, F.to_date("ts").alias(DAY)).agg(
         F.max_by(F.struct(*events.columns), position_key()).alias("_last"))
-    last.select("_last.*").write.mode("overwrite").parquet(f"{root}/seeds/{sinks.BATCH_ID}={batch_id}")
+    sinks.write_changes(last.select("_last.*", DAY), f"{root}/seeds", batch_id)
 
 
 def _each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                 live: bool) -> StreamingQuery:
     writer = rows.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(writer, live, sinks.COUNTER_REFRESH).start()
+    return sinks.with_trigger(writer, live, sinks.REVISION_REFRESH).start()
 
 
 def start_attribute_signups(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,

@@ -25,6 +25,8 @@ PERIOD_BATCHES = 1000
 # the dashboard listings every five seconds.
 COUNTER_REFRESH = "1 second"
 LISTING_REFRESH = "5 seconds"
+# Jobs that read stored events again run less often, so that a day holds few micro-batches.
+REVISION_REFRESH = "1 minute"
 
 
 def with_trigger(writer: DataStreamWriter, live: bool, interval: str) -> DataStreamWriter:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from demandlens.operators import funnel, ingest, interest, waitlist
 from demandlens.sources import schemas
+from demandlens.sources.tables import path_exists
 from demandlens.streaming import jobs as streams
 from demandlens.streaming import sinks
 
@@ -90,6 +91,9 @@ def test_attribution_survives_restart(spark, split_feed):
 
 def test_running_quantity_is_revised_by_late_steps(spark, split_feed):
     def start(stream, out, checkpoint):
+        seeds = f"{out}-events/seeds"
+        if path_exists(spark, seeds):
+            sinks.compact_changes(spark, seeds, streams.SEED_KEYS, stopped=True)
         return streams.start_running_quantity(spark, stream, f"{out}-events", out, checkpoint)
     work, tracking = _run_in_two_halves(spark, split_feed, start)
     _same(sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["experiment", "visit_id", "ts", "quantity"]),
