@@ -8,12 +8,12 @@ weights at zero, and its confidence is calibrated on passages it hasn't seen.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ ROWS_PER_LANGUAGE = 1_500
 PASSAGE_CHARS = 400
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PLAIN = np.full(128, 32, np.uint32)
 _PLAIN[97:123] = np.arange(97, 123)
 

@@ -12,7 +12,7 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_texts_without_letters_and_tables_without_labels(spark):
-    rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, None, "en"), (4, "12 !?", None),
+    rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, None, "en"), (4, "12 ½ !?", None),
             (None, "und der hund", None), (2, "der hund und die katze", "de")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = fit(docs)
