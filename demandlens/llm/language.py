@@ -58,8 +58,11 @@ class LanguageModel(NamedTuple):
         """The likeliest language and its probability; ``und`` without a letter."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0
-        counts = np.bincount(grams(text), minlength=FEATURES).astype(np.float32)
-        sums = counts @ self.table
+        used = grams(text)
+        if used.size < FEATURES:
+            sums = np.ones(used.size, np.float32) @ self.table.take(used, axis=0)
+        else:  # memory doesn't grow with a long text
+            sums = np.bincount(used, minlength=FEATURES).astype(np.float32) @ self.table
         scores = sums[:-1] / np.sqrt(max(float(sums[-1]), 1e-9)) / self.temperature
         chances = np.exp(scores - scores.max())
         best = int(chances.argmax())
@@ -70,14 +73,19 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """In how many rows of ``docs(text)`` each feature occurs, and the number of rows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, rows, seen = np.zeros(FEATURES, np.int64), 0, np.zeros(FEATURES, bool)
+        total, rows = np.zeros(FEATURES, np.int64), 0
+        seen, few = np.zeros(FEATURES, np.uint8), np.zeros(FEATURES, np.uint8)
         for batch in batches:
             for text in batch["text"]:
                 if text:
-                    seen[:] = False
-                    seen[grams(text)] = True
-                    total += seen
+                    seen[:] = 0
+                    seen[grams(text)] = 1
+                    few += seen  # small counters are fast, but hold 255 texts at most
                     rows += 1
+                    if rows % 255 == 0:
+                        total += few
+                        few[:] = 0
+        total += few
         used = np.flatnonzero(total)
         yield pd.DataFrame({"feature": np.append(used, -1), "rows": np.append(total[used], rows)})
 
