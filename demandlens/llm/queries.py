@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm import decontamination, language, packing, pii, quality, secret_scan, shards, simhash, warc
+from demandlens.llm import (decontamination, language, packing, pii, quality, ranking, repeated_lines, secret_scan, shards,
+                            simhash, warc)
 from demandlens.session import scratch_path
 
 
@@ -104,3 +105,16 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
         F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document when each line stays in its first document only."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = ranking.build_index(_table(spark, tables_dir, "documents"))
+    return ranking.rank_documents(index, _table(spark, tables_dir, "benchmark"))
