@@ -1,9 +1,9 @@
 """Chat records of many layouts turned into one, and formatted for training.
 
-A record's layout is recognised by a hash of its nested field paths.  The hash
-selects a declarative mapping that says where the turns are.  Turns are then
-written with markers; marker-like strings inside texts are escaped, and reading
-the text back restores them.
+A record's layout is recognised by a hash of its nested field paths, as far as any
+mapping names them.  The hash selects a declarative mapping that says where the
+turns are.  Turns are then written with markers; marker-like strings inside texts
+are escaped, and reading the text back restores them.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,30 +40,30 @@ class Layout:
     fields: tuple[tuple[str, tuple[str, ...]], ...] = ()
     roles: dict[str, str] = field(default_factory=dict)
 
-    def example(self) -> str:
-        """A record of this layout, as JSON."""
+    def paths(self) -> set[str]:
+        """The field paths of a record of this layout."""
         if self.fields:
-            return json.dumps({name: "" for _, names in self.fields for name in names})
-        turn = {self.role: "", self.text: ""}
-        return json.dumps({self.turns: [turn]} if self.turns else turn)
+            return {name for _, names in self.fields for name in names}
+        inside = f"{self.turns}[]." if self.turns else ""
+        return {inside + self.role, inside + self.text} | ({self.turns} if self.turns else set())
 
-    def canonical(self, record: str) -> Column:
-        """The turns of a variant column of this layout."""
+    def canonical(self, record: dict) -> list[dict[str, str | None]]:
+        """The turns of a record of this layout."""
         if self.fields:
-            text = lambda names: F.concat_ws("\n\n", *[
-                F.variant_get(F.col(record), f"$.{n}", "string") for n in names])
-            return F.array(*[F.struct(F.lit(role).alias("role"), text(names).alias("text"))
-                             for role, names in self.fields]).cast(TURNS)
-        names = F.create_map(*[F.lit(x) for pair in self.roles.items() for x in pair]) if self.roles else None
+            return [{"role": role, "text": "\n\n".join(_text(record[n]) or "" for n in names)}
+                    for role, names in self.fields]
+        said = [(_text(turn.get(self.role)), _text(turn.get(self.text)))
+                for turn in (record[self.turns] if self.turns else [record])]
+        return [{"role": self.roles.get(role, role), "text": text} for role, text in said]
 
-        def turn(value: Column) -> Column:
-            role = F.variant_get(value, f"$.{self.role}", "string")
-            renamed = F.coalesce(names[role], role) if self.roles else role
-            return F.struct(renamed.alias("role"), F.variant_get(value, f"$.{self.text}", "string").alias("text"))
 
-        if self.turns:
-            return F.transform(F.variant_get(F.col(record), f"$.{self.turns}", "array<variant>"), turn).cast(TURNS)
-        return F.array(turn(F.col(record))).cast(TURNS)
+def _text(value: object) -> str | None:
+    """A JSON value as text: strings as they are, null as None, others as JSON."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    # JSON can spell half a character, which no text can hold.
+    return text if text.isascii() else re.sub("[\ud800-\udfff]", "\ufffd", text)
 
 
 _SHARED = {"human": "user", "gpt": "assistant"}
@@ -80,27 +81,54 @@ LAYOUTS = (
 )
 
 
-def layout_fingerprint(record: Column) -> Column:
-    """A hash of a variant's nested field paths, whatever the values and their types."""
-    paths = F.regexp_replace(F.schema_of_variant(record), r": [A-Z][A-Z_]*(\(\d+,\s*\d+\))?(?=[,>])", "")
-    return F.xxhash64(paths)
+def field_paths(value: object, prefix: str = "") -> set[str]:
+    """The nested field paths of a JSON value; ``[]`` stands for the elements of an array."""
+    if isinstance(value, dict):
+        return {path for name, inner in value.items()
+                for path in ({prefix + name} | field_paths(inner, f"{prefix}{name}."))}
+    if isinstance(value, list):
+        return {path for inner in value for path in field_paths(inner, f"{prefix.removesuffix('.')}[].")}
+    return set()
+
+
+def fingerprint(paths: set[str]) -> int:
+    """A signed 64-bit hash of field paths."""
+    return int.from_bytes(xxhash.xxh64_digest("\n".join(sorted(paths))), "big", signed=True)
 
 
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """``records`` with ``layout``, ``fingerprint`` and ``turns`` (role and text) of a JSON column.
 
-    Records of an unknown layout have a null ``layout`` and no turns; their
-    fingerprint tells which mapping is missing.  So do nulls and texts that aren't
-    JSON, without a fingerprint.  Columns with the three names are replaced.
+    Fields that no layout names are ignored.  Records of an unknown layout have a null
+    ``layout`` and no turns; their ``fingerprint``, a hash of all their field paths,
+    tells which mapping is missing.  Nulls and texts that aren't JSON have neither.
+    Turns may be of any length.  Columns with the three names are replaced.
     """
+    named = {path for layout in layouts for path in layout.paths()}
+    mappings = {fingerprint(layout.paths()): layout for layout in layouts}
+
+    def convert(records: pd.Series) -> pd.DataFrame:
+        out = []
+        for record in records:
+            try:
+                value = json.loads(record) if record is not None else None
+                paths = field_paths(value)
+            except (ValueError, RecursionError):
+                value = None
+            if value is None:
+                out.append((None, None, []))
+                continue
+            layout = mappings.get(fingerprint(paths & named)) if isinstance(value, dict) else None
+            try:
+                turns = layout.canonical(value) if layout else []
+            except (AttributeError, KeyError):  # an element without the fields of the others
+                layout, turns = None, []
+            out.append((layout and layout.name, fingerprint(paths), turns))
+        return pd.DataFrame(out, columns=["layout", "fingerprint", "turns"]).astype({"fingerprint": "object"})
+
     own = [c for c in records.columns if c not in ("layout", "fingerprint", "turns")]
-    parsed = records.select(F.struct(*own).alias("_row"), F.try_parse_json(column).alias("_record")).withColumn(
-        "fingerprint", F.when(F.col("_record").isNotNull(), layout_fingerprint(F.col("_record"))))
-    known = [(F.col("fingerprint") == layout_fingerprint(F.parse_json(F.lit(x.example()))), x) for x in layouts]
-    name = reduce(lambda out, k: out.when(k[0], k[1].name), known, F).otherwise(F.lit(None).cast("string"))
-    turns = reduce(lambda out, k: out.when(k[0], k[1].canonical("_record")), known, F)
-    return parsed.select("_row.*", name.alias("layout"), "fingerprint",
-                         F.coalesce(turns, F.array().cast(TURNS)).alias("turns"))
+    found = F.pandas_udf(convert, f"layout string, fingerprint long, turns {TURNS}")(F.col(column))
+    return records.select(F.struct(*own).alias("row"), found.alias("found")).select("row.*", "found.*")
 
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
@@ -139,17 +167,21 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return unescaped(role), unescaped(text)
 
 
-def format_conversations(records: DataFrame) -> DataFrame:
-    """The training text of ``records(conv_id, turn, record)``, one row per turn.
+def format_conversations(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training text of ``records(conv_id, turn, record)``, one row per turn, and what has none.
 
     ``record`` is JSON of any known layout and may hold one turn or a whole
-    conversation.  Returns ``conv_id``, ``turn``, ``place`` (within the record),
-    ``formatted``, ``loss_start`` and ``loss_stop``.
+    conversation.  The first result has ``conv_id``, ``turn``, ``place`` (within the
+    record), ``formatted``, ``loss_start`` and ``loss_stop``.  The second has
+    ``conv_id``, ``turn``, ``record`` and ``fingerprint`` of the other records: those of
+    an unknown layout, nulls and texts that aren't JSON.  Null ids and turn numbers
+    are kept, and repeated rows come back as often as they went in.
     """
-    turns = canonical_turns(records.select("conv_id", "turn", "record")).select(
-        "conv_id", "turn", F.posexplode("turns").alias("place", "said"))
-    return turns.select("conv_id", "turn", "place", format_turns(F.col("said.role"), F.col("said.text")).alias("out")
-                        ).select("conv_id", "turn", "place", "out.*")
+    read = canonical_turns(records.select("conv_id", "turn", "record"))
+    turns = read.select("conv_id", "turn", F.posexplode("turns").alias("place", "said"))
+    formatted = turns.select("conv_id", "turn", "place", format_turns(F.col("said.role"), F.col("said.text")).alias("out"))
+    return (formatted.select("conv_id", "turn", "place", "out.*"),
+            read.where("layout is null").select("conv_id", "turn", "record", "fingerprint"))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -158,20 +190,19 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     Returns per ``conv_id``: ``n_turns``, ``turns_sha256`` (over role and text, each
     with a line break), ``loss_chars`` and ``loss_sha256`` (over the text that the
     model learns from) and ``formatted_chars``.  Turns pass by in order and only
-    hashes are kept, so a conversation may be of any length.
+    hashes are kept, so a conversation may be of any length.  Rows without a
+    ``conv_id`` are one conversation; turns without a number come first.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_, state = False, None
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = None
         for batch in batches:
             done = []
-            for conv_id, formatted, start, stop in zip(
-                    batch["conv_id"].tolist(), batch["formatted"], batch["loss_start"], batch["loss_stop"]):
-                conv_id = None if pd.isna(conv_id) else int(conv_id)
-                if not open_ or conv_id != state[0]:
-                    if open_:
-                        done.append(close(state))
-                    open_, state = True, [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+            for conv_id, formatted, start, stop in zip(*[column.to_pylist() for column in batch.columns]):
+                if state is None or conv_id != state[0]:
+                    if state:
+                        done.append(state)
+                    state = [conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 role, text = read_turn(formatted)
                 learnt = unescaped(formatted[start:stop])
                 state[1] += 1
@@ -180,19 +211,17 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                 state[4].update(learnt.encode())
                 state[5] += len(formatted)
             yield table(done)
-        if open_:
-            yield table([close(state)])
-
-    def close(state: list) -> tuple:
-        return tuple(x.hexdigest() if hasattr(x, "hexdigest") else x for x in state)
+        if state:
+            yield table([state])
 
-    def table(rows: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame(rows, columns=names)
-        return out.astype({"conv_id": "Int64"})
+    def table(states: list[list]) -> pa.RecordBatch:
+        rows = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in state] for state in states]
+        kinds = (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
 
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     return (formatted.repartition("conv_id")
             .sortWithinPartitions("conv_id", "turn", "place", "formatted")
             .select("conv_id", "formatted", "loss_start", "loss_stop")
-            .mapInPandas(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                               "loss_sha256 string, formatted_chars long"))
+            .mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
+                              "loss_sha256 string, formatted_chars long"))

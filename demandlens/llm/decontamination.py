@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -21,8 +21,10 @@ from demandlens.llm.storage import settle
 
 #: Words of a segment, beyond which a new one begins; bounds a task's memory.
 SEGMENT_WORDS = 2_000_000
-#: Words of the searched phrases that are sent to the tasks at once.
+#: Words of the searched items that are sent to the tasks at once.
 BLOCK_WORDS = 1_000_000
+#: Free places between two documents of a segment.
+GAP = 32
 
 INDEX_SCHEMA = "segment long, term binary, postings binary, doc_id long, words array<int>"
 
@@ -41,8 +43,8 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     ``postings`` holds the word's places in the segment as 32-bit integers.  A
     row without a word lists a document of the segment: its id, and the place of
-    its first word with the number of its words.  Places of different documents
-    are never neighbours.
+    its first word with the number of its words.  ``GAP`` free places lie between
+    two documents.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +55,9 @@ def build_index(docs: DataFrame) -> DataFrame:
 
         def pack() -> Iterator[pa.RecordBatch]:
             size = np.array(sizes, np.int64)
-            first = np.cumsum(size + 1) - size - 1
+            first = np.cumsum(size + GAP) - size - GAP
             code = np.concatenate(parts) if parts else np.empty(0, np.int64)
-            place = np.arange(code.size) + np.repeat(np.arange(size.size), size)
+            place = np.arange(code.size) + np.repeat(GAP * np.arange(size.size), size)
             code = np.sort(code << 32 | place)
             ends = np.cumsum(np.bincount(code >> 32, minlength=len(codes)))
             postings = (code & 0xFFFFFFFF).astype(np.int32)
@@ -93,11 +95,11 @@ def _batch(segment: int, rows: int, terms, postings, ids, words) -> pa.RecordBat
     return pa.RecordBatch.from_arrays(columns, ["segment", "term", "postings", "doc_id", "words"])
 
 
-def places(lists: list[np.ndarray], slop: int = 0) -> np.ndarray:
-    """Where a phrase begins, given the sorted places of each of its words.
+def places(lists: list[np.ndarray], slop: int = 0) -> tuple[np.ndarray, int]:
+    """Where a phrase's rarest word stands whenever the phrase occurs, and which word that is.
 
-    With ``slop``, every word may stand up to that many places off where the
-    phrase's rarest word would have it.
+    ``lists`` has the sorted places of each of its words.  With ``slop``, every word
+    may stand up to that many places off where the rarest one would have it.
     """
     order = sorted(range(len(lists)), key=lambda i: lists[i].size)
     rarest = order[0]
@@ -109,70 +111,78 @@ def places(lists: list[np.ndarray], slop: int = 0) -> np.ndarray:
         at = np.searchsorted(lists[i], wanted - slop)
         nearest = lists[i][np.minimum(at, lists[i].size - 1)]
         found = found[np.abs(nearest - wanted) <= slop]
-    return found - rarest
+    return found, rarest
 
 
-def _blocks(items: DataFrame, window: int) -> Iterator[list[tuple[int | None, list[bytes]]]]:
-    """The items' phrases in blocks of bounded size: every run of ``window`` words,
-    or the whole item if it is shorter."""
+def _blocks(items: DataFrame) -> Iterator[list[tuple[int | None, list[bytes]]]]:
+    """The items' words in blocks of bounded size."""
     block, filled = [], 0
     for item_id, text in items.select("item_id", "text").toLocalIterator():
-        words = split_words(text)
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            block.append((item_id, words[i:i + window]))
-            filled += window
-            if filled >= BLOCK_WORDS:
-                yield block
-                block, filled = [], 0
+        block.append((item_id, split_words(text)))
+        filled += len(block[-1][1])
+        if filled >= BLOCK_WORDS:
+            yield block
+            block, filled = [], 0
     yield block
 
 
-def _search(index: DataFrame, phrases: list[tuple[int | None, list[bytes]]], slop: int) -> DataFrame:
+_FOUND = pa.schema([("segment", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()),
+                    ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
+                    ("items", pa.list_(pa.int64())), ("near_items", pa.list_(pa.int64()))])
+
+
+def _search(index: DataFrame, items: list[tuple[int | None, list[bytes]]], window: int, slop: int) -> DataFrame:
+    """What the documents share with a block of items, written to the shared folder."""
     spark = index.sparkSession
-    terms = sorted({w for _, words in phrases for w in words})
+    terms = sorted({w for _, words in items for w in words})
     wanted = spark.createDataFrame(pa.table({"term": pa.array(terms, pa.binary())}))
-    # A block has at most BLOCK_WORDS words, so its terms can be broadcast.
+    # A block has about BLOCK_WORDS words, so its terms can be broadcast.
     needed = index.where("term is null").unionAll(
         index.where("term is not null").join(F.broadcast(wanted), "term", "left_semi").select(*index.columns))
-    sent = spark.sparkContext.broadcast(phrases)
+    sent = spark.sparkContext.broadcast(items)
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        listed = rows["term"].isna().to_numpy()
-        docs = rows[listed]
-        first, size = np.stack(docs["words"].to_numpy()).T.astype(np.int64)
+    def search(rows: pa.Table) -> pa.Table:
+        docs = rows.filter(rows["term"].is_null())
+        first, size = docs["words"].combine_chunks().flatten().to_numpy().astype(np.int64).reshape(-1, 2).T
         order = np.argsort(first)
-        first, size, ids = first[order], size[order], docs["doc_id"].to_numpy()[order]
-        lists = {bytes(t): np.frombuffer(p, np.int32).astype(np.int64)
-                 for t, p in zip(rows["term"][~listed], rows["postings"][~listed])}
+        first, size, ids = first[order], size[order], docs["doc_id"].combine_chunks().take(pa.array(order))
+        held = rows.filter(rows["term"].is_valid())
+        lists = {t: np.frombuffer(p, np.int32).astype(np.int64)
+                 for t, p in zip(held["term"].to_pylist(), held["postings"].to_pylist())}
         starts, lengths, exact, near = [], [], defaultdict(set), defaultdict(set)
-        for item_id, words in sent.value:
-            if any(w not in lists for w in words):
-                continue
-            own = [lists[w] for w in words]
-            close = places(own, slop)
-            if not close.size:
-                continue
-            for d in set((np.searchsorted(first, np.maximum(close, 0), "right") - 1).tolist()):
-                near[d].add(item_id)
-            hit = places(own) if slop else close
-            for d in set((np.searchsorted(first, hit, "right") - 1).tolist()):
-                exact[d].add(item_id)
-            starts.append(hit)
-            lengths.append(np.full(hit.size, len(words)))
-        spans = [[] for _ in ids]
+        owner = lambda place: (np.searchsorted(first, place, "right") - 1).tolist()
+        for item_id, all_words in sent.value:
+            for i in range(max(1, len(all_words) - window + 1) if all_words else 0):
+                words = all_words[i:i + window]
+                if any(w not in lists for w in words):
+                    continue
+                own = [lists[w] for w in words]
+                close, rarest = places(own, slop)
+                for d in set(owner(close)):
+                    near[d].add(item_id)
+                if not close.size:
+                    continue
+                hit = (places(own)[0] if slop else close) - rarest
+                for d in set(owner(hit)):
+                    exact[d].add(item_id)
+                starts.append(hit)
+                lengths.append(np.full(hit.size, len(words)))
+        spans = [[] for _ in range(len(ids))]
         if starts:
             begin, length = np.concatenate(starts), np.concatenate(lengths)
-            for d, s, n in set(zip((np.searchsorted(first, begin, "right") - 1).tolist(), begin.tolist(),
-                                   length.tolist())):
+            for d, s, n in set(zip(owner(begin), begin.tolist(), length.tolist())):
                 spans[d].append((s - int(first[d]), s - int(first[d]) + n))
         known = lambda found: [sorted(x for x in found.get(d, ()) if x is not None) for d in range(len(ids))]
-        return pd.DataFrame({
-            "segment": rows["segment"].iloc[0], "place": first, "doc_id": pd.array(ids, "Int64"), "n_words": size,
-            "spans": [_merged(s) for s in spans], "items": known(exact), "near_items": known(near)})
+        columns = [np.full(first.size, rows["segment"][0].as_py()), first, ids, size, [_merged(s) for s in spans],
+                   known(exact), known(near)]
+        return pa.table([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, _FOUND)],
+                        schema=_FOUND)
 
-    return needed.groupBy("segment").applyInPandas(
+    found = settle(needed.groupBy("segment").applyInArrow(
         search, "segment long, place long, doc_id long, n_words long, "
-                "spans array<struct<start:long,stop:long>>, items array<long>, near_items array<long>")
+                "spans array<struct<start:long,stop:long>>, items array<long>, near_items array<long>"), "found")
+    sent.destroy()
+    return found
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -200,14 +210,15 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 10, slop: in
     window occurs with words up to ``slop`` places off).  Every indexed row comes
     back once, also if its text is null or empty or its id repeats; items without
     words match nothing, and an item without an id marks words but isn't listed.
-    The items are read in blocks of bounded size, so there may be any number.
+    The items are read in blocks of bounded size, so there may be any number; each
+    block's result is written, and all are combined at the end.
     """
-    found = None
-    for block in _blocks(items, window):
-        part = _search(index, block, slop)
-        found = part if found is None else found.unionAll(part).groupBy("segment", "place").agg(
-            F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-            *[F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")])
+    if not 0 <= 2 * slop < GAP:
+        raise ValueError(f"slop must be from 0 to {(GAP - 1) // 2}")
+    parts = [_search(index, block, window, slop) for block in _blocks(items)]
+    found = parts[0] if len(parts) == 1 else reduce(DataFrame.unionAll, parts).groupBy("segment", "place").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")])
     return found.select("doc_id", "n_words", "spans", F.expr(_COVERED).alias("n_hit"),
                         F.array_distinct("items").alias("items"),
                         F.array_distinct("near_items").alias("near_items"))

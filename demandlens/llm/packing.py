@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,19 +70,19 @@ class OpenBins:
                 or self._search(2 * node + 1, low + half, half, size, bits))
 
 
-def best_fit(sizes: list[int], groups: list[tuple], capacity: int) -> list[int]:
-    """The bin number of every piece; pieces with a common group get different bins.
+def best_fit(sizes: list[int], groups: list[tuple], capacity: int) -> list[tuple[int, int]]:
+    """The bin of every piece and where it begins there; pieces with a common group get different bins.
 
     ``groups`` lists each piece's groups, without nulls.
     """
     times = Counter(g for own in groups for g in own)
     bit = {g: 1 << i for i, g in enumerate(g for g, n in times.items() if n > 1)}
-    out, bins, opened = [0] * len(sizes), OpenBins(capacity), 0
+    out, bins, opened = [(0, 0)] * len(sizes), OpenBins(capacity), 0
     for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
         bits = sum(bit.get(g, 0) for g in groups[i])
         room, held, number = bins.take(sizes[i], bits) or (capacity, 0, opened)
         opened += number == opened
-        out[i] = number
+        out[i] = number, capacity - room
         bins.add(room - sizes[i], held | bits, number)
     return out
 
@@ -91,42 +91,51 @@ def pack(docs: DataFrame, cluster: Column | str, length: Column | None = None, c
          per_source: int = 4) -> DataFrame:
     """The sequence of every piece of ``docs(doc_id, text, source)``.
 
-    Returns ``doc_id``, ``start`` and ``length`` of the piece and ``bin``.  A
-    document longer than ``capacity`` is cut: full pieces have a sequence of their
-    own, the rest is packed.  A sequence holds at most one piece of a duplicate
-    ``cluster`` and ``per_source`` pieces of a source; null ones conflict with
-    nothing.  Lengths are those of ``text`` in characters, unless ``length`` is given;
-    then no text is needed.  Empty and null texts take
-    no room but are placed too.  Rows are dealt out at random to tasks of bounded
-    size, each of which packs its own sequences, so no source or group of copies
-    gathers in one task, and repeated rows are packed as often as they occur.
+    Returns ``doc_id``, ``start`` and ``length`` of the piece in the document, ``bin``
+    (the sequence) and ``place`` (where the piece begins in it), and the piece's
+    ``text``: a sequence is the texts of its pieces by place.  Empty pieces share
+    their place with another one.  A document longer than ``capacity`` is cut: full
+    pieces have a sequence of their own, the rest is packed.  A sequence holds at
+    most one piece of a duplicate ``cluster`` and ``per_source`` pieces of a source;
+    null ones conflict with nothing.  Lengths are those of ``text`` in characters,
+    unless ``length`` is given; then no text is needed, and none returned.  Empty and
+    null texts take no room but are placed too.  Rows are dealt out at random to tasks
+    of bounded size, each of which packs its own sequences, so no source or group of
+    copies gathers in one task, and repeated rows are packed as often as they occur.
     """
     size = F.coalesce(F.length("text") if length is None else length, F.lit(0)).cast("int")
-    items = settle(docs.select(
-        "doc_id", size.alias("size"), F.col("source").alias("source"),
-        (F.col(cluster) if isinstance(cluster, str) else cluster).alias("cluster")), "items")
-    blocks = max(1, -(-items.count() // BLOCK_ROWS))
-    at = F.monotonically_increasing_id()
-    dealt = items.select("*", F.pmod(F.xxhash64(at), F.lit(blocks)).alias("block"), at.alias("at"))
+    texts = ["text"] if length is None else []
+    stored = settle(docs.select(
+        "doc_id", *texts, size.alias("size"), F.col("source").alias("source"),
+        (F.col(cluster) if isinstance(cluster, str) else cluster).alias("cluster"),
+        F.monotonically_increasing_id().alias("at")), "items")
+    blocks = max(1, -(-stored.count() // BLOCK_ROWS))
+    dealt = stored.drop(*texts).withColumn("block", F.pmod(F.xxhash64("at"), F.lit(blocks)))
     whole = dealt.where(F.col("size") >= capacity).select(
-        "doc_id", "at", F.explode(F.expr(f"sequence(0, size div {capacity} - 1)")).alias("piece")).select(
-        "doc_id", (F.col("piece") * capacity).alias("start"), F.lit(capacity).alias("length"),
-        F.concat_ws("-", F.lit("full"), "at", "piece").alias("bin"))
+        "at", "doc_id", F.explode(F.expr(f"sequence(0, size div {capacity} - 1)")).alias("piece")).select(
+        "at", "doc_id", (F.col("piece") * capacity).alias("start"), F.lit(capacity).alias("length"),
+        F.concat_ws("-", F.lit("full"), "at", "piece").alias("bin"), F.lit(0).alias("place"))
     rest = dealt.where((F.col("size") % capacity > 0) | (F.col("size") == 0)).select(
         "doc_id", "at", "block", (F.col("size") - F.col("size") % capacity).alias("start"),
         (F.col("size") % capacity).alias("length"),
-        F.xxhash64("source", F.pmod(F.xxhash64("at", F.lit(1)), F.lit(per_source))).alias("source_key"),
-        F.col("source").isNotNull().alias("sourced"), F.xxhash64("cluster").alias("cluster_key"),
-        F.col("cluster").isNotNull().alias("clustered"))
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("at")
-        groups = [tuple(x for x in (("source", s) if has_s else None, ("cluster", c) if has_c else None) if x)
-                  for s, has_s, c, has_c in zip(rows["source_key"], rows["sourced"], rows["cluster_key"],
-                                                rows["clustered"])]
-        numbers = best_fit(rows["length"].tolist(), groups, capacity)
-        block = rows["block"].iloc[0]
-        return rows[["doc_id", "start", "length"]].assign(bin=[f"{block}-{n}" for n in numbers])
-
-    return whole.unionAll(rest.groupBy("block").applyInPandas(
-        fill, "doc_id long, start int, length int, bin string"))
+        F.when(F.col("source").isNotNull(), F.xxhash64("source", F.pmod(F.xxhash64("at", F.lit(1)), F.lit(per_source))))
+        .alias("source_key"),
+        F.when(F.col("cluster").isNotNull(), F.xxhash64("cluster")).alias("cluster_key"))
+
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("at")
+        keys = [[(name, key) if key is not None else None for key in rows[f"{name}_key"].to_pylist()]
+                for name in ("source", "cluster")]
+        groups = [tuple(x for x in own if x) for own in zip(*keys)]
+        placed = best_fit(rows["length"].to_pylist(), groups, capacity)
+        block = rows["block"][0]
+        return (rows.select(["at", "doc_id", "start", "length"])
+                .append_column("bin", pa.array([f"{block}-{n}" for n, _ in placed], pa.string()))
+                .append_column("place", pa.array([place for _, place in placed], pa.int32())))
+
+    pieces = whole.unionAll(rest.groupBy("block").applyInArrow(
+        fill, "at long, doc_id long, start int, length int, bin string, place int"))
+    if texts:
+        piece = F.coalesce(F.substring("text", F.col("start") + 1, F.col("length")), F.lit(""))
+        pieces = pieces.join(stored.select("at", "text"), "at").withColumn("text", piece)
+    return pieces.drop("at")

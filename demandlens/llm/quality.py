@@ -17,6 +17,8 @@ from demandlens.llm.storage import settle
 
 #: Rows of the sample on which the rules are timed.
 SAMPLE_ROWS = 2_000
+#: How often each text of the sample is judged in a run, and how many runs are made.
+REPEATS, RUNS = 4, 2
 #: Words of a window that counts as repeated when it is found again.
 WINDOW = 8
 
@@ -111,17 +113,29 @@ def _fails(rule: Rule) -> Column:
 def ordered(docs: DataFrame, rules: Sequence[Rule] = RULES) -> list[Rule]:
     """The rules by rejected rows per second, highest first, as timed on a sample.
 
-    The order affects only the speed: a text is rejected if any rule fails.
+    The sample is measured and written first, so that a rule's time is its own: that
+    of its fastest run, less that of a rule that never fails.
     """
     total = docs.count()
     if not total:
         return list(rules)
-    sample = settle(docs.select("text").sample(min(1.0, SAMPLE_ROWS / total), seed=7), "sample")
+    sample = settle(_prepared(docs.select("text").sample(min(1.0, SAMPLE_ROWS / total), seed=7)).drop("_row"), "sample")
+    repeated = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def tried(fails: Column) -> tuple[float, int]:
+        seconds = []
+        for _ in range(RUNS):
+            began = time.perf_counter()
+            rejected = repeated.agg(F.count_if(fails)).first()[0]
+            seconds.append(time.perf_counter() - began)
+        return min(seconds), rejected
+
+    tried(F.col("n_words") < 0)  # the first runs also load and compile
+    idle, _ = tried(F.col("n_words") < 0)
     worth = {}
     for rule in rules:
-        began = time.perf_counter()
-        rejected = _prepared(sample).agg(F.count_if(_fails(rule))).first()[0]
-        worth[rule] = rejected / (time.perf_counter() - began)
+        seconds, rejected = tried(_fails(rule))
+        worth[rule] = rejected / max(seconds - idle, 1e-3)
     return sorted(rules, key=worth.__getitem__, reverse=True)
 
 
@@ -136,10 +150,13 @@ def _first_failed(rules: Sequence[Rule]) -> Column:
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with its measures, ``base_failed`` and ``rejected_by``.
 
-    ``rejected_by`` names the base rule or other rule that a text fails first;
-    it is null for a text to keep.  Null, empty and blank texts have too few words.
+    A text is rejected by the first rule that it fails, tried in the order of
+    :func:`ordered`.  Only for rejected texts the others are tried too: ``rejected_by``
+    names the base rule or else, by name, the first of the rules that the text fails,
+    whatever the order.  It is null for a text to keep.  Null, empty and blank texts
+    have too few words.
     """
-    order = ordered(docs, rules)
+    rejected = _first_failed([*BASE, *ordered(docs, rules)]).isNotNull()
     judged = _prepared(docs).withColumn("base_failed", F.expr(" or ".join(f"({r.fails})" for r in BASE))).withColumn(
-        "rejected_by", _first_failed([*BASE, *order]))
+        "rejected_by", F.when(rejected, _first_failed([*BASE, *sorted(rules)])))
     return _with_row(judged, docs, *MEASURES, "base_failed", "rejected_by")

@@ -249,7 +249,9 @@ def _search(index: DataFrame, queries: list[tuple[int | None, Counter[bytes]]],
                          "doc_id": ids.take(pa.array(join(found), pa.int64())),
                          "score": pa.array(join(scores), pa.int64())})
 
-    return needed.groupBy("segment").applyInArrow(search, "item_id long, doc_id long, score long")
+    best = settle(needed.groupBy("segment").applyInArrow(search, "item_id long, doc_id long, score long"), "ranked")
+    sent.destroy()
+    return best
 
 
 def rank_documents(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -265,7 +267,7 @@ def rank_documents(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     """
     size = index.where("term is null").agg(F.sum("documents"), F.sum("terms")).first()
     collection = Collection(size[0] or 0, size[1] or 0)
-    parts = [settle(_search(index, block, collection, k), "ranked") for block in _query_blocks(queries)]
+    parts = [_search(index, block, collection, k) for block in _query_blocks(queries)]
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return (reduce(DataFrame.unionAll, parts).withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score"))

@@ -58,10 +58,14 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding, chars_per_token:
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    ruled = list(found)
+    ruled, at, reached = sorted((a, b) for _, a, b in found), 0, 0
     for m in _CANDIDATE.finditer(text):
         start, stop = m.span()
-        if any(a < stop and start < b for _, a, b in ruled) or is_known_form(m[0]):
+        # Both run by start, so the rules' spans before this one's end are looked at once.
+        while at < len(ruled) and ruled[at][0] < stop:
+            reached = max(reached, ruled[at][1])
+            at += 1
+        if reached > start or is_known_form(m[0]):
             continue
         if len(m[0]) < chars_per_token * len(encoding.encode_ordinary(m[0])):
             found.append(("random", start, stop))

@@ -24,15 +24,23 @@ _PART = 1 << 33
 
 
 def _draw(random: np.random.Generator, good: int, bad: int, picked: int) -> int:
-    """Good ones among ``picked`` of ``good + bad``; beyond a billion, by the normal limit."""
+    """Good ones among ``picked`` of ``good + bad``, at random."""
     if not good or not picked:
         return 0
     if max(good, bad) < 1_000_000_000:
         return int(random.hypergeometric(good, bad, picked))
+    # Numpy stops at a billion.  Beyond it, the chances of all likely counts follow from each
+    # other; those 12 standard deviations off the most likely one are too small for a double.
     total = good + bad
     share = good / total
     spread = (picked * share * (1 - share) * (total - picked) / (total - 1)) ** 0.5
-    return int(min(good, picked, max(0, picked - bad, round(random.normal(picked * share, spread)))))
+    middle = (good + 1) * (picked + 1) // (total + 2)
+    low = max(0, picked - bad, middle - int(12 * spread) - 9)
+    count = np.arange(low, min(good, picked, middle + int(12 * spread) + 9) + 1, dtype=np.float64)
+    ratio = (good - count[:-1]) * (picked - count[:-1]) / (count[1:] * (bad - picked + count[1:]))
+    chance = np.concatenate(([0.0], np.cumsum(np.log(ratio))))
+    chance = np.cumsum(np.exp(chance - chance.max()))
+    return low + int(np.searchsorted(chance, random.random() * chance[-1], "right"))
 
 
 def communication_matrix(parts: list[int], shards: list[int], seed: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Web archives (WARC) as a Spark data source, and pages archived without repeats.
 
 After ``register(spark)``, ``spark.read.format("warc").load(folder)`` reads
-archives, plain or compressed record by record.  A record's headers are read
+archives, plain or compressed record by record or as a whole.  A record's headers are read
 first.  Conditions on its type, address, id or digest are checked there, and the
 payload of an unwanted record is skipped.
 """
@@ -32,7 +32,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: Payloads shorter than this are always stored.
 SHARED_BYTES = 100
 
-_CHUNK = 1 << 14
+_CHUNK = 1 << 16
 _BATCH_BYTES = 1 << 23
 _END = b"\r\n\r\n"
 
@@ -54,45 +54,100 @@ def _member_length(head: bytes) -> int | None:
     return struct.unpack("<I", head[16:20])[0]
 
 
+class _Bytes:
+    """The content of an archive file: plain, compressed record by record, or as a whole."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file = file
+        self.packed = file.read(2) == b"\x1f\x8b"
+        self.jump(0)
+
+    def jump(self, offset: int) -> None:
+        self.file.seek(offset)
+        self.text, self.inflate, self.length, self.reached = b"", None, None, offset
+
+    def more(self) -> bool:
+        """Read on into ``text``; false at the end of the file."""
+        if self.packed and (self.inflate is None or self.inflate.eof):
+            raw = self.inflate.unused_data if self.inflate else b""
+            if len(raw) < 24:  # the header of a member
+                raw += self._read()
+            if not raw.strip(b"\0"):
+                return False
+            self.inflate, self.length = zlib.decompressobj(31), _member_length(raw)
+            self.text += self.inflate.decompress(raw)
+            return True
+        raw = self._read()
+        if self.packed and not raw:
+            raise EOFError("the archive ends within a compressed record")
+        self.text += self.inflate.decompress(raw) if self.packed else raw
+        return bool(raw)
+
+    def _read(self) -> bytes:
+        raw = self.file.read(_CHUNK)
+        self.reached += len(raw)
+        return raw
+
+    def next_record(self) -> int | None:
+        """Pass over line ends; the offset of a compressed member if one begins here."""
+        self.text = self.text.lstrip(b"\r\n")
+        while not self.text and self.inflate and not self.inflate.eof:
+            self.more()
+            self.text = self.text.lstrip(b"\r\n")
+        begins = self.packed and not self.text
+        return self.reached - (len(self.inflate.unused_data) if self.inflate else 0) if begins else None
+
+    def head(self) -> bytes | None:
+        """A record's header, or None at the end of the file."""
+        while _END not in self.text:
+            if not self.more():
+                if self.text.strip():
+                    raise EOFError("the archive ends within a record's header")
+                return None
+            self.text = self.text.lstrip(b"\r\n")
+        head, _, self.text = self.text.partition(_END)
+        return head
+
+    def take(self, size: int, keep: bool) -> bytes:
+        """The next ``size`` bytes, or none of them if they are only to be passed over."""
+        if not self.packed and not keep and size > len(self.text):
+            end = self.reached + size - len(self.text)
+            if end > self.file.size():
+                raise EOFError("the archive ends within a record")
+            self.jump(end)
+            return b""
+        parts, have = [self.text], len(self.text)
+        while have < size:
+            self.text = b""
+            if not self.more():
+                raise EOFError("the archive ends within a record")
+            have += len(self.text)
+            if keep:
+                parts.append(self.text)
+        last = self.text
+        self.text = last[len(last) - (have - size):] if have > size else b""
+        return b"".join(parts)[:size] if keep else b""
+
+
 def read_records(file: pa.NativeFile, wanted: Callable[[dict[str, str]], bool]) -> Iterator[tuple[dict, bytes]]:
-    """The headers and block of every wanted record of an archive file."""
-    offset, size = 0, file.size()
-    while offset < size:
-        file.seek(offset)
-        raw = file.read(_CHUNK)
-        packed = raw[:2] == b"\x1f\x8b"
-        inflate = zlib.decompressobj(31) if packed else None
-        length, taken = _member_length(raw) if packed else None, len(raw)
-        text = inflate.decompress(raw) if packed else raw
-
-        def more() -> bytes:
-            nonlocal taken
-            raw = file.read(_CHUNK * 16)
-            taken += len(raw)
-            return inflate.decompress(raw) if packed and raw else raw
-
-        while _END not in text and taken < size - offset and not (packed and inflate.eof):
-            text += more()
-        head, found, rest = text.lstrip(b"\r\n").partition(_END)
-        if not found:
+    """The headers and block of every wanted record of an archive file.
+
+    An archive that ends within a record raises ``EOFError`` after its whole records.
+    """
+    data = _Bytes(file)
+    while True:
+        begins = data.next_record()
+        head = data.head()
+        if head is None:
             return
         headers = _headers(head)
-        block = int(headers.get("content-length", 0))
         take = wanted(headers)
+        if not take and begins is not None and data.length:
+            data.jump(begins + data.length)
+            continue
+        block = data.take(int(headers.get("content-length", 0)), take)
         if take:
-            parts, have = [rest], len(rest)
-            while have < block and taken < size - offset and not (packed and inflate.eof):
-                parts.append(more())
-                have += len(parts[-1])
-            yield headers, b"".join(parts)[:block]
-        if not packed:
-            offset += text.index(head) + len(head) + len(_END) + block + len(_END)
-        elif length:
-            offset += length
-        else:
-            while not inflate.eof and taken < size - offset:
-                more()
-            offset += taken - len(inflate.unused_data)
+            yield headers, block
 
 
 def _row(headers: dict[str, str], block: bytes) -> dict:
@@ -256,8 +311,9 @@ def archive_pages(pages: DataFrame, path: str) -> None:
 
     Every row becomes a record with the id ``urn:page:<page_id>``.  Of pages with
     the same payload of at least ``SHARED_BYTES`` bytes, that with the smallest id
-    is stored and the others refer to it.  A null html is an empty payload; a page
-    without an id never stands for others unless none of them has one.
+    is stored and the others refer to it; if several rows have that id, each is
+    stored.  A null html is an empty payload; a page without an id never stands for
+    others unless none of them has one.
     """
     register(pages.sparkSession)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")

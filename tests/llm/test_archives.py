@@ -2,8 +2,9 @@ import gzip
 import io
 
 import pyarrow as pa
+import pytest
 
-from demandlens.llm.warc import archive_pages, read_records, register
+from demandlens.llm.warc import archive_pages, read_records
 from demandlens.session import scratch_path
 
 LONG = "<p>" + "text é " * 40
@@ -37,10 +38,14 @@ def test_foreign_archives_with_and_without_compression(spark):
                                  + body + b"\r\n\r\n")
     records = [record("warcinfo", b"software: none\r\n\r\n"), record("resource", b"x" * 100_000), record("metadata", b"")]
     plain, packed = b"".join(records), b"".join(map(gzip.compress, records))
-    for data in (plain, packed):
+    for data in (plain, packed, gzip.compress(plain)):
         file = pa.PythonFile(io.BytesIO(data), mode="r")
         assert [(h["warc-type"], len(b)) for h, b in read_records(file, lambda h: True)] == [
             ("warcinfo", 18), ("resource", 100_000), ("metadata", 0)]
         file = pa.PythonFile(io.BytesIO(data), mode="r")
         assert [h["warc-type"] for h, _ in read_records(file, lambda h: h["warc-type"] == "metadata")] == ["metadata"]
-    register(spark)
+        # Made-up damage: the end of the file is missing.
+        for wanted in (lambda h: True, lambda h: h["warc-type"] == "metadata"):
+            file = pa.PythonFile(io.BytesIO(data[:len(data) // 2]), mode="r")
+            with pytest.raises(EOFError):
+                list(read_records(file, wanted))

@@ -40,11 +40,26 @@ def test_digests_are_read_from_the_training_text(spark):
     said = [(1, 1, "assistant", "b <|end|>"), (1, 0, "user", "a"), (1, 2, "assistant", "c\né"), (2, 0, None, None),
             (None, None, "user", "x"), (1, 1, "assistant", "b <|end|>")]
     rows = [(c, t, json.dumps({"role": r, "content": x})) for c, t, r, x in said]
-    formatted = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, record string"))
+    formatted, other = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, record string"))
     got = {r.conv_id: r for r in conversation_digests(formatted).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
     learnt = "b <|end|>b <|end|>c\né"
     assert got[1].n_turns == 4 and got[1].loss_chars == len(learnt) and got[1].loss_sha256 == digest(learnt)
     assert got[1].turns_sha256 == digest("user\na\n" + 2 * "assistant\nb <|end|>\n" + "assistant\nc\né\n")
     assert got[2].turns_sha256 == digest("\n\n") and got[None].n_turns == 1
-    assert conversation_digests(formatted.limit(0)).count() == 0
+    assert conversation_digests(formatted.limit(0)).count() == 0 and other.count() == 0
+
+
+def test_every_record_comes_back_somewhere(spark):
+    big = 2 ** 60
+    long = "word " * 5_000_000
+    rows = [(big + 1, 0, json.dumps({"id": 7, "prompt": long})), (big + 2, 0, json.dumps({"prompt": "b", "tags": ["x"]})),
+            (None, 0, json.dumps({"prompt": "c"})), (big + 3, 0, '{"question": "d"}'), (big + 4, 0, None),
+            (big + 4, 1, "{"), (big + 5, 0, '{"messages": [{"role": "user", "content": "e"}, 3]}'), (big + 6, 0, "[1]"),
+            (big + 7, 0, '{"messages": [{"role": "user", "content": "half a character: \\ud83d"}]}')]
+    formatted, other = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, record string"))
+    got = {r.conv_id: r.loss_chars + r.formatted_chars for r in conversation_digests(formatted).collect()}
+    assert set(got) == {big + 1, big + 2, big + 7, None} and got[big + 1] > len(long)
+    left = other.collect()
+    assert sorted((r.conv_id - big, r.turn) for r in left) == [(3, 0), (4, 0), (4, 1), (5, 0), (6, 0)]
+    assert {r.conv_id - big for r in left if r.fingerprint is None} == {4}

@@ -12,8 +12,10 @@ def test_words_fold_ascii_letters_only():
 
 def test_phrases_and_near_phrases():
     lists = [np.array([3, 10, 20]), np.array([4, 12]), np.array([5, 13, 22])]
-    assert places(lists).tolist() == [3]
-    assert places(lists, slop=1).tolist() == [3, 11]
+    found, rarest = places(lists)
+    assert (found - rarest).tolist() == [3]
+    found, rarest = places(lists, slop=1)
+    assert (found - rarest).tolist() == [3, 11]
 
 
 def test_spans_hits_and_items(spark, monkeypatch):
@@ -39,3 +41,16 @@ def test_spans_hits_and_items(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 5, 7, 8, 9]
     assert find_passages(build_index(docs.limit(0)), items).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
+
+
+def test_ids_beyond_doubles_and_matches_within_one_document(spark):
+    big = 2 ** 60
+    docs = spark.createDataFrame([(big + 1, ITEM), (big + 2, "nothing of it"), (None, "no id"), (big + 3, "here is zeta"),
+                                  (big + 4, "yota follows"), (big + 5, "b beta gamma")], "doc_id long, text string")
+    items = spark.createDataFrame([(big + 7, ITEM), (2, "zeta yota"), (3, "alpha b beta gamma delta")],
+                                  "item_id long, text string")
+    found = {r.doc_id: r for r in find_passages(build_index(docs.coalesce(1)), items).collect()}
+    assert set(found) == {None, *range(big + 1, big + 6)} and found[big + 1]["items"] == [big + 7]
+    assert [i for i, r in found.items() if r.near_items] == [big + 1]
+    kept = drop_contaminated(docs, items)
+    assert {r.doc_id for r in kept.collect()} == {None, *range(big + 2, big + 6)}

@@ -53,7 +53,8 @@ def test_stages_drop_redact_and_pack(spark, clean):
     assert texts[46].endswith("write to [email] today") and texts[1] == clean[0][1]
     packed = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in packed} == set(texts)
-    assert sum(r.length for r in packed) == sum(map(len, texts.values()))
+    pieces = sorted((r.doc_id, r.start, r.text) for r in packed)
+    assert {i: "".join(t for d, _, t in pieces if d == i) for i in texts} == texts
 
 
 def test_empty_tables_give_nothing(spark):
