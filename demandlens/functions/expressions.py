@@ -164,14 +164,25 @@ def format_us_datetime(ts: str | Column, tz: str = "UTC") -> Column:
     return F.date_format(t, US_DATETIME_FORMAT)
 
 
+def json_field_text(text: str | Column) -> Column:
+    """The text if it can stand as the value of an object's field in JSON, else NULL.
+
+    Spark's parsers stop at the end of the first value and don't see what follows.
+    No such rest fits both into an object and into an array.  So whoever parses the
+    result of this inside brackets, and finds one element, has one complete document.
+    """
+    t = col_(text)
+    field = F.from_json(F.concat(F.lit('{"a":'), t, F.lit("}")), "a string", {"allowSingleQuotes": "false"})["a"]
+    return F.when(field.isNotNull(), t)
+
+
 def json_string_field(body: str | Column, field: str) -> Column:
     """The string value of a top-level field of a JSON object held as text.
 
     NULL when the text is NULL or not valid JSON, is not an object, lacks the
     field (the key is case-sensitive) or holds anything but a string there.
     """
-    # Inside brackets, anything after the object makes the text invalid or a second element.
-    parsed = F.try_parse_json(F.concat(F.lit("["), col_(body), F.lit("]")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), json_field_text(body), F.lit("]")))
     path = f"$[0].{field}"
     value = F.variant_get(parsed, path, "variant")
     alone = F.variant_get(parsed, "$[1]", "variant").isNull()

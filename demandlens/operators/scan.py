@@ -45,6 +45,11 @@ def hot_visits(rows: DataFrame, hot_rows: int) -> DataFrame:
     return counts.where(F.col("_n") > hot_rows).select(*VISIT, F.lit(True).alias("_hot"))
 
 
+def slice_number(slice_seconds: int) -> Column:
+    """The time slice of an event."""
+    return F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000))
+
+
 def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[str] | None = None,
                    slice_seconds: int = DEFAULT_SLICE_SECONDS, extra_filter: Column | None = None,
                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
@@ -69,7 +74,7 @@ def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     # Not nullable, so no NULL check is inferred on one side of the join back
     # only; both sides then share one identical shuffle, which runs once.
-    time_slice = F.floor(F.unix_micros("ts") / F.lit(slice_seconds * 1_000_000))
+    time_slice = slice_number(slice_seconds)
     slice_of = F.coalesce(F.when(is_hot, time_slice), F.lit(0).cast("long"))
     rows = rows.select(*cols, slice_of.alias(SLICE), is_hot.alias("_is_hot"))
     # Copies of one event are equal rows, so no partitioning can split a large
@@ -82,14 +87,16 @@ def visit_timeline(tracking: DataFrame, columns: Sequence[str], kinds: Sequence[
     return normal.unionByName(heavy).distinct()
 
 
-def _in_slice(inclusive: bool, reverse: bool = False) -> Window:
+def in_slice(inclusive: bool, reverse: bool = False) -> Window:
+    """The events of a slice up to the current one."""
     end = Window.currentRow if inclusive else -1
     order = [F.col(c).desc() for c in ORDER] if reverse else list(ORDER)
     return (Window.partitionBy(*VISIT, SLICE).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, end))
 
 
-def _earlier_slices(reverse: bool = False) -> Window:
+def earlier_slices(reverse: bool = False) -> Window:
+    """The slices of a visit before the current one."""
     order = F.col(SLICE).desc() if reverse else F.col(SLICE)
     return Window.partitionBy(*VISIT).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -108,9 +115,9 @@ def running_max(timeline: DataFrame, values: Mapping[str, Column], inclusive: bo
     tagged = timeline.select("*", *[values[n].alias(f"_v_{n}") for n in names])
     per_slice = tagged.groupBy(*VISIT, SLICE).agg(*[F.max(f"_v_{n}").alias(f"_m_{n}") for n in names])
     carry = per_slice.select(*VISIT, SLICE, *[
-        F.max(f"_m_{n}").over(_earlier_slices(reverse)).alias(f"_c_{n}") for n in names])
+        F.max(f"_m_{n}").over(earlier_slices(reverse)).alias(f"_c_{n}") for n in names])
     joined = tagged.join(carry, [*VISIT, SLICE], "inner")
-    w = _in_slice(inclusive, reverse)
+    w = in_slice(inclusive, reverse)
     out = joined.select(*timeline.columns, *[
         F.greatest(F.col(f"_c_{n}"), F.max(f"_v_{n}").over(w)).alias(n) for n in names])
     return out
@@ -125,12 +132,12 @@ def clamped_running_sum(timeline: DataFrame, delta: str, out: str, start: int =
     both the sum and the minimum are associative, so the scan splits across
     slices.  A row with ``delta`` 0 reads the value reached before it.
     """
-    w_in = _in_slice(True)
+    w_in = in_slice(True)
     local = timeline.withColumn("_s", F.sum(F.col(delta).cast("long")).over(w_in))
     local = local.withColumn("_lm", F.min("_s").over(w_in))
     per_slice = local.groupBy(*VISIT, SLICE).agg(
         F.sum(F.col(delta).cast("long")).alias("_tot"), F.min("_s").alias("_mn"))
-    prev = _earlier_slices()
+    prev = earlier_slices()
     carry = per_slice.withColumn("_s0", F.coalesce(F.sum("_tot").over(prev), F.lit(0).cast("long")))
     carry = carry.withColumn("_m0", F.min(F.col("_s0") + F.col("_mn")).over(prev))
     carry = carry.select(*VISIT, SLICE, "_s0", "_m0")

@@ -11,6 +11,8 @@ from demandlens.operators.events import interest_events
 # HyperLogLog sketch size (log2 of the number of buckets).  2^14 buckets give a
 # relative standard error of about 0.8%; small counts are kept as exact lists.
 DEFAULT_LG_K = 14
+# Counters of a frequent-items summary.
+TRACKED_PRODUCTS = 12_000
 
 
 def approx_distinct(df: DataFrame, by: str, column: str, out: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -44,12 +46,15 @@ def approx_distinct_subscribers(tracking: DataFrame, lg_k: int = DEFAULT_LG_K) -
 def approx_top_products(tracking: DataFrame, support: float = 0.01) -> DataFrame:
     """Products with at least ``support`` of all clicks that carry a product.
 
-    Click counts per product are partial-aggregated on every task, so a task
-    holds one counter per product it has seen and the shuffle moves one row per
-    product and task.  They are compared with the total, a single number.
+    The clicks go into a frequent-items summary with at most ``TRACKED_PRODUCTS``
+    counters, one for each task, which are then merged.  Its counts are off by at most
+    1/4000 of all clicks, so products just below ``support`` may be listed, but none
+    below three quarters of it, and none above is missed.
     """
     clicks = interest_events(tracking, ["product_id"]).where(
         F.col("is_click") & F.col("product_id").isNotNull())
-    counted = clicks.groupBy("product_id").agg(F.count(F.lit(1)).alias("clicks_estimate"))
-    total = counted.agg(F.sum("clicks_estimate")).scalar()
-    return counted.where(F.col("clicks_estimate") >= F.lit(support) * total)
+    listed = int(2 / support)
+    summary = clicks.agg(F.count(F.lit(1)).alias("_total"), F.expr(
+        f"approx_top_k(product_id, {listed}, {TRACKED_PRODUCTS})").alias("_top"))
+    found = summary.select("_total", F.inline("_top").alias("product_id", "clicks_estimate"))
+    return found.where(F.col("clicks_estimate") >= 0.875 * support * F.col("_total")).select("product_id", "clicks_estimate")

@@ -18,8 +18,7 @@ EMAILS_LIST = "emails"
 
 
 def _parsed(snapshots: DataFrame) -> DataFrame:
-    # Inside brackets, anything after the object makes the text invalid or a second element.
-    body = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), schemas.SNAPSHOT_BODIES,
+    body = F.from_json(F.concat(F.lit("["), X.json_field_text("body"), F.lit("]")), schemas.SNAPSHOT_BODIES,
                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     return snapshots.select("source_id", "poll_id", "status",
                             F.when(F.size(body) == 1, F.get(body, F.lit(0))).alias("_doc"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators import counters as C
-from demandlens.operators import funnel, ingest, interest, people, quality, sketches, snapshots, waitlist
+from demandlens.operators import funnel, ingest, interest, people, quality, sketches, snapshots, trends, waitlist
 from demandlens.session import ensure_utc
 from demandlens.sources.tables import read_table
 
@@ -309,3 +309,20 @@ def tracking_path_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     """Daily clicks and submissions by tracking path, and whether they agree."""
     return quality.path_reconciliation(_read(spark, tables_dir, "tracking"), _read(spark, tables_dir, "event_log"),
                                        _read(spark, tables_dir, "requests"))
+
+
+# Trends.
+
+def signup_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their first click visits still sign up, recent visits not counted as lost."""
+    return trends.signup_time_curve(_read(spark, tables_dir, "tracking"))
+
+
+def conversion_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each experiment's conversion up to each day, with bounds that allow looking every day."""
+    return trends.conversion_monitor(_read(spark, tables_dir, "tracking"))
+
+
+def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each experiment's daily demand kept its level."""
+    return trends.demand_shifts(_read(spark, tables_dir, "tracking"))

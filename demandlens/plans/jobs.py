@@ -9,6 +9,7 @@ schema.  Writes never overwrite their inputs; a rerun is safe.
 from __future__ import annotations
 
 import string
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,33 @@ from demandlens.operators import counters as C
 from demandlens.operators import ingest, people, quality, snapshots, waitlist
 from demandlens.operators.events import distinct_events, position_key
 from demandlens.session import ensure_utc, scratch_path
-from demandlens.sources import schemas
+from demandlens.sources import schemas, versions
 from demandlens.sources.tables import (JSON_TIMESTAMP, append_event_log, path_exists, read_event_log_folder, read_folder,
-                                       read_partitioned, read_table, with_exact)
+                                       read_partitioned, read_table, remove_own_folder, with_exact)
 
 DAY = "day"
 
 
 # Event capture: requests -> clean log records.
 
+def _stored_ids(spark: SparkSession, path: str, schema: T.StructType, arrived: DataFrame) -> DataFrame:
+    """The event ids that a folder already holds, as far as ``arrived`` rows can repeat them.
+
+    Copies of an event share its time.  So only the days of the new rows matter: their
+    time ranges are pushed down, and files of other days are skipped by their statistics.
+    """
+    stored = read_folder(spark, path, schema)
+    days = sorted(r[0] for r in arrived.where("ts is not null").select(F.to_date("ts")).distinct().collect())
+    wanted = F.col("ts").isNull()
+    for i, day in enumerate(days):
+        if not i or (day - days[i - 1]).days > 1:
+            first = day
+        if i + 1 == len(days) or (days[i + 1] - day).days > 1:
+            wanted |= (F.col("ts") >= F.lit(first).cast("timestamp")) & (
+                F.col("ts") < F.lit(day + timedelta(days=1)).cast("timestamp"))
+    return stored.where(wanted).select("event_id")
+
+
 def capture_requests(spark: SparkSession, requests: DataFrame, log_path: str, quarantine_path: str) -> DataFrame:
     """Append clean log records for acknowledged tracking requests; quarantine failed ones.
 
@@ -40,8 +59,7 @@ def capture_requests(spark: SparkSession, requests: DataFrame, log_path: str, qu
     rows = distinct_events(requests)
     ok, failed = ingest.split_failed_requests(rows)
     if path_exists(spark, quarantine_path):
-        failed = failed.join(read_folder(spark, quarantine_path, schemas.QUARANTINE).select("event_id"),
-                             "event_id", "left_anti")
+        failed = failed.join(_stored_ids(spark, quarantine_path, schemas.QUARANTINE, failed), "event_id", "left_anti")
     failed.select(schemas.QUARANTINE.fieldNames()).write.mode("append").partitionBy("reason").parquet(quarantine_path)
 
     events = ingest.ingest_track_requests(ok, distinct=False)
@@ -50,8 +68,7 @@ def capture_requests(spark: SparkSession, requests: DataFrame, log_path: str, qu
     records = kept.select("event_id", "ts", "visit_id", F.col("experiment").alias("name"),
                           F.when(X.is_click("kind"), F.lit(X.CLICK_CONTENT)).otherwise(F.col("email")).alias("content"))
     if path_exists(spark, log_path):
-        stored = read_folder(spark, log_path, schemas.EVENT_LOG).select("event_id")
-        records = records.join(stored, "event_id", "left_anti")
+        records = records.join(_stored_ids(spark, log_path, schemas.EVENT_LOG, records), "event_id", "left_anti")
     append_event_log(records, log_path)
     return read_event_log_folder(spark, log_path)
 
@@ -202,6 +219,8 @@ CLEAN_TRACKING = T.StructType(schemas.TRACKING.fields + [T.StructField(DAY, T.Da
 def load_clean_tracking(spark: SparkSession, tracking: DataFrame, table_path: str) -> DataFrame:
     """Write one row per event, partitioned by UTC day of ``ts``, and read it back.
 
+    The table is a versioned one (:mod:`demandlens.sources.versions`).
+
     Copies are dropped first, with a map-side combine, so even a huge group of
     copies of one event never reaches one task whole.  The rows are then
     range-partitioned by ``(day, event_id)`` so that each task writes few day
@@ -209,8 +228,13 @@ def load_clean_tracking(spark: SparkSession, tracking: DataFrame, table_path: st
     """
     rows = tracking.select(schemas.TRACKING.fieldNames()).withColumn(DAY, F.to_date("ts"))
     rows = rows.distinct().repartitionByRange(DAY, "event_id")
-    rows.sortWithinPartitions(DAY).write.mode("overwrite").partitionBy(DAY).parquet(table_path)
-    return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
+    versions.write(rows.sortWithinPartitions(DAY), table_path, DAY)
+    return read_clean_tracking(spark, table_path)
+
+
+def read_clean_tracking(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of the clean tracking table."""
+    return versions.read(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
 
 
 def tracking_dedup_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,36 +248,28 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     """Merge a batch of tracking rows into the clean table, keyed on ``event_id``.
 
     A key already stored is replaced, a new key inserted; applying the same
-    batch again changes nothing.  Only the day folders that hold a batch row,
-    or a stored row whose key is in the batch, are rewritten: they are staged
-    first (the table is never read and overwritten by one write), then swapped
-    in with a dynamic partition overwrite.  The list of touched days is
-    partition metadata, bounded by the number of days, and is what lets the
-    read of the stored rows prune every other day.
+    batch again changes nothing.  Only the days that hold a batch row, or a stored
+    row whose key is in the batch, are written again, beside the old ones, and come
+    into force by a single switch.  The list of touched days is partition metadata,
+    bounded by the number of days, and is what lets the read of the stored rows
+    prune every other day.
     """
     arrived = scratch_path(spark, "merge_batch")
     distinct_events(batch.select(schemas.TRACKING.fieldNames())).withColumn(DAY, F.to_date("ts")).write.parquet(arrived)
     incoming = read_folder(spark, arrived, CLEAN_TRACKING)
-    stored = read_folder(spark, table_path, CLEAN_TRACKING)
+    stored = versions.read(spark, table_path, CLEAN_TRACKING)
     keys = incoming.select("event_id")
     # Only files whose ids overlap the batch's are read for the stored keys.
     lowest, highest = incoming.agg(F.min("event_id"), F.max("event_id")).first()
     moved_days = (stored.select("event_id", DAY).where(F.col("event_id").between(lowest, highest))
                   .join(keys, "event_id", "left_semi").select(DAY))
     days = [r[DAY] for r in incoming.select(DAY).union(moved_days).distinct().collect()]
-    if not days:
-        return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
-    touched = stored.where(F.col(DAY).isin(days))
-    merged = touched.join(keys, "event_id", "left_anti").unionByName(incoming)
-    staging = scratch_path(spark, "merge_staging")
-    merged.repartitionByRange(DAY, "event_id").write.mode("overwrite").partitionBy(DAY).parquet(staging)
-    (read_folder(spark, staging, CLEAN_TRACKING).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table_path))
-    # A day whose last event moved away has no rows to replace its folder with.
-    left = {r[DAY] for r in read_folder(spark, staging, CLEAN_TRACKING).select(DAY).distinct().collect()}
-    for day in set(days) - left:
-        spark.createDataFrame([], schemas.TRACKING).write.mode("overwrite").parquet(f"{table_path}/{DAY}={day}")
-    return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
+    if days:
+        merged = stored.where(F.col(DAY).isin(days)).join(keys, "event_id", "left_anti").unionByName(incoming)
+        versions.write(merged.repartitionByRange(DAY, "event_id"), table_path, DAY, {f"{DAY}={d}" for d in days})
+    # The batch may hold addresses, which no later erasure would find here.
+    remove_own_folder(spark, arrived)
+    return read_clean_tracking(spark, table_path)
 
 
 # People: the visitor report, and erasure of addresses.
@@ -284,22 +300,21 @@ def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -
     """Null the addresses in ``requests(email)`` wherever the clean tracking table holds them.
 
     No event is lost, so counts stay the same.  Only days with such an address are
-    rewritten, from a staged copy without it; running it again changes nothing.
+    written again, without it, and come into force by a single switch; running it again
+    changes nothing.  The old files are left for readers that started earlier: call
+    ``versions.empty_superseded`` when those have finished, or the addresses stay there.
     """
     wanted = requests.select(_address_key("email").alias("_key")).where("_key != ''").distinct()
-    stored = read_folder(spark, table_path, CLEAN_TRACKING)
+    stored = versions.read(spark, table_path, CLEAN_TRACKING)
     keyed = stored.withColumn("_key", _address_key("email"))
     days = [r[DAY] for r in keyed.where("email is not null").join(wanted, "_key", "left_semi")
             .select(DAY).distinct().collect()]
     if days:
         marked = keyed.where(F.col(DAY).isin(days)).join(wanted.withColumn("_erase", F.lit(True)), "_key", "left")
         kept = marked.withColumn("email", F.when(F.col("_erase").isNull(), F.col("email")))
-        staging = scratch_path(spark, "erasure_staging")
-        (kept.select(CLEAN_TRACKING.fieldNames()).repartitionByRange(DAY, "event_id")
-         .write.partitionBy(DAY).parquet(staging))
-        (read_folder(spark, staging, CLEAN_TRACKING).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table_path))
-    return read_folder(spark, table_path, CLEAN_TRACKING).select(schemas.TRACKING.fieldNames())
+        versions.write(kept.select(CLEAN_TRACKING.fieldNames()).repartitionByRange(DAY, "event_id"), table_path, DAY,
+                       {f"{DAY}={d}" for d in days})
+    return read_clean_tracking(spark, table_path)
 
 
 # The remote logger's raw lines.
@@ -312,8 +327,7 @@ def import_json_log(spark: SparkSession, lines_path: str, log_path: str, quarant
     """
     fixed = T.ArrayType(schemas.EVENT_LOG)
     lines = spark.read.option("lineSep", "\n").text(lines_path)
-    # Inside brackets, anything after the object makes the line invalid or a second element.
-    parsed = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), fixed,
+    parsed = F.from_json(F.concat(F.lit("["), X.json_field_text("value"), F.lit("]")), fixed,
                          {"allowSingleQuotes": "false", "timestampFormat": JSON_TIMESTAMP})
     read = lines.select("value", parsed.alias("_rows"))
     good = (F.size("_rows") == 1) & F.get("_rows", F.lit(0)).isNotNull() & F.col("value").rlike(r"\A\s*\{")
@@ -321,7 +335,7 @@ def import_json_log(spark: SparkSession, lines_path: str, log_path: str, quarant
     records = distinct_events(read.where(readable).select(F.get("_rows", F.lit(0)).alias("_row")).select("_row.*"))
     unreadable = read.where(~readable).select("value").distinct()
     if path_exists(spark, log_path):
-        records = records.join(read_folder(spark, log_path, schemas.EVENT_LOG).select("event_id"), "event_id",
+        records = records.join(_stored_ids(spark, log_path, schemas.EVENT_LOG, records), "event_id",
                                "left_anti").select(schemas.EVENT_LOG.fieldNames())
     if path_exists(spark, quarantine_path):
         unreadable = unreadable.join(spark.read.schema("value string").parquet(quarantine_path), "value", "left_anti")

@@ -47,11 +47,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of what lies directly in the folder ``path``, on whatever file system it names."""
+def folder_times(spark: SparkSession, path: str) -> dict[str, float]:
+    """What lies directly in the folder ``path``, with the time of its last change in seconds.
+
+    ``path`` may be on any file system; nothing is in a folder that doesn't exist.
+    """
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+    return ({entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in fs.listStatus(hpath)}
+            if fs.exists(hpath) else {})
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in the folder ``path``."""
+    return list(folder_times(spark, path))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller itself has made in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def read_folder(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:

@@ -13,21 +13,19 @@ these jobs with the RocksDB state store provider when the id count is large.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlens.functions import expressions as X
-from demandlens.operators import funnel, ingest
+from demandlens.operators import ingest, scan
 from demandlens.operators.events import VISIT, in_visit, position_key
 from demandlens.session import ensure_utc, scratch_path
-from demandlens.sources import schemas
-from demandlens.sources.tables import (folder_names, path_exists, read_event_log_folder, read_folder, stream_table,
-                                       with_exact)
+from demandlens.sources import schemas, versions
+from demandlens.sources.tables import read_event_log_folder, read_folder, stream_table, with_exact
 from demandlens.streaming import sinks
 
 
@@ -142,163 +140,140 @@ def start_latest_snapshot(polls: DataFrame, path: str, checkpoint: str, live: bo
     return sinks.append_changes(out, path, checkpoint, live, sinks.LISTING_REFRESH)
 
 
-DAY = "day"
-SEED_KEYS = (*VISIT, DAY)
+# Ordered results of a visit.  The state of such a stream is keyed by visit and time
+# slice and holds the slice's events, so a micro-batch works on the slices that it
+# touches, however long the visit or late the event.  It stores what can be said
+# within a slice and a summary of the slice; what earlier slices add is a join with
+# the summaries when the result is read.
 
+SLICE_KEYS = (*VISIT, scan.SLICE)
+EVENTS, SLICES = "events", "slices"
 
-def _store(batch: DataFrame, batch_id: int, store_path: str) -> None:
-    """Add a micro-batch to the event store, by UTC day; a replayed batch replaces itself."""
-    (batch.withColumn(DAY, F.to_date("ts")).withColumn(sinks.BATCH_ID, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY, sinks.BATCH_ID).parquet(store_path))
 
+def _start_slices(stream: DataFrame, columns: Sequence[str], scanned: Callable[[DataFrame], DataFrame],
+                  summary: Mapping[str, Column], path: str, checkpoint: str, live: bool,
+                  slice_seconds: int) -> StreamingQuery:
+    """Keep the scanned events of every touched slice, and its ``summary``, in two change logs.
 
-def stored_since(spark: SparkSession, store_path: str, batch_id: int, columns: Sequence[str], day: date) -> DataFrame:
-    """The stored events of ``day`` and later, up to a micro-batch; earlier days are neither listed nor read."""
-    schema = T.StructType([f for f in schemas.TRACKING.fields if f.name in columns]
-                          + [T.StructField(sinks.BATCH_ID, T.LongType()), T.StructField(DAY, T.DateType())])
-    days = [name for name in folder_names(spark, store_path) if name >= f"{DAY}={day}"]
-    rows = spark.read.schema(schema).option("basePath", store_path).parquet(*[f"{store_path}/{d}" for d in days])
-    return rows.where((F.col(DAY) >= F.lit(day)) & (F.col(sinks.BATCH_ID) <= batch_id)).select(*columns, DAY)
+    ``scanned`` gets a slice's events, copies dropped, and returns the rows to keep
+    (those with ``_keep``) among others that only count for the summary.
+    """
+    grouped = in_visit(stream).groupBy(*VISIT, scan.slice_number(slice_seconds).alias(scan.SLICE)).agg(
+        F.collect_set(F.struct("event_id", "ts", *columns)).alias("_events"))
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = scanned(batch.select(*SLICE_KEYS, F.inline("_events"))).persist()
+        # The summaries come first, so that whoever reads meanwhile finds one for every event.
+        sinks.write_changes(rows.groupBy(*SLICE_KEYS).agg(*[v.alias(n) for n, v in summary.items()]),
+                            f"{path}/{SLICES}", batch_id)
+        sinks.write_changes(rows.where("_keep").drop("_keep"), f"{path}/{EVENTS}", batch_id)
+        rows.unpersist()
 
-def _reopened(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> tuple[DataFrame, DataFrame] | None:
-    """What an ordered per-visit result must be computed from again after a micro-batch.
+    writer = grouped.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    return sinks.with_trigger(writer, live, sinks.LISTING_REFRESH).start()
 
-    Only days from a visit's earliest new event on can change.  Returns the events
-    of those days, and each touched visit's first such day (``_from``).  The days
-    before are stood for by one seed event per visit, the latest that
-    :func:`_keep_seeds` stored.  None if the micro-batch is empty.
-    """
-    columns = batch.columns
-    store, seeds = f"{root}/events", f"{root}/seeds"
-    _store(batch, batch_id, store)
-    first = batch.groupBy(*VISIT).agg(F.min(F.to_date("ts")).alias("_from"))
-    earliest = first.agg(F.min("_from")).first()[0]
-    if earliest is None:
-        return None
-    events = (stored_since(spark, store, batch_id, columns, earliest).join(first, list(VISIT))
-              .where(F.col(DAY) >= F.col("_from")).select(*columns))
-    if path_exists(spark, seeds):
-        kept = T.StructType([*batch.schema.fields, T.StructField(DAY, T.DateType()),
-                             T.StructField(sinks.BATCH_ID, T.LongType())])
-        old = spark.read.schema(kept).parquet(seeds).where(F.col(sinks.BATCH_ID) < batch_id)
-        last = (old.join(first, list(VISIT)).where(F.col(DAY) < F.col("_from")).groupBy(*VISIT)
-                .agg(F.max_by(F.struct(*columns), F.struct(DAY, sinks.BATCH_ID)).alias("_seed")))
-        events = events.unionAll(last.select("_seed.*"))
-    return events, first
-
-
-def _keep_seeds(events: DataFrame, batch_id: int, root: str) -> None:
-    """Store the last of ``events`` of each visit and day, to seed later micro-batches.
-
-    A later micro-batch's seed of the same day replaces an earlier one: the seeds are
-    a change log by ``SEED_KEYS`` and can be compacted like any other.
+
+def _current_events(spark: SparkSession, path: str, carried: Mapping[str, Column], values: Sequence[str]) -> DataFrame:
+    """The kept events with what the earlier slices of their visit add up to."""
+    slices = sinks.read_changes(spark, f"{path}/{SLICES}")
+    names = [c for c in slices.columns if c not in (*SLICE_KEYS, sinks.BATCH_ID)]
+    before = sinks.latest_rows(spark, f"{path}/{SLICES}", SLICE_KEYS, names)
+    for name, value in carried.items():
+        before = before.withColumn(name, value)
+    events = sinks.latest_rows(spark, f"{path}/{EVENTS}", ["event_id"], [*SLICE_KEYS, *values])
+    return events.join(before.select(*SLICE_KEYS, *carried), list(SLICE_KEYS))
+
+
+def start_previous_clicks(stream: DataFrame, path: str, checkpoint: str, kind: str, live: bool = False,
+                          slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> StreamingQuery:
+    """Find the latest earlier click of its visit for every event of ``kind``, revised by late clicks.
+
+    Read the result with :func:`previous_clicks`.
     """
-    last = events.groupBy(*VISIT, F.to_date("ts").alias(DAY)).agg(
-        F.max_by(F.struct(*events.columns), position_key()).alias("_last"))
-    sinks.write_changes(last.select("_last.*", DAY), f"{root}/seeds", batch_id)
+    def scanned(events: DataFrame) -> DataFrame:
+        click = F.when(X.is_click("kind"), F.struct("ts", "event_id", "product_id"))
+        return events.select(*SLICE_KEYS, "event_id", "ts", click.alias("_click"),
+                             F.max(click).over(scan.in_slice(inclusive=False)).alias("click"),
+                             (F.col("kind") == kind).alias("_keep"))
+
+    rows = stream.where(F.col("kind").isin(X.BUY_CLICK, kind))
+    return _start_slices(rows, ["kind", "product_id"], scanned, {"last_click": F.max("_click")}, path, checkpoint, live,
+                         slice_seconds)
 
 
-def _each_batch(rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                live: bool) -> StreamingQuery:
-    writer = rows.writeStream.outputMode("append").foreachBatch(process).option("checkpointLocation", checkpoint)
-    return sinks.with_trigger(writer, live, sinks.REVISION_REFRESH).start()
+def previous_clicks(spark: SparkSession, path: str) -> DataFrame:
+    """``event_id``, ``ts`` and ``click`` (ts, event_id, product_id), null if the visit had none before."""
+    earlier = {"_earlier": F.max("last_click").over(scan.earlier_slices())}
+    rows = _current_events(spark, path, earlier, ["ts", "click"])
+    return rows.select("event_id", "ts", F.coalesce("click", "_earlier").alias("click"))
 
 
-def start_attribute_signups(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,
-                            live: bool = False, slice_seconds: int = 60) -> StreamingQuery:
+def start_attribute_signups(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
     """Attribute submissions to the latest earlier click of their visit as events stream in.
 
-    Each micro-batch attributes the submissions of the touched visits again, from
-    the day of their earliest new event on, so a click arriving after its
-    submission still counts.  The change log keeps the latest attribution.
+    Read the result with :func:`attributed_signups`.
     """
-    columns = ["event_id", "ts", "experiment", "visit_id", "kind", "product_id"]
+    return start_previous_clicks(stream, path, checkpoint, X.EMAIL_SUBMISSION, live)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if opened := _reopened(spark, batch, batch_id, store_path):
-            events, _ = opened
-            _keep_seeds(events.where(X.is_click("kind")), batch_id, store_path)
-            sinks.write_changes(funnel.attribute_signups(events, slice_seconds)
-                                .select("event_id", "click_id", "product_id"), path, batch_id)
 
-    return _each_batch(in_visit(_interest(stream)).select(*columns), process, checkpoint, live)
+def attributed_signups(spark: SparkSession, path: str) -> DataFrame:
+    """The current attribution of every submission."""
+    return previous_clicks(spark, path).select("event_id", F.col("click.event_id").alias("click_id"), "click.product_id")
 
 
-def start_double_click_alerts(spark: SparkSession, stream: DataFrame, store_path: str, path: str,
-                              checkpoint: str, window_ms: int = 1000, live: bool = False) -> StreamingQuery:
-    """Flag buy clicks that repeat the previous click of their visit within ``window_ms``, live.
+def start_double_click_alerts(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
+    """Watch for buy clicks that repeat the previous click of their visit.
 
-    Each micro-batch checks the clicks of the touched visits again, from the day of
-    their earliest new click on.  A late click can make an earlier alert stale, so
-    every checked click is written with its current verdict.
+    Read the alerts with :func:`double_clicks`.
     """
-    columns = ["event_id", "ts", "experiment", "visit_id", "kind"]
+    return start_previous_clicks(stream, path, checkpoint, X.BUY_CLICK, live)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        opened = _reopened(spark, batch, batch_id, store_path)
-        if not opened:
-            return
-        events, first = opened
-        _keep_seeds(events, batch_id, store_path)
-        doubles = funnel.double_click_report(events, window_ms)
-        checked = (events.join(first, list(VISIT)).where(F.to_date("ts") >= F.col("_from"))
-                   .select("event_id").distinct().join(doubles, "event_id", "left"))
-        sinks.write_changes(checked.select("event_id", "prev_click_id", "gap_ms",
-                                           F.col("prev_click_id").isNotNull().alias("is_double")), path, batch_id)
-
-    return _each_batch(in_visit(stream.where(X.is_click("kind"))).select(*columns), process, checkpoint, live)
-
-
-def start_running_quantity(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,
-                           live: bool = False) -> StreamingQuery:
-    """Each step's running quantity per visit, revised when late steps arrive.
-
-    Each micro-batch recomputes the touched visits from the day of their earliest
-    new step on, starting from the quantity at the end of the day before; the
-    change log keeps the latest quantity of every step.
-    """
-    columns = ["event_id", "ts", "experiment", "visit_id", "kind", "delta"]
-    steps = in_visit(stream).where((F.col("kind") == X.QUANTITY_STEP) & F.col("delta").isNotNull())
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        opened = _reopened(spark, batch, batch_id, store_path)
-        if not opened:
-            return
-        events, first = opened
-        counted = funnel.running_quantity(events.withColumn("product_id", F.lit(None).cast("string")))
-        counted = counted.join(first, list(VISIT)).where(F.to_date("ts") >= F.col("_from")).drop("_from")
-        # As a seed, all steps of a day are one step from 1 to the quantity reached.
-        _keep_seeds(counted.select("event_id", "ts", *VISIT, F.lit(X.QUANTITY_STEP).alias("kind"),
-                                   (F.col("quantity") - 1).cast("int").alias("delta")), batch_id, store_path)
-        sinks.write_changes(counted, path, batch_id)
-
-    return _each_batch(steps.select(*columns), process, checkpoint, live)
-
-
-def start_windowed_interest(spark: SparkSession, stream: DataFrame, store_path: str, path: str, checkpoint: str,
-                            live: bool = False) -> StreamingQuery:
-    """Hourly clicks and submissions per experiment, open hours included.
+def double_clicks(spark: SparkSession, path: str, window_ms: int = 1000) -> DataFrame:
+    """The clicks that follow the previous one of their visit within ``window_ms``."""
+    gap = (F.unix_micros("ts") - F.unix_micros("click.ts")) / F.lit(1000)
+    rows = previous_clicks(spark, path).where(gap <= window_ms)
+    return rows.select("event_id", F.col("click.event_id").alias("prev_click_id"), F.floor(gap).cast("long").alias("gap_ms"))
+
 
-    Each micro-batch counts the hours again in which it has events, however late
-    they are; other days aren't read.  Events wait in files by day, not in memory.
+def start_running_quantity(stream: DataFrame, path: str, checkpoint: str, live: bool = False,
+                           slice_seconds: int = scan.DEFAULT_SLICE_SECONDS) -> StreamingQuery:
+    """Follow the stepper quantity of every visit, revised when late steps arrive.
+
+    A slice's steps are kept with their sum and lowest sum so far, from which
+    :func:`running_quantities` gets the quantity (see ``scan.clamped_running_sum``).
     """
-    columns = ["event_id", "ts", "experiment", "kind"]
-    hour = F.date_trunc("hour", "ts")
+    def scanned(events: DataFrame) -> DataFrame:
+        steps = events.withColumn("_sum", F.sum(F.col("delta").cast("long")).over(scan.in_slice(inclusive=True)))
+        lowest = F.min("_sum").over(scan.in_slice(inclusive=True))
+        return steps.select(*SLICE_KEYS, "event_id", "ts", "_sum", lowest.alias("_lowest"), "delta", F.lit(True).alias("_keep"))
+
+    steps = stream.where((F.col("kind") == X.QUANTITY_STEP) & F.col("delta").isNotNull())
+    return _start_slices(steps, ["delta"], scanned, {"_total": F.sum(F.col("delta").cast("long")), "_low": F.min("_sum")},
+                         path, checkpoint, live, slice_seconds)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _store(batch, batch_id, store_path)
-        hours = batch.select(hour.alias("window_start")).distinct()
-        earliest = hours.agg(F.to_date(F.min("window_start"))).first()[0]
-        if earliest is None:
-            return
-        rows = stored_since(spark, store_path, batch_id, columns, earliest).withColumn("window_start", hour)
-        counted = rows.join(hours, "window_start", "left_semi").select(*columns, "window_start").distinct().groupBy(
-            "experiment", "window_start").agg(X.count_where(X.is_click("kind")).alias("buy_clicks"),
-                                              X.count_where(X.is_submission("kind")).alias("email_submissions"))
-        sinks.write_changes(counted, path, batch_id)
 
-    return _each_batch(_interest(stream).select(*columns), process, checkpoint, live)
+def running_quantities(spark: SparkSession, path: str) -> DataFrame:
+    """The quantity after each step: from 1 on, never below 1."""
+    before = scan.earlier_slices()
+    rows = _current_events(spark, path, {
+        "_start": F.coalesce(F.sum("_total").over(before), F.lit(0)),
+        "_start_low": F.min(F.col("_start") + F.col("_low")).over(before)}, ["ts", "_sum", "_lowest"])
+    lowest = F.least(F.lit(0), "_start_low", F.col("_start") + F.col("_lowest"))
+    return rows.select("event_id", *VISIT, "ts", (1 + F.col("_start") + F.col("_sum") - lowest).alias("quantity"))
+
+
+def start_windowed_interest(stream: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
+    """Hourly clicks and submissions per experiment, open hours included.
+
+    The counts are state, so an event revises its hour however late it is, and no
+    stored event is read again.
+    """
+    rows = _interest(stream).select("event_id", "ts", "experiment", "kind").dropDuplicates(["event_id"])
+    counted = rows.groupBy("experiment", F.date_trunc("hour", "ts").alias("window_start")).agg(
+        X.count_where(X.is_click("kind")).alias("buy_clicks"),
+        X.count_where(X.is_submission("kind")).alias("email_submissions"))
+    return sinks.append_changes(counted, path, checkpoint, live, sinks.COUNTER_REFRESH)
 
 
 # Runs over a folder of feed tables: process everything available, then read the result.
@@ -350,11 +325,9 @@ def request_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_windowed_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the hourly counts over the tracking feed and read the current ones."""
-    root = scratch_path(spark, "windowed_interest")
-    sinks.run(start_windowed_interest(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
-                                      f"{root}/out", f"{root}/checkpoint"))
-    current = sinks.latest_rows(spark, f"{root}/out", ["experiment", "window_start"],
-                                ["buy_clicks", "email_submissions"])
+    out, ck = _paths(spark, "windowed_interest")
+    sinks.run(start_windowed_interest(_tracking_stream(spark, tables_dir), out, ck))
+    current = sinks.latest_rows(spark, out, ["experiment", "window_start"], ["buy_clicks", "email_submissions"])
     return current.select("experiment", "window_start", (F.col("window_start") + F.expr("interval 1 hour"))
                           .alias("window_end"), "buy_clicks", "email_submissions")
 
@@ -363,14 +336,14 @@ def stream_interest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live totals over the tracking feed and read the final table."""
     out, ck = _paths(spark, "interest_counts")
     sinks.run(start_interest_counts(_tracking_stream(spark, tables_dir), out, ck))
-    return spark.read.parquet(out)
+    return versions.read(spark, out)
 
 
 def stream_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live per-experiment rates over the tracking feed and read the final table."""
     out, ck = _paths(spark, "conversion_rate")
     sinks.run(start_conversion_rate(_tracking_stream(spark, tables_dir), out, ck))
-    return spark.read.parquet(out)
+    return versions.read(spark, out)
 
 
 def stream_visit_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,27 +370,23 @@ def stream_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_attribute_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live attribution over the tracking feed and read the current attributions."""
-    root = scratch_path(spark, "attribute_signups")
-    sinks.run(start_attribute_signups(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
-                                      f"{root}/out", f"{root}/checkpoint"))
-    return sinks.latest_rows(spark, f"{root}/out", ["event_id"], ["click_id", "product_id"])
+    out, ck = _paths(spark, "attribute_signups")
+    sinks.run(start_attribute_signups(_tracking_stream(spark, tables_dir), out, ck))
+    return attributed_signups(spark, out)
 
 
 def stream_double_click_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live double-click check over the tracking feed and read the current alerts."""
-    root = scratch_path(spark, "double_clicks")
-    sinks.run(start_double_click_alerts(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
-                                        f"{root}/out", f"{root}/checkpoint"))
-    current = sinks.latest_rows(spark, f"{root}/out", ["event_id"], ["prev_click_id", "gap_ms", "is_double"])
-    return current.where(F.col("is_double")).select("event_id", "prev_click_id", "gap_ms")
+    out, ck = _paths(spark, "double_clicks")
+    sinks.run(start_double_click_alerts(_tracking_stream(spark, tables_dir), out, ck))
+    return double_clicks(spark, out)
 
 
 def stream_running_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the live stepper quantity over the tracking feed and read the current quantities."""
-    root = scratch_path(spark, "running_quantity")
-    sinks.run(start_running_quantity(spark, _tracking_stream(spark, tables_dir), f"{root}/events",
-                                     f"{root}/out", f"{root}/checkpoint"))
-    return sinks.latest_rows(spark, f"{root}/out", ["event_id"], ["experiment", "visit_id", "ts", "quantity"])
+    out, ck = _paths(spark, "running_quantity")
+    sinks.run(start_running_quantity(_tracking_stream(spark, tables_dir), out, ck))
+    return running_quantities(spark, out)
 
 
 # Expected results as SQL (DuckDB, over views named after the feeds): what the

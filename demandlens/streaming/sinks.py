@@ -2,21 +2,29 @@
 
 * Append outputs use the Parquet file sink, whose commit log makes every
   micro-batch land exactly once across restarts.
-* Complete outputs (small aggregate tables) are rewritten whole per batch.
+* Complete outputs (small aggregate tables) are written whole per batch, each as a
+  new version of the result table, so that it can be read at any moment.
 * Update outputs are kept as a change log: each micro-batch's changed rows are
   written to ``<path>/period=<p>/batch_id=<n>`` (a replayed batch overwrites its
   own folder, so replays are idempotent); the current table is the latest row per
-  key, and :func:`compact_changes` removes the superseded ones.
+  key.  :func:`compact_changes` reduces the older batches to such rows, in a
+  versioned table in the same folder that says which batches it stands for.
 """
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from demandlens.sources import versions
+from demandlens.sources.tables import folder_names, folder_times
+
 BATCH_ID = "batch_id"
 # Micro-batches are kept in periods, which are compacted as a whole.
 PERIOD = "period"
@@ -25,8 +33,6 @@ PERIOD_BATCHES = 1000
 # the dashboard listings every five seconds.
 COUNTER_REFRESH = "1 second"
 LISTING_REFRESH = "5 seconds"
-# Jobs that read stored events again run less often, so that a day holds few micro-batches.
-REVISION_REFRESH = "1 minute"
 
 
 def with_trigger(writer: DataStreamWriter, live: bool, interval: str) -> DataStreamWriter:
@@ -43,10 +49,21 @@ def append_files(df: DataFrame, path: str, checkpoint: str, live: bool, interval
     return with_trigger(writer, live, interval).start()
 
 
-def replace_table(df: DataFrame, path: str, checkpoint: str, live: bool, interval: str) -> StreamingQuery:
-    """Complete mode: every micro-batch rewrites the whole (small) result table."""
+def replace_table(df: DataFrame, path: str, checkpoint: str, live: bool, interval: str,
+                  reader_seconds: float = 600) -> StreamingQuery:
+    """Complete mode: every micro-batch is a new version of the whole (small) result table.
+
+    Read it with :func:`demandlens.sources.versions.read`.  The versions of this run are
+    deleted when they have been out of date for ``reader_seconds``.
+    """
+    made: deque[tuple[float, versions.Version]] = deque()
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        version, now = versions.write(batch, path), time.monotonic()
+        made.append((now, version))
+        while len(made) > 1 and made[1][0] < now - reader_seconds:
+            versions.remove_own(batch.sparkSession, path, made.popleft()[1])
+
     writer = (df.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, live, interval).start()
@@ -57,27 +74,63 @@ def write_changes(changed: DataFrame, path: str, batch_id: int) -> None:
     changed.write.mode("overwrite").parquet(f"{path}/{PERIOD}={batch_id // PERIOD_BATCHES}/{BATCH_ID}={batch_id}")
 
 
+def _batches(spark: SparkSession, path: str, after: int) -> dict[int, str]:
+    """The folders of a change log's batches with a number above ``after``."""
+    periods = [p for p in folder_names(spark, path) if p.startswith(f"{PERIOD}=")
+               and int(p.partition("=")[2]) >= after // PERIOD_BATCHES]
+    names = [f"{p}/{b}" for p in periods for b in folder_names(spark, f"{path}/{p}") if b.startswith(f"{BATCH_ID}=")]
+    numbered = {int(name.rpartition("=")[2]): name for name in names}
+    return {n: name for n, name in numbered.items() if n > after}
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a change log that count, each with its ``batch_id``.
+
+    Rows from before the last compaction are there once for each key.
+    """
+    base = versions.current(spark, path)
+    after = base.note.get(BATCH_ID, -1)
+    recent = _batches(spark, path, after)
+    parts = []
+    if recent:
+        parts.append(spark.read.option("basePath", path).parquet(*[f"{path}/{b}" for b in recent.values()]).drop(PERIOD)
+                     .withColumn(BATCH_ID, F.col(BATCH_ID).cast("long")))
+    if base.folders:
+        parts.append(versions.read(spark, path, version=base).withColumn(BATCH_ID, F.lit(after).cast("long")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def compact_changes(spark: SparkSession, path: str, keys: Sequence[str], stopped: bool = False) -> None:
     """Reduce a change log to the latest row per key, without changing its current table.
 
-    The latest rows are written first, into a new period that every other one
-    overrules; then the old periods are emptied, oldest first.  So the log is
-    complete at every moment, and an interrupted run is finished by the next.  The
-    period that the stream still writes to is left alone unless it has ``stopped``.
+    The rows become a versioned table that replaces the batches by a single switch:
+    an interrupted run changes nothing, and readers that started earlier go on with
+    the old files until :func:`empty_compacted` is called.  The newest batch is left
+    alone, as a restarted stream may write it again, unless the stream has ``stopped``
+    with all its batches finished.
     """
-    log = spark.read.parquet(path)
-    periods = sorted(r[0] for r in log.select(PERIOD).distinct().collect())
-    old = periods if stopped else [p for p in periods if p < max(periods[-1], 0)]
-    if len(old) < 2 and (not old or old[0] < 0):
+    through = max(_batches(spark, path, versions.current(spark, path).note.get(BATCH_ID, -1)), default=-1)
+    through -= not stopped
+    if through <= versions.current(spark, path).note.get(BATCH_ID, -1):
         return
-    base = periods[0] - 1 if periods[0] < 0 else -1
-    values = [c for c in log.columns if c not in (*keys, PERIOD, BATCH_ID)]
-    rows = log.where(F.col(PERIOD).isin(old)).groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_row"))
-    (rows.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
-     .write.mode("overwrite").parquet(f"{path}/{PERIOD}={base}/{BATCH_ID}={base}"))
-    nothing = log.drop(PERIOD).limit(0)
-    for period in old:
-        nothing.write.mode("overwrite").partitionBy(BATCH_ID).parquet(f"{path}/{PERIOD}={period}")
+    log = read_changes(spark, path).where(F.col(BATCH_ID) <= through)
+    versions.write(_latest(log, keys, [c for c in log.columns if c not in (*keys, BATCH_ID)]), path, **{BATCH_ID: through})
+
+
+def empty_compacted(spark: SparkSession, path: str, reader_seconds: float = 3600, stopped: bool = False) -> None:
+    """Overwrite with nothing what compactions have replaced, once no earlier reader uses it.
+
+    Batches go by whole periods; the period that the stream still writes to is left
+    alone unless it has ``stopped``.
+    """
+    versions.empty_superseded(spark, path, reader_seconds)
+    through = versions.current(spark, path).note.get(BATCH_ID, -1)
+    nothing = spark.createDataFrame([], f"{BATCH_ID} long, emptied boolean")
+    for name, changed in folder_times(spark, path).items():
+        period = int(name.partition("=")[2]) if name.startswith(f"{PERIOD}=") else None
+        if period is not None and changed <= time.time() - reader_seconds and (
+                (period + 1) * PERIOD_BATCHES <= through + 1 or stopped and not _batches(spark, path, through)):
+            nothing.write.mode("overwrite").partitionBy(BATCH_ID).parquet(f"{path}/{name}")
 
 
 def append_changes(df: DataFrame, path: str, checkpoint: str, live: bool, interval: str) -> StreamingQuery:
@@ -89,13 +142,16 @@ def append_changes(df: DataFrame, path: str, checkpoint: str, live: bool, interv
     return with_trigger(writer, live, interval).start()
 
 
-def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current table of a change log: per key, the row of the highest batch."""
-    log = spark.read.parquet(path)
+def _latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_ID).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
 
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The current table of a change log: per key, the row of the highest batch."""
+    return _latest(read_changes(spark, path), keys, values)
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for a query started with the available-now trigger, surfacing its failure."""
     query.awaitTermination()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from demandlens.operators import counters, funnel, ingest, interest, people, quality, snapshots, waitlist
+from demandlens.operators import counters, funnel, ingest, interest, people, quality, snapshots, trends, waitlist
 from demandlens.plans import batch, jobs
 from demandlens.streaming import jobs as streams
 from tests.compare import diff
@@ -64,6 +64,7 @@ CASES = {
     "tracking_path_reconciliation": (batch.tracking_path_reconciliation, quality.PATH_RECONCILIATION_SQL),
     "visitor_funnel_report": (jobs.visitor_funnel_report, people.VISITOR_FUNNEL_SQL),
     "tracking_dedup_load": (jobs.tracking_dedup_load, jobs.CLEAN_TRACKING_SQL),
+    "signup_time_curve": (batch.signup_time_curve, trends.SIGNUP_TIME_CURVE_SQL),
     "stream_interest_counts": (streams.stream_interest_counts, interest.INTEREST_COUNTS_SQL),
     "stream_conversion_rate": (streams.stream_conversion_rate, interest.CONVERSION_RATE_SQL),
     "stream_tracking_feed": (streams.stream_tracking_feed, streams.STREAM_TRACKING_FEED_SQL),

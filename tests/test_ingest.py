@@ -5,12 +5,14 @@ domains, and the broken JSON bodies and junk counter values are deliberate.
 """
 
 import json
+import tempfile
 
 from pyspark.sql import functions as F
 
 from demandlens.functions import expressions as X
 from demandlens.operators import counters as C
 from demandlens.operators import ingest, snapshots
+from demandlens.plans.jobs import import_json_log
 from demandlens.sources import schemas
 from tests.rows import at
 
@@ -176,3 +178,21 @@ def test_remap_with_fallback(spark):
         out = ingest.remap_with_fallback(df, "product_id", lookup, out="mapped")
         assert sorted((r["event_id"], r["mapped"]) for r in out.collect()) == [
             (1, "A"), (2, "b"), (3, "c"), (4, "d"), (5, None), (6, "e"), (7, "A")]
+
+
+def test_text_after_a_json_document_makes_it_unreadable(spark):
+    """Made-up endings that close an array or an object around the document."""
+    endings = ["] x", "} x", "]", "}", ', "b": 2', ",{}", "] // x", "x"]
+    body, poll = '{"email": "a@example.com"}', '{"purchases": [], "emails": []}'
+    bodies = spark.createDataFrame([(i, body + e) for i, e in enumerate(["", " \n", *endings])], "id long, body string")
+    got = {r[0]: r[1] for r in bodies.select("id", X.json_string_field("body", "email")).collect()}
+    assert [got[i] for i in range(len(got))] == 2 * ["a@example.com"] + len(endings) * [None]
+    polls = [(1, i, 200, poll + e) for i, e in enumerate(["", " \n", *endings])]
+    read = snapshots.read_tracking_snapshots(spark.createDataFrame(polls, schemas.SNAPSHOTS)).collect()
+    assert [r.ok for r in sorted(read, key=lambda r: r.poll_id)] == 2 * [True] + len(endings) * [False]
+    folder = tempfile.mkdtemp(prefix="lines-")
+    lines = [(f'{{"event_id": {i}}}{e}',) for i, e in enumerate(["", " ", *endings])]
+    spark.createDataFrame(lines, "value string").write.text(f"{folder}/in")
+    log = import_json_log(spark, f"{folder}/in", f"{folder}/log", f"{folder}/unreadable")
+    assert sorted(r.event_id for r in log.collect()) == [0, 1]
+    assert spark.read.parquet(f"{folder}/unreadable").count() == len(endings)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlens.operators import funnel, ingest, interest, waitlist
-from demandlens.sources import schemas
+from demandlens.sources import schemas, versions
 from demandlens.sources.tables import path_exists
 from demandlens.streaming import jobs as streams
 from demandlens.streaming import sinks
@@ -48,12 +48,12 @@ def _same(a, b):
 
 def test_interest_counts_survive_restart(spark, split_feed):
     work, tracking = _run_in_two_halves(spark, split_feed, streams.start_interest_counts)
-    _same(spark.read.parquet(f"{work}/out"), interest.interest_counts(tracking))
+    _same(versions.read(spark, f"{work}/out"), interest.interest_counts(tracking))
 
 
 def test_conversion_rate_survives_restart(spark, split_feed):
     work, tracking = _run_in_two_halves(spark, split_feed, streams.start_conversion_rate)
-    _same(spark.read.parquet(f"{work}/out").select("experiment", "buy_clicks", "email_submissions"),
+    _same(versions.read(spark, f"{work}/out").select("experiment", "buy_clicks", "email_submissions"),
           interest.conversion_rate(tracking).select("experiment", "buy_clicks", "email_submissions"))
 
 
@@ -82,28 +82,22 @@ def test_dedup_emits_each_event_once(spark, split_feed):
 
 
 def test_attribution_survives_restart(spark, split_feed):
-    def start(stream, out, checkpoint):
-        return streams.start_attribute_signups(spark, stream, f"{out}-events", out, checkpoint)
-    work, tracking = _run_in_two_halves(spark, split_feed, start)
-    _same(sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["click_id", "product_id"]),
+    work, tracking = _run_in_two_halves(spark, split_feed, streams.start_attribute_signups)
+    _same(streams.attributed_signups(spark, f"{work}/out"),
           funnel.attribute_signups(tracking).select("event_id", "click_id", "product_id"))
 
 
 def test_running_quantity_is_revised_by_late_steps(spark, split_feed):
     def start(stream, out, checkpoint):
-        seeds = f"{out}-events/seeds"
-        if path_exists(spark, seeds):
-            sinks.compact_changes(spark, seeds, streams.SEED_KEYS, stopped=True)
-        return streams.start_running_quantity(spark, stream, f"{out}-events", out, checkpoint)
+        if path_exists(spark, out):
+            sinks.compact_changes(spark, f"{out}/{streams.SLICES}", streams.SLICE_KEYS, stopped=True)
+        return streams.start_running_quantity(stream, out, checkpoint)
     work, tracking = _run_in_two_halves(spark, split_feed, start)
-    _same(sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["experiment", "visit_id", "ts", "quantity"]),
-          funnel.running_quantity(tracking))
+    _same(streams.running_quantities(spark, f"{work}/out"), funnel.running_quantity(tracking))
 
 
 def test_hourly_counts_lose_no_event(spark, split_feed):
-    def start(stream, out, checkpoint):
-        return streams.start_windowed_interest(spark, stream, f"{out}-events", out, checkpoint)
-    work, tracking = _run_in_two_halves(spark, split_feed, start)
+    work, tracking = _run_in_two_halves(spark, split_feed, streams.start_windowed_interest)
     events = tracking.where(F.col("kind").isin("buy_click", "email_submission")).distinct()
     want = events.groupBy("experiment", F.date_trunc("hour", "ts").alias("window_start")).agg(
         F.count_if(F.col("kind") == "buy_click"), F.count_if(F.col("kind") == "email_submission"))
@@ -111,14 +105,20 @@ def test_hourly_counts_lose_no_event(spark, split_feed):
           want)
 
 
-def test_only_days_since_the_earliest_new_event_are_read(spark, split_feed):
-    from datetime import date
-    _, tracking = split_feed
-    store = tempfile.mkdtemp(prefix="store-")
-    streams._store(tracking, 0, store)
-    rows = streams.stored_since(spark, store, 0, tracking.columns, date(2025, 4, 20))
-    assert "PartitionFilters: [isnotnull(day" in rows._jdf.queryExecution().executedPlan().toString()
-    assert rows.count() == tracking.where("ts >= '2025-04-20'").count()
+def test_a_late_event_costs_no_more_than_its_own_slice(spark, split_feed):
+    """One late made-up click after the whole feed: a single slice is written again."""
+    from tests.rows import tracking_df, tracking_rows
+    work, tracking = _run_in_two_halves(spark, split_feed, streams.start_attribute_signups)
+    visit = tracking.where("kind = 'email_submission' and visit_id is not null and experiment is not null").first()
+    late = tracking_df(spark, tracking_rows([(-5, 0, visit.experiment, visit.visit_id, "buy_click", "p", None, None)]))
+    late.write.mode("append").parquet(f"{work}/feed")
+    stream = spark.readStream.schema(schemas.TRACKING).parquet(f"{work}/feed")
+    sinks.run(streams.start_attribute_signups(stream, f"{work}/out", f"{work}/checkpoint"))
+    log = sinks.read_changes(spark, f"{work}/out/{streams.SLICES}")
+    newest = log.agg(F.max("batch_id")).first()[0]
+    assert log.where(F.col("batch_id") == newest).count() == 1
+    _same(streams.attributed_signups(spark, f"{work}/out"),
+          funnel.attribute_signups(tracking.unionAll(late)).select("event_id", "click_id", "product_id"))
 
 
 def test_feed_survives_restart(spark, split_feed):
@@ -137,11 +137,17 @@ def test_compaction_keeps_the_current_result_and_the_stream_goes_on(spark, split
         sinks.run(streams.start_visit_stage(stream, f"{work}/out", f"{work}/checkpoint"))
         if i % 2:
             before = sinks.latest_rows(spark, f"{work}/out", keys, ["stage"]).collect()
+            early = sinks.latest_rows(spark, f"{work}/out", keys, ["stage"])
             for _ in range(2):
                 sinks.compact_changes(spark, f"{work}/out", keys, stopped=True)
-                log = spark.read.parquet(f"{work}/out")
+                log = sinks.read_changes(spark, f"{work}/out")
                 assert sorted(map(tuple, log.select(*keys, "stage").collect())) == sorted(map(tuple, before))
+            assert sorted(map(tuple, early.collect())) == sorted(map(tuple, before))
+            sinks.empty_compacted(spark, f"{work}/out", reader_seconds=0, stopped=True)
+            _same(sinks.read_changes(spark, f"{work}/out").select(*keys, "stage"), log.select(*keys, "stage"))
     _same(log.select(*keys, "stage"), funnel.visit_stage(tracking))
+    stored = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(f"{work}/out")
+    assert stored.where("stage is not null").count() == log.count()
 
 
 def test_requests_survive_restart_and_late_polls_never_win(spark, sf_small):
@@ -180,18 +186,14 @@ def test_late_click_re_attributes_an_earlier_submission(spark):
     for rows, want in zip(batches, expected):
         tracking_df(spark, tracking_rows(rows)).write.mode("append").parquet(f"{work}/feed")
         stream = spark.readStream.schema(schemas.TRACKING).parquet(f"{work}/feed")
-        sinks.run(streams.start_attribute_signups(spark, stream, f"{work}/store", f"{work}/out", f"{work}/ck"))
-        got = sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["click_id", "product_id"]).collect()
+        sinks.run(streams.start_attribute_signups(stream, f"{work}/out", f"{work}/ck"))
+        got = streams.attributed_signups(spark, f"{work}/out").collect()
         assert {r["event_id"]: (r["click_id"], r["product_id"]) for r in got} == want
 
 
 def test_double_click_alerts_survive_restart(spark, split_feed):
-    def start(stream, out, checkpoint):
-        return streams.start_double_click_alerts(spark, stream, f"{out}-events", out, checkpoint)
-    work, tracking = _run_in_two_halves(spark, split_feed, start)
-    current = sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["prev_click_id", "gap_ms", "is_double"])
-    _same(current.where(F.col("is_double")).select("event_id", "prev_click_id", "gap_ms"),
-          funnel.double_click_report(tracking))
+    work, tracking = _run_in_two_halves(spark, split_feed, streams.start_double_click_alerts)
+    _same(streams.double_clicks(spark, f"{work}/out"), funnel.double_click_report(tracking))
 
 
 def test_late_click_makes_an_alert_stale(spark):
@@ -204,7 +206,6 @@ def test_late_click_makes_an_alert_stale(spark):
     for rows, want in zip(batches, expected):
         tracking_df(spark, tracking_rows(rows)).write.mode("append").parquet(f"{work}/feed")
         stream = spark.readStream.schema(schemas.TRACKING).parquet(f"{work}/feed")
-        sinks.run(streams.start_double_click_alerts(spark, stream, f"{work}/store", f"{work}/out", f"{work}/ck"))
-        current = sinks.latest_rows(spark, f"{work}/out", ["event_id"], ["prev_click_id", "gap_ms", "is_double"])
-        got = {r["event_id"]: (r["prev_click_id"], r["gap_ms"]) for r in current.where(F.col("is_double")).collect()}
+        sinks.run(streams.start_double_click_alerts(stream, f"{work}/out", f"{work}/ck"))
+        got = {r["event_id"]: (r["prev_click_id"], r["gap_ms"]) for r in streams.double_clicks(spark, f"{work}/out").collect()}
         assert got == want
