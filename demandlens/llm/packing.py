@@ -104,19 +104,20 @@ def pack(docs: DataFrame, cluster: Column | str, length: Column | None = None, c
     copies gathers in one task, and repeated rows are packed as often as they occur.
     """
     size = F.coalesce(F.length("text") if length is None else length, F.lit(0)).cast("int")
-    texts = ["text"] if length is None else []
+    # Pieces find their text again by the document's id and a hash of its text.
+    mark = F.xxhash64("text") if length is None else F.lit(0).cast("long")
     stored = settle(docs.select(
-        "doc_id", *texts, size.alias("size"), F.col("source").alias("source"),
+        "doc_id", mark.alias("mark"), size.alias("size"), F.col("source").alias("source"),
         (F.col(cluster) if isinstance(cluster, str) else cluster).alias("cluster"),
         F.monotonically_increasing_id().alias("at")), "items")
     blocks = max(1, -(-stored.count() // BLOCK_ROWS))
-    dealt = stored.drop(*texts).withColumn("block", F.pmod(F.xxhash64("at"), F.lit(blocks)))
+    dealt = stored.withColumn("block", F.pmod(F.xxhash64("at"), F.lit(blocks)))
     whole = dealt.where(F.col("size") >= capacity).select(
-        "at", "doc_id", F.explode(F.expr(f"sequence(0, size div {capacity} - 1)")).alias("piece")).select(
-        "at", "doc_id", (F.col("piece") * capacity).alias("start"), F.lit(capacity).alias("length"),
+        "at", "doc_id", "mark", F.explode(F.expr(f"sequence(0, size div {capacity} - 1)")).alias("piece")).select(
+        "doc_id", "mark", (F.col("piece") * capacity).alias("start"), F.lit(capacity).alias("length"),
         F.concat_ws("-", F.lit("full"), "at", "piece").alias("bin"), F.lit(0).alias("place"))
     rest = dealt.where((F.col("size") % capacity > 0) | (F.col("size") == 0)).select(
-        "doc_id", "at", "block", (F.col("size") - F.col("size") % capacity).alias("start"),
+        "doc_id", "mark", "at", "block", (F.col("size") - F.col("size") % capacity).alias("start"),
         (F.col("size") % capacity).alias("length"),
         F.when(F.col("source").isNotNull(), F.xxhash64("source", F.pmod(F.xxhash64("at", F.lit(1)), F.lit(per_source))))
         .alias("source_key"),
@@ -129,13 +130,18 @@ def pack(docs: DataFrame, cluster: Column | str, length: Column | None = None, c
         groups = [tuple(x for x in own if x) for own in zip(*keys)]
         placed = best_fit(rows["length"].to_pylist(), groups, capacity)
         block = rows["block"][0]
-        return (rows.select(["at", "doc_id", "start", "length"])
+        return (rows.select(["doc_id", "mark", "start", "length"])
                 .append_column("bin", pa.array([f"{block}-{n}" for n, _ in placed], pa.string()))
                 .append_column("place", pa.array([place for _, place in placed], pa.int32())))
 
     pieces = whole.unionAll(rest.groupBy("block").applyInArrow(
-        fill, "at long, doc_id long, start int, length int, bin string, place int"))
-    if texts:
-        piece = F.coalesce(F.substring("text", F.col("start") + 1, F.col("length")), F.lit(""))
-        pieces = pieces.join(stored.select("at", "text"), "at").withColumn("text", piece)
-    return pieces.drop("at")
+        fill, "doc_id long, mark long, start int, length int, bin string, place int"))
+    if length is not None:
+        return pieces.drop("mark")
+    # Without nulls both sides are dealt out alike, so each text moves once.
+    keyed = lambda rows: rows.withColumn("id", F.coalesce("doc_id", F.lit(0))).withColumn("no_id", F.col("doc_id").isNull())
+    texts = keyed(docs.select("doc_id", mark.alias("mark"), "text")).groupBy("id", "no_id", "mark").agg(
+        F.first("text").alias("text"))
+    piece = F.coalesce(F.substring("text", F.col("start") + 1, F.col("length")), F.lit(""))
+    return keyed(pieces).join(texts, ["id", "no_id", "mark"]).select(
+        "doc_id", "start", "length", "bin", "place", piece.alias("text"))
