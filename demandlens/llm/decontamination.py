@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import settle
+from demandlens.llm.storage import passing, settle
 
 #: Words of a segment, beyond which a new one begins; bounds a task's memory.
 SEGMENT_WORDS = 2_000_000
@@ -229,6 +229,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
 
     Rows that share an id share the verdict.
     """
-    bad = find_passages(build_index(docs), items, window, slop=0).where("n_hit > 0").select(
-        F.col("doc_id").alias("_id")).distinct()
+    with passing(docs.sparkSession):
+        found = find_passages(build_index(docs), items, window, slop=0).where("n_hit > 0")
+        bad = settle(found.select(F.col("doc_id").alias("_id")).distinct(), "contaminated", keep=True)
     return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]), "left_anti")

@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.session import scratch_path
+from demandlens.sources.tables import remove_own_folder
+
+
+_passing: list[list[str]] = []
 
 
-def settle(df: DataFrame, label: str) -> DataFrame:
+def settle(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table.
 
     What follows reads files instead of recomputing ``df``, so a lost executor
-    costs a re-read and every reader sees the same rows.
+    costs a re-read and every reader sees the same rows.  With ``keep`` the table
+    outlives a surrounding :func:`passing` block.
     """
     path = scratch_path(df.sparkSession, label)
+    if _passing and not keep:
+        _passing[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables settled inside the block when it ends, to free their room early."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for path in _passing.pop():
+            remove_own_folder(spark, path)
