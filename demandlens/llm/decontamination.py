@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import passing, settle
+from demandlens.sources.scratch import passing, settle
 
 #: Words of a segment, beyond which a new one begins; bounds a task's memory.
 SEGMENT_WORDS = 2_000_000

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import settle
+from demandlens.sources.scratch import settle
 
 #: Pieces that one task packs at a time, about.
 BLOCK_ROWS = 20_000

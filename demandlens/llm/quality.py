@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import settle
+from demandlens.sources.scratch import settle
 
 #: Rows of the sample on which the rules are timed.
 SAMPLE_ROWS = 2_000

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.llm.decontamination import split_words
-from demandlens.llm.storage import settle
+from demandlens.sources.scratch import settle
 
 #: Terms of a segment, beyond which a new one begins; bounds a task's memory.
 SEGMENT_TERMS = 4_000_000

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import settle
+from demandlens.sources.scratch import settle
 
 #: Shorter lines may repeat: headings, list marks, closing brackets.
 MIN_LENGTH = 10

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import settle
+from demandlens.sources.scratch import settle
 
 #: Rows of one ordering task, about.
 BLOCK_ROWS = 20_000

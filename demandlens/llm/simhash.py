@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.components import connected_components
-from demandlens.llm.storage import settle
+from demandlens.operators.components import connected_components
+from demandlens.sources.scratch import settle
 
 BITS = 64
 HASH_SEED = 42

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.storage import settle
+from demandlens.sources.scratch import settle
 
 #: Words that one task searches, about.
 CELL_WORDS = 40_000

@@ -1,6 +1,6 @@
 import random
 
-from demandlens.llm.components import connected_components
+from demandlens.operators.components import connected_components
 from demandlens.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_fingerprints
 
 DOCS = "doc_id long, text string, _id string"
