@@ -6,6 +6,8 @@ code generation on the executors; no Python function is evaluated per row.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,6 +99,11 @@ def clean_email(address: str | Column) -> Column:
     return F.regexp_replace(no_breaks, r"\A[\t\n\f\r ]+|[\t\n\f\r ]++\z", "")
 
 
+def address_key(address: str | Column) -> Column:
+    """What makes two typed addresses the same: the cleaned text, without ASCII case."""
+    return F.translate(clean_email(address), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def request_outcome(status: str | Column = "status") -> Column:
     """ok for 2xx, network_error when no response came back, else http_error."""
     s = col_(status)

@@ -6,10 +6,13 @@ joins as one row, and copies of an event never count twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions import expressions as X
+from demandlens.operators.components import connected_components
 from demandlens.operators.events import position_key
 
 
@@ -72,6 +75,52 @@ def audience_overlap(tracking: DataFrame, visits: DataFrame) -> DataFrame:
                        X.rate("shared_visitors", union).alias("overlap"))
 
 
+def link_visits(tracking: DataFrame, visits: DataFrame) -> DataFrame:
+    """The person behind every visit: visits that share a browser or an address, also through others.
+
+    Returns ``visit_id`` and ``person_id``, the smallest visit of the person.  Browsers and
+    addresses are nodes of the graph themselves, so one that very many visits share costs
+    one link for each, not one for each pair.
+    """
+    seen = tracking.where("visit_id is not null").select("visit_id").distinct()
+    # Visits sort before what links them, so a person's smallest node is a visit.
+    node = F.concat(F.lit("0"), "visit_id").alias("a")
+    browser = F.concat(F.lit("1"), F.col("visitor_id").cast("string")).alias("b")
+    key = X.address_key("email")
+    address = F.concat(F.lit("2"), key).alias("b")
+    left = tracking.where(X.is_submission("kind") & F.col("visit_id").isNotNull() & X.is_valid_email(key))
+    links = seen.join(visits.select("visit_id", "visitor_id"), "visit_id").select(node, browser).unionAll(
+        left.select(node, address))
+    people = connected_components(links).where("node like '0%'").select(
+        F.expr("substring(node, 2)").alias("visit_id"), F.expr("substring(root, 2)").alias("_person"))
+    return seen.join(people, "visit_id", "left").select("visit_id", F.coalesce("_person", "visit_id").alias("person_id"))
+
+
+def stored_records(tracking: DataFrame, event_log: DataFrame, requests: DataFrame) -> DataFrame:
+    """The records of all three tracking paths, one for each event, with the address that each holds."""
+    columns = ["event_id", "ts", "experiment", "visit_id", "stored_address"]
+    sources = {"tracking": tracking.withColumn("stored_address", F.col("email")),
+               "event_log": event_log.select("*", F.col("name").alias("experiment"), F.col("content").alias("stored_address")),
+               "requests": requests.withColumn("stored_address", X.json_string_field("body", "email"))}
+    return reduce(DataFrame.unionAll, [rows.select(F.lit(name).alias("source"), *columns).distinct()
+                                       for name, rows in sources.items()])
+
+
+def subscriber_data(records: DataFrame, asked: DataFrame) -> DataFrame:
+    """All that is stored about the people who ask with their ``email``: an answer for each address.
+
+    A record belongs to an address if it holds it, or if its visit has a record that
+    does.  Other people's addresses in the same visit are left out.
+    """
+    people = asked.select(X.address_key("email").alias("address")).where("address like '%@%'").distinct()
+    keyed = records.withColumn("_key", X.address_key("stored_address"))
+    holding = keyed.join(people, F.col("_key") == F.col("address"))
+    owned = holding.where("visit_id is not null").select("address", "visit_id").distinct()
+    columns = ["address", "source", "event_id", "ts", "experiment", "visit_id",
+               F.when(F.col("_key") == F.col("address"), F.col("stored_address")).alias("stored_address")]
+    return keyed.join(owned, "visit_id").select(*columns).unionAll(holding.where("visit_id is null").select(*columns))
+
+
 # Expected results as SQL (DuckDB, over views named after the feeds).
 
 VISITOR_FUNNEL_SQL = """

@@ -8,7 +8,6 @@ schema.  Writes never overwrite their inputs; a rerun is safe.
 
 from __future__ import annotations
 
-import string
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -291,11 +290,6 @@ def visitor_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_folder(spark, path, VISITOR_REPORT)
 
 
-def _address_key(column: str) -> F.Column:
-    """What makes two typed addresses the same: the cleaned text, without ASCII case."""
-    return F.translate(X.clean_email(column), string.ascii_uppercase, string.ascii_lowercase)
-
-
 def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -> DataFrame:
     """Null the addresses in ``requests(email)`` wherever the clean tracking table holds them.
 
@@ -304,9 +298,9 @@ def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -
     changes nothing.  The old files are left for readers that started earlier: call
     ``versions.empty_superseded`` when those have finished, or the addresses stay there.
     """
-    wanted = requests.select(_address_key("email").alias("_key")).where("_key != ''").distinct()
+    wanted = requests.select(X.address_key("email").alias("_key")).where("_key != ''").distinct()
     stored = versions.read(spark, table_path, CLEAN_TRACKING)
-    keyed = stored.withColumn("_key", _address_key("email"))
+    keyed = stored.withColumn("_key", X.address_key("email"))
     days = [r[DAY] for r in keyed.where("email is not null").join(wanted, "_key", "left_semi")
             .select(DAY).distinct().collect()]
     if days:
