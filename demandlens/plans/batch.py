@@ -318,16 +318,6 @@ def signup_time_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.signup_time_curve(_read(spark, tables_dir, "tracking"))
 
 
-def conversion_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each experiment's conversion up to each day, with bounds that allow looking every day."""
-    return trends.conversion_monitor(_read(spark, tables_dir, "tracking"))
-
-
-def demand_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The periods in which each experiment's daily demand kept its level."""
-    return trends.demand_shifts(_read(spark, tables_dir, "tracking"))
-
-
 def link_visits_to_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every visit with the person behind it, found by shared browsers and addresses."""
     return people.link_visits(_read(spark, tables_dir, "tracking"), _read(spark, tables_dir, "visits"))

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from demandlens.operators import trends
-from demandlens.plans import batch, summaries
+from demandlens.plans import summaries
+from demandlens.plans import trends as daily
 from demandlens.sources import versions
 from demandlens.sources.tables import read_table
 from tests.compare import duckdb_result
@@ -90,7 +91,7 @@ def test_running_totals_equal_those_of_the_visits(spark, data_root, tables):
           FROM v WHERE c IS NOT NULL GROUP BY ALL)
     SELECT experiment, day, (sum(n) OVER w)::BIGINT, (sum(k) OVER w)::BIGINT FROM d
     WINDOW w AS (PARTITION BY experiment ORDER BY day)"""
-    got = batch.conversion_monitor(spark, f"{data_root}/{tables}").collect()
+    got = daily.conversion_monitor(spark, f"{data_root}/{tables}").collect()
     assert sorted(tuple(r)[:4] for r in got) == sorted(duckdb_result(f"{data_root}/{tables}", sql)[1])
     assert all(r.rate_low <= r.conversion_rate <= r.rate_high for r in got)
 
