@@ -3,7 +3,8 @@
 Each job has a library form that takes DataFrames and output paths, and a form
 of ``(spark, tables_dir)`` that reads the feeds, writes below the session's
 shared checkpoint folder and returns what it stored, read back with a fixed
-schema.  Writes never overwrite their inputs; a rerun is safe.
+schema.  Writes never overwrite what is stored: reports and counters become a new
+version of their table (:mod:`demandlens.sources.versions`), exports need new folders.
 """
 
 from __future__ import annotations
@@ -110,8 +111,8 @@ def import_counters(spark: SparkSession, stores: DataFrame, counters: DataFrame,
     The initialisation is idempotent, so running the job on its own output
     stores the same table and returns the same rows.
     """
-    C.init_counters(stores, counters).write.mode("overwrite").parquet(counters_out)
-    return C.read_counters(read_folder(spark, counters_out, schemas.COUNTERS))
+    versions.write(C.init_counters(stores, counters), counters_out)
+    return C.read_counters(versions.read(spark, counters_out, schemas.COUNTERS))
 
 
 def stored_counter_import(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,8 +171,8 @@ def experiment_funnel(tracking: DataFrame) -> DataFrame:
 
 def write_funnel_report(spark: SparkSession, tracking: DataFrame, report_path: str) -> DataFrame:
     """Write the funnel report, replacing the previous one, and read it back."""
-    experiment_funnel(tracking).write.mode("overwrite").parquet(report_path)
-    return read_folder(spark, report_path, FUNNEL_REPORT)
+    versions.write(experiment_funnel(tracking), report_path)
+    return versions.read(spark, report_path, FUNNEL_REPORT)
 
 
 def experiment_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,10 +196,13 @@ NOTICE_REJECTS = T.StructType([
 
 
 def export_restock_notices(spark: SparkSession, tracking: DataFrame, list_path: str, rejects_path: str) -> DataFrame:
-    """Write the notice list partitioned by experiment and the rejects beside it; return the list."""
+    """Write the notice list partitioned by experiment and the rejects beside it; return the list.
+
+    Both folders must be new.
+    """
     accepted, rejected = waitlist.restock_notice_list(tracking)
-    with_exact(accepted, "experiment").write.mode("overwrite").partitionBy("experiment").parquet(list_path)
-    rejected.write.mode("overwrite").parquet(rejects_path)
+    with_exact(accepted, "experiment").write.partitionBy("experiment").parquet(list_path)
+    rejected.write.parquet(rejects_path)
     return read_partitioned(spark, list_path, NOTICE_LIST, "experiment")
 
 
@@ -281,13 +285,17 @@ VISITOR_REPORT = T.StructType([
 ])
 
 
+def write_visitor_report(spark: SparkSession, tracking: DataFrame, visits: DataFrame, report_path: str) -> DataFrame:
+    """Write the report of visitors, replacing the previous one, and read it back."""
+    versions.write(people.visitor_funnel(tracking, visits), report_path)
+    return versions.read(spark, report_path, VISITOR_REPORT)
+
+
 def visitor_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the per-experiment report of visitors, replacing the previous one, and read it back."""
+    """Write the per-experiment report of visitors and read it back."""
     ensure_utc(spark)
-    path = scratch_path(spark, "visitor_report")
-    report = people.visitor_funnel(read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "visits"))
-    report.write.mode("overwrite").parquet(path)
-    return read_folder(spark, path, VISITOR_REPORT)
+    return write_visitor_report(spark, read_table(spark, tables_dir, "tracking"), read_table(spark, tables_dir, "visits"),
+                                scratch_path(spark, "visitor_report"))
 
 
 def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -> DataFrame:
@@ -295,8 +303,9 @@ def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -
 
     No event is lost, so counts stay the same.  Only days with such an address are
     written again, without it, and come into force by a single switch; running it again
-    changes nothing.  The old files are left for readers that started earlier: call
-    ``versions.empty_superseded`` when those have finished, or the addresses stay there.
+    changes nothing.  The old files are left for readers that started earlier, and the
+    addresses with them: call ``versions.remove_superseded`` when those have finished,
+    and delete the folders of earlier runs that it returns.
     """
     wanted = requests.select(X.address_key("email").alias("_key")).where("_key != ''").distinct()
     stored = versions.read(spark, table_path, CLEAN_TRACKING)

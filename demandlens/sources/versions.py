@@ -1,6 +1,6 @@
 """Tables that change by a single switch, so that nobody ever meets half a change.
 
-A table is a folder.  Its rows lie in data folders (``write=<id>``), which are never
+A table is a folder.  Its rows lie in data folders (``write=<run>-<id>``), which are never
 changed once a version lists them, by partition if the table has any.  A version is
 a small numbered file in ``_versions`` that names the data folders of the table; the
 highest number counts.  A writer writes new data folders beside the old ones and
@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from demandlens.sources.tables import folder_times
+from demandlens.sources.tables import RUN, folder_times, remove_own_folder
 
 VERSIONS = "_versions"
 WRITE = "write"
@@ -58,9 +58,9 @@ def _numbers(spark: SparkSession, path: str) -> dict[int, float]:
     return {int(name): at for name, at in folder_times(spark, f"{path}/{VERSIONS}").items() if name.isdigit()}
 
 
-def current(spark: SparkSession, path: str) -> Version:
-    """The version that counts now."""
-    number = max(_numbers(spark, path), default=0)
+def current(spark: SparkSession, path: str, at: float | None = None) -> Version:
+    """The version that counts now, or counted at the time ``at``."""
+    number = max((n for n, made in _numbers(spark, path).items() if at is None or made <= at), default=0)
     return _version(spark, path, number) if number else Version(0, {}, {})
 
 
@@ -93,7 +93,7 @@ def write(rows: DataFrame, path: str, partition: str | None = None, replaced: Co
     """
     spark = rows.sparkSession
     old = current(spark, path)
-    folder = f"{WRITE}={uuid.uuid4().hex}"
+    folder = f"{WRITE}={RUN}-{uuid.uuid4().hex}"
     writer = rows.write.partitionBy(partition) if partition else rows.write
     writer.parquet(f"{path}/{folder}")
     new = ({name: folder for name in folder_times(spark, f"{path}/{folder}") if name.startswith(f"{partition}=")}
@@ -114,11 +114,13 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None, ver
     return rows.select(schema.fieldNames()) if schema else rows.drop(WRITE)
 
 
-def empty_superseded(spark: SparkSession, path: str, reader_seconds: float = 3600) -> None:
-    """Overwrite with nothing the rows that no version of the last ``reader_seconds`` lists.
+def remove_superseded(spark: SparkSession, path: str, reader_seconds: float = 3600) -> list[str]:
+    """Delete the files of this run that no version of the last ``reader_seconds`` lists.
 
-    Call it when readers that started longer ago have finished.  That includes what
-    interrupted writers left behind, so no writer should have been at work for longer.
+    Call it when readers that started longer ago have finished.  Returns the folders of
+    earlier runs that are as useless, with what interrupted writers left behind.  They
+    are not touched: whoever owns the table decides about them.  No writer should have
+    been at work for longer than ``reader_seconds``.
     """
     since = time.time() - reader_seconds
     numbers = _numbers(spark, path)
@@ -126,13 +128,18 @@ def empty_superseded(spark: SparkSession, path: str, reader_seconds: float = 360
     # A version counts until the next one is made.
     used = {(f, name) for n in numbers if n == newest or numbers.get(n + 1, since) > since
             for name, f in _version(spark, path, n).folders.items()}
-    nothing = spark.createDataFrame([], "emptied boolean")
+    others = []
     for folder, changed in folder_times(spark, path).items():
         if not folder.startswith(f"{WRITE}=") or changed > since or (folder, "") in used:
             continue
         parts = {name for f, name in used if f == folder}
         for name in {n for n in folder_times(spark, f"{path}/{folder}") if "=" in n} - parts if parts else [""]:
-            nothing.write.mode("overwrite").parquet(f"{path}/{folder}/{name}".rstrip("/"))
+            unused = f"{path}/{folder}/{name}".rstrip("/")
+            if folder.startswith(f"{WRITE}={RUN}-"):
+                remove_own_folder(spark, unused)
+            else:
+                others.append(unused)
+    return others
 
 
 def remove_own(spark: SparkSession, path: str, version: Version) -> None:

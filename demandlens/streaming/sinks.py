@@ -5,9 +5,9 @@
 * Complete outputs (small aggregate tables) are written whole per batch, each as a
   new version of the result table, so that it can be read at any moment.
 * Update outputs are kept as a change log: each micro-batch's changed rows are
-  written to ``<path>/period=<p>/batch_id=<n>`` (a replayed batch overwrites its
-  own folder, so replays are idempotent); the current table is the latest row per
-  key.  :func:`compact_changes` reduces the older batches to such rows, in a
+  written to ``<path>/period=<p>/batch_id=<n>/run=<run>``; the current table is the
+  latest row per key.  A batch that is replayed after a restart is stored again beside
+  what the stopped run wrote of it: the rows are the same, so the table is too.  :func:`compact_changes` reduces the older batches to such rows, in a
   versioned table in the same folder that says which batches it stands for.
 """
 
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from demandlens.sources import versions
-from demandlens.sources.tables import folder_names, folder_times
+from demandlens.sources.tables import RUN, folder_names, remove_own_folder
 
 BATCH_ID = "batch_id"
+RUN_ID = "run"
 # Micro-batches are kept in periods, which are compacted as a whole.
 PERIOD = "period"
 PERIOD_BATCHES = 1000
@@ -71,7 +72,8 @@ def replace_table(df: DataFrame, path: str, checkpoint: str, live: bool, interva
 
 def write_changes(changed: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch's changed rows to a change log."""
-    changed.write.mode("overwrite").parquet(f"{path}/{PERIOD}={batch_id // PERIOD_BATCHES}/{BATCH_ID}={batch_id}")
+    batch = f"{path}/{PERIOD}={batch_id // PERIOD_BATCHES}/{BATCH_ID}={batch_id}"
+    changed.write.mode("append").parquet(f"{batch}/{RUN_ID}={RUN}")
 
 
 def _batches(spark: SparkSession, path: str, after: int) -> dict[int, str]:
@@ -86,14 +88,15 @@ def _batches(spark: SparkSession, path: str, after: int) -> dict[int, str]:
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a change log that count, each with its ``batch_id``.
 
-    Rows from before the last compaction are there once for each key.
+    Rows from before the last compaction are there once for each key, those of a
+    replayed batch once for each run that wrote it.
     """
     base = versions.current(spark, path)
     after = base.note.get(BATCH_ID, -1)
     recent = _batches(spark, path, after)
     parts = []
     if recent:
-        parts.append(spark.read.option("basePath", path).parquet(*[f"{path}/{b}" for b in recent.values()]).drop(PERIOD)
+        parts.append(spark.read.option("basePath", path).parquet(*[f"{path}/{b}" for b in recent.values()]).drop(PERIOD, RUN_ID)
                      .withColumn(BATCH_ID, F.col(BATCH_ID).cast("long")))
     if base.folders:
         parts.append(versions.read(spark, path, version=base).withColumn(BATCH_ID, F.lit(after).cast("long")))
@@ -105,7 +108,7 @@ def compact_changes(spark: SparkSession, path: str, keys: Sequence[str], stopped
 
     The rows become a versioned table that replaces the batches by a single switch:
     an interrupted run changes nothing, and readers that started earlier go on with
-    the old files until :func:`empty_compacted` is called.  The newest batch is left
+    the old files until :func:`remove_compacted` is called.  The newest batch is left
     alone, as a restarted stream may write it again, unless the stream has ``stopped``
     with all its batches finished.
     """
@@ -117,20 +120,22 @@ def compact_changes(spark: SparkSession, path: str, keys: Sequence[str], stopped
     versions.write(_latest(log, keys, [c for c in log.columns if c not in (*keys, BATCH_ID)]), path, **{BATCH_ID: through})
 
 
-def empty_compacted(spark: SparkSession, path: str, reader_seconds: float = 3600, stopped: bool = False) -> None:
-    """Overwrite with nothing what compactions have replaced, once no earlier reader uses it.
+def remove_compacted(spark: SparkSession, path: str, reader_seconds: float = 3600) -> list[str]:
+    """Delete what compactions have replaced of this run's files, once no earlier reader uses it.
 
-    Batches go by whole periods; the period that the stream still writes to is left
-    alone unless it has ``stopped``.
+    Returns the folders of earlier runs that have been replaced too; whoever owns the
+    log decides about them.
     """
-    versions.empty_superseded(spark, path, reader_seconds)
-    through = versions.current(spark, path).note.get(BATCH_ID, -1)
-    nothing = spark.createDataFrame([], f"{BATCH_ID} long, emptied boolean")
-    for name, changed in folder_times(spark, path).items():
-        period = int(name.partition("=")[2]) if name.startswith(f"{PERIOD}=") else None
-        if period is not None and changed <= time.time() - reader_seconds and (
-                (period + 1) * PERIOD_BATCHES <= through + 1 or stopped and not _batches(spark, path, through)):
-            nothing.write.mode("overwrite").partitionBy(BATCH_ID).parquet(f"{path}/{name}")
+    others = versions.remove_superseded(spark, path, reader_seconds)
+    # Readers of the last ``reader_seconds`` began with this compaction or a later one.
+    through = versions.current(spark, path, time.time() - reader_seconds).note.get(BATCH_ID, -1)
+    for number, name in _batches(spark, path, -1).items():
+        if number <= through:
+            if folder_names(spark, f"{path}/{name}") == [f"{RUN_ID}={RUN}"]:
+                remove_own_folder(spark, f"{path}/{name}")
+            else:
+                others.append(f"{path}/{name}")
+    return others
 
 
 def append_changes(df: DataFrame, path: str, checkpoint: str, live: bool, interval: str) -> StreamingQuery:

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from demandlens.plans import jobs
-from demandlens.sources import schemas
+from demandlens.sources import schemas, versions
 from demandlens.sources.tables import append_event_log, read_event_log_folder, read_table
 
 
@@ -46,9 +46,9 @@ def test_counter_import_is_idempotent(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="counters-")
     stores, counters = read_table(spark, odd_dir, "stores"), read_table(spark, odd_dir, "counters")
     first = sorted(map(tuple, jobs.import_counters(spark, stores, counters, f"{root}/a").collect()), key=str)
-    stored = spark.read.schema(schemas.COUNTERS).parquet(f"{root}/a")
-    second = sorted(map(tuple, jobs.import_counters(spark, stores, stored, f"{root}/b").collect()), key=str)
+    stored = versions.read(spark, f"{root}/a", schemas.COUNTERS)
+    second = sorted(map(tuple, jobs.import_counters(spark, stores, stored, f"{root}/a").collect()), key=str)
     assert first == second
     table_a = sorted(map(tuple, stored.collect()), key=str)
-    table_b = sorted(map(tuple, spark.read.schema(schemas.COUNTERS).parquet(f"{root}/b").collect()), key=str)
+    table_b = sorted(map(tuple, versions.read(spark, f"{root}/a", schemas.COUNTERS).collect()), key=str)
     assert table_a == table_b

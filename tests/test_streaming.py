@@ -143,13 +143,33 @@ def test_compaction_keeps_the_current_result_and_the_stream_goes_on(spark, split
                 log = sinks.read_changes(spark, f"{work}/out")
                 assert sorted(map(tuple, log.select(*keys, "stage").collect())) == sorted(map(tuple, before))
             assert sorted(map(tuple, early.collect())) == sorted(map(tuple, before))
-            sinks.empty_compacted(spark, f"{work}/out", reader_seconds=0, stopped=True)
+            assert sinks.remove_compacted(spark, f"{work}/out") == []
+            assert sorted(map(tuple, early.collect())) == sorted(map(tuple, before))
+            assert sinks.remove_compacted(spark, f"{work}/out", reader_seconds=0) == []
             _same(sinks.read_changes(spark, f"{work}/out").select(*keys, "stage"), log.select(*keys, "stage"))
     _same(log.select(*keys, "stage"), funnel.visit_stage(tracking))
     stored = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(f"{work}/out")
     assert stored.where("stage is not null").count() == log.count()
 
 
+def test_a_replayed_batch_leaves_what_the_stopped_run_wrote(spark, monkeypatch):
+    log = tempfile.mkdtemp(prefix="replay-") + "/log"
+    first, second = (spark.createDataFrame(rows, "k string, v int") for rows in ([("a", 1), ("b", 1)], [("a", 2)]))
+    sinks.write_changes(first, log, 0)
+    sinks.write_changes(second.limit(0), log, 1)
+    monkeypatch.setattr(sinks, "RUN", "later")
+    for _ in range(2):
+        sinks.write_changes(second, log, 1)
+    sinks.write_changes(first.where("k = 'b'"), log, 2)
+    current = [("a", 2), ("b", 1)]
+    assert sorted(map(tuple, sinks.latest_rows(spark, log, ["k"], ["v"]).collect())) == current
+    sinks.compact_changes(spark, log, ["k"], stopped=True)
+    left = sinks.remove_compacted(spark, log, reader_seconds=0)
+    assert sorted(left) == [f"{log}/period=0/batch_id={n}" for n in (0, 1)]
+    assert spark.read.parquet(left[0]).count() + spark.read.parquet(left[1]).count() == 4
+    assert sorted(map(tuple, sinks.latest_rows(spark, log, ["k"], ["v"]).collect())) == current
+
+
 def test_requests_survive_restart_and_late_polls_never_win(spark, sf_small):
     work = tempfile.mkdtemp(prefix="requests-")
     requests = spark.read.schema(schemas.REQUESTS).parquet(f"{sf_small}/requests.parquet")

@@ -1,6 +1,7 @@
 """Versioned tables: readers finish, and a writer stopped anywhere loses nothing."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,13 +54,30 @@ def test_a_stopped_change_can_be_repeated(spark, table, monkeypatch, change, ste
     after = rows(run())
     assert after != stored and len(after) == len(stored) + (change == "merge")
     assert rows(before) == stored and rows(run()) == after
-    versions.empty_superseded(spark, table, reader_seconds=0)
+    assert versions.remove_superseded(spark, table, reader_seconds=0) == []
     assert rows(jobs.read_clean_tracking(spark, table)) == after
     if change == "erase":
         files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(table)
         assert files.where("email = 'a@example.com'").count() == 0 and files.where("email = 'b@example.com'").count() == 1
 
 
+def test_files_of_earlier_runs_are_named_and_not_touched(spark, table, monkeypatch):
+    before = jobs.read_clean_tracking(spark, table)
+    stored = rows(before)
+    old = {f"{table}/{folder}/{day}" for day, folder in versions.current(spark, table).folders.items()}
+    monkeypatch.setattr(versions, "RUN", "later")
+    jobs.erase_addresses(spark, table, spark.createDataFrame([("a@example.com",)], "email string"))
+    left = {f"{table}/{folder}/{day}" for day, folder in versions.current(spark, table).folders.items()}
+    unused = versions.remove_superseded(spark, table, reader_seconds=0)
+    assert unused and all(any(day.startswith(f) for f in unused) for day in old - left)
+    assert rows(before) == stored
+    jobs.erase_addresses(spark, table, spark.createDataFrame([("b@example.com",)], "email string"))
+    assert versions.remove_superseded(spark, table) == []
+    kept = len(list(Path(table).glob("write=later*")))
+    versions.remove_superseded(spark, table, reader_seconds=0)
+    assert len(list(Path(table).glob("write=later*"))) == kept - 1 and rows(before) == stored
+
+
 def test_only_replaced_partitions_are_written(spark, table):
     old = versions.current(spark, table).folders
     jobs.merge_tracking_batch(spark, table, late_batch(spark).where("event_id = 90"))
