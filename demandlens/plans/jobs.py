@@ -21,10 +21,12 @@ from demandlens.operators import ingest, people, quality, snapshots, waitlist
 from demandlens.operators.events import distinct_events, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas, versions
-from demandlens.sources.tables import (JSON_TIMESTAMP, append_event_log, path_exists, read_event_log_folder, read_folder,
-                                       read_partitioned, read_table, remove_own_folder, with_exact)
+from demandlens.sources.tables import (ID_FILTERS, JSON_TIMESTAMP, append_event_log, path_exists, read_event_log_folder,
+                                       read_folder, read_partitioned, read_table, remove_own_folder, with_exact)
 
 DAY = "day"
+#: A batch of at most so many new records is looked up by its ids, a larger one by its days.
+LOOKED_UP_IDS = 1_000
 
 
 # Event capture: requests -> clean log records.
@@ -34,9 +36,14 @@ def _stored_ids(spark: SparkSession, path: str, schema: T.StructType, arrived: D
 
     Copies of an event share its time.  So only the days of the new rows matter: their
     time ranges are pushed down, and files of other days are skipped by their statistics.
+    The ids of a small batch are pushed down too: a file's Bloom filter then tells that
+    it holds none of them, and only files with a hit are read.
     """
     stored = read_folder(spark, path, schema)
-    days = sorted(r[0] for r in arrived.where("ts is not null").select(F.to_date("ts")).distinct().collect())
+    counts = {r[0]: r[1] for r in arrived.groupBy(F.to_date("ts")).count().collect()}
+    if sum(counts.values()) <= LOOKED_UP_IDS:
+        stored = stored.where(F.col("event_id").isin([r[0] for r in arrived.select("event_id").collect()]))
+    days = sorted(day for day in counts if day is not None)
     wanted = F.col("ts").isNull()
     for i, day in enumerate(days):
         if not i or (day - days[i - 1]).days > 1:
@@ -60,7 +67,8 @@ def capture_requests(spark: SparkSession, requests: DataFrame, log_path: str, qu
     ok, failed = ingest.split_failed_requests(rows)
     if path_exists(spark, quarantine_path):
         failed = failed.join(_stored_ids(spark, quarantine_path, schemas.QUARANTINE, failed), "event_id", "left_anti")
-    failed.select(schemas.QUARANTINE.fieldNames()).write.mode("append").partitionBy("reason").parquet(quarantine_path)
+    (failed.select(schemas.QUARANTINE.fieldNames()).write.mode("append").options(**ID_FILTERS)
+     .partitionBy("reason").parquet(quarantine_path))
 
     events = ingest.ingest_track_requests(ok, distinct=False)
     events = ingest.validate_emails(events, "email")
@@ -260,7 +268,8 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     arrived = scratch_path(spark, "merge_batch")
     distinct_events(batch.select(schemas.TRACKING.fieldNames())).withColumn(DAY, F.to_date("ts")).write.parquet(arrived)
     incoming = read_folder(spark, arrived, CLEAN_TRACKING)
-    stored = versions.read(spark, table_path, CLEAN_TRACKING)
+    base = versions.current(spark, table_path)
+    stored = versions.read(spark, table_path, CLEAN_TRACKING, base)
     keys = incoming.select("event_id")
     # Only files whose ids overlap the batch's are read for the stored keys.
     lowest, highest = incoming.agg(F.min("event_id"), F.max("event_id")).first()
@@ -269,7 +278,7 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     days = [r[DAY] for r in incoming.select(DAY).union(moved_days).distinct().collect()]
     if days:
         merged = stored.where(F.col(DAY).isin(days)).join(keys, "event_id", "left_anti").unionByName(incoming)
-        versions.write(merged.repartitionByRange(DAY, "event_id"), table_path, DAY, {f"{DAY}={d}" for d in days})
+        versions.write(merged.repartitionByRange(DAY, "event_id"), table_path, DAY, {f"{DAY}={d}" for d in days}, base)
     # The batch may hold addresses, which no later erasure would find here.
     remove_own_folder(spark, arrived)
     return read_clean_tracking(spark, table_path)
@@ -308,7 +317,8 @@ def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -
     and delete the folders of earlier runs that it returns.
     """
     wanted = requests.select(X.address_key("email").alias("_key")).where("_key != ''").distinct()
-    stored = versions.read(spark, table_path, CLEAN_TRACKING)
+    base = versions.current(spark, table_path)
+    stored = versions.read(spark, table_path, CLEAN_TRACKING, base)
     keyed = stored.withColumn("_key", X.address_key("email"))
     days = [r[DAY] for r in keyed.where("email is not null").join(wanted, "_key", "left_semi")
             .select(DAY).distinct().collect()]
@@ -316,7 +326,7 @@ def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -
         marked = keyed.where(F.col(DAY).isin(days)).join(wanted.withColumn("_erase", F.lit(True)), "_key", "left")
         kept = marked.withColumn("email", F.when(F.col("_erase").isNull(), F.col("email")))
         versions.write(kept.select(CLEAN_TRACKING.fieldNames()).repartitionByRange(DAY, "event_id"), table_path, DAY,
-                       {f"{DAY}={d}" for d in days})
+                       {f"{DAY}={d}" for d in days}, base)
     return read_clean_tracking(spark, table_path)
 
 
@@ -343,7 +353,7 @@ def import_json_log(spark: SparkSession, lines_path: str, log_path: str, quarant
     if path_exists(spark, quarantine_path):
         unreadable = unreadable.join(spark.read.schema("value string").parquet(quarantine_path), "value", "left_anti")
     unreadable.write.mode("append").parquet(quarantine_path)
-    records.write.mode("append").parquet(log_path)
+    records.write.mode("append").options(**ID_FILTERS).parquet(log_path)
     return read_folder(spark, log_path, schemas.EVENT_LOG)
 
 

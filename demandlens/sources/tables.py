@@ -81,6 +81,11 @@ def read_folder(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
 # A partition folder can't tell '' from NULL, so the rows also keep the exact value.
 EXACT = "_exact"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Parquet files with a Bloom filter of their event ids, sized by how many there are.  One look-up
+# in ten thousand finds an id that isn't there, so a batch of hundreds can still skip a file.
+ID_FILTERS = {"parquet.bloom.filter.enabled#event_id": "true", "parquet.bloom.filter.fpp#event_id": "0.0001",
+              "parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number#event_id": "12",
+              "parquet.bloom.filter.max.bytes": str(4 << 20)}
 
 
 def with_exact(df: DataFrame, column: str) -> DataFrame:
@@ -110,4 +115,5 @@ def append_event_log(log: DataFrame, path: str, fmt: str = "parquet") -> None:
     format).
     """
     (with_exact(log.select(schemas.EVENT_LOG.fieldNames()), "name")
-        .write.mode("append").partitionBy("name").format(fmt).option("timestampFormat", JSON_TIMESTAMP).save(path))
+        .write.mode("append").partitionBy("name").format(fmt).options(timestampFormat=JSON_TIMESTAMP, **ID_FILTERS)
+        .save(path))

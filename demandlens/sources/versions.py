@@ -85,14 +85,16 @@ def commit(spark: SparkSession, path: str, old: Version, folders: dict[str, str]
 
 
 def write(rows: DataFrame, path: str, partition: str | None = None, replaced: Collection[str] | None = None,
-          **note: int) -> Version:
+          base: Version | None = None, **note: int) -> Version:
     """Make ``rows`` the content of a table, or of its partitions ``replaced`` (``day=2025-03-01``).
 
     A replaced partition that ``rows`` has nothing for is gone; the files of the others
-    are kept and not read.
+    are kept and not read.  If ``rows`` were made from the table itself, name the version
+    as ``base``: the write fails if somebody has changed the table since, instead of
+    undoing their change.
     """
     spark = rows.sparkSession
-    old = current(spark, path)
+    old = base or current(spark, path)
     folder = f"{WRITE}={RUN}-{uuid.uuid4().hex}"
     writer = rows.write.partitionBy(partition) if partition else rows.write
     writer.parquet(f"{path}/{folder}")

@@ -7,8 +7,9 @@
 * Update outputs are kept as a change log: each micro-batch's changed rows are
   written to ``<path>/period=<p>/batch_id=<n>/run=<run>``; the current table is the
   latest row per key.  A batch that is replayed after a restart is stored again beside
-  what the stopped run wrote of it: the rows are the same, so the table is too.  :func:`compact_changes` reduces the older batches to such rows, in a
-  versioned table in the same folder that says which batches it stands for.
+  what the stopped run wrote of it: the rows are the same, so the table is too.
+  :func:`compact_changes` reduces the older batches to such rows, in a versioned table
+  in the same folder that says which batches it stands for.
 """
 
 from __future__ import annotations
@@ -112,12 +113,14 @@ def compact_changes(spark: SparkSession, path: str, keys: Sequence[str], stopped
     alone, as a restarted stream may write it again, unless the stream has ``stopped``
     with all its batches finished.
     """
-    through = max(_batches(spark, path, versions.current(spark, path).note.get(BATCH_ID, -1)), default=-1)
-    through -= not stopped
-    if through <= versions.current(spark, path).note.get(BATCH_ID, -1):
+    base = versions.current(spark, path)
+    compacted = base.note.get(BATCH_ID, -1)
+    through = max(_batches(spark, path, compacted), default=-1) - (not stopped)
+    if through <= compacted:
         return
     log = read_changes(spark, path).where(F.col(BATCH_ID) <= through)
-    versions.write(_latest(log, keys, [c for c in log.columns if c not in (*keys, BATCH_ID)]), path, **{BATCH_ID: through})
+    versions.write(_latest(log, keys, [c for c in log.columns if c not in (*keys, BATCH_ID)]), path, base=base,
+                   **{BATCH_ID: through})
 
 
 def remove_compacted(spark: SparkSession, path: str, reader_seconds: float = 3600) -> list[str]:

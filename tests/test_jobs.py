@@ -30,6 +30,28 @@ def test_capture_rerun_appends_nothing(spark, odd_dir):
     assert quarantine.where(~F.col("reason").isin("http_error", "network_error")).count() == 0
 
 
+def test_small_batches_skip_files_that_hold_none_of_their_ids(spark):
+    path = tempfile.mkdtemp(prefix="ids-") + "/log"
+    # Made-up log: two files of one day, whose ids lie between each other.
+    log = spark.range(20_000).select(F.col("id").alias("event_id"), F.timestamp_seconds(F.col("id") % 86_400).alias("ts"),
+                                     F.lit("v").alias("visit_id"), F.lit("exp0").alias("name"), F.lit("clicked buy").alias("content"))
+    for third in (0, 1):
+        append_event_log(log.where(F.col("event_id") % 3 == third).coalesce(1), path)
+
+    def read_rows(batch):
+        """What the batch repeats, and how many stored rows were read to find it."""
+        stored = jobs._stored_ids(spark, path, schemas.EVENT_LOG, batch)
+        repeated = {r[0] for r in stored.collect()} & {r[0] for r in batch.select("event_id").collect()}
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return repeated, scan.metrics().get("numOutputRows").get().value()
+
+    assert read_rows(log.where("event_id = 302")) == (set(), 0)
+    repeated, rows = read_rows(log.where("event_id in (302, 303)"))
+    assert repeated == {303} and 0 < rows <= 6_667
+    many = log.where(F.col("event_id") < 3_000)
+    assert many.count() > jobs.LOOKED_UP_IDS and len(read_rows(many)[0]) == 2_000
+
+
 def test_merge_is_idempotent(spark, odd_dir):
     tracking = read_table(spark, odd_dir, "tracking")
     table = tempfile.mkdtemp(prefix="merge-") + "/t"

@@ -93,6 +93,16 @@ def test_of_two_writers_one_must_try_again(spark, table):
     assert versions.current(spark, table).folders == old.folders
 
 
+def test_a_change_made_meanwhile_is_not_undone(spark, table, monkeypatch):
+    read, batch = versions.read, late_batch(spark)
+    monkeypatch.setattr(jobs.versions, "read", lambda *args: [read(*args), monkeypatch.undo(), jobs.erase_addresses(
+        spark, table, spark.createDataFrame([("a@example.com",)], "email string"))][0])
+    with pytest.raises(Exception, match="FileAlreadyExists"):
+        jobs.merge_tracking_batch(spark, table, batch)
+    assert jobs.read_clean_tracking(spark, table).where("email = 'a@example.com'").count() == 0
+    assert jobs.merge_tracking_batch(spark, table, batch).where("event_id = 90").count() == 1
+
+
 def test_tables_without_partitions(spark):
     path = tempfile.mkdtemp(prefix="versions-") + "/plain"
     first = versions.write(spark.range(3), path)
