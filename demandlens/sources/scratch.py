@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.session import scratch_path
 from demandlens.sources.tables import remove_own_folder
 
-
-_passing: list[list[str]] = []
+# The tables of the innermost passing block.  Each thread has its own, as jobs may share a session.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def settle(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
@@ -22,8 +23,9 @@ def settle(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     outlives a surrounding :func:`passing` block.
     """
     path = scratch_path(df.sparkSession, label)
-    if _passing and not keep:
-        _passing[-1].append(path)
+    passing_tables = _passing.get()
+    if passing_tables is not None and not keep:
+        passing_tables.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -31,9 +33,11 @@ def settle(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
 @contextmanager
 def passing(spark: SparkSession) -> Iterator[None]:
     """Delete the tables settled inside the block when it ends, to free their room early."""
-    _passing.append([])
+    tables: list[str] = []
+    outer = _passing.set(tables)
     try:
         yield
     finally:
-        for path in _passing.pop():
+        _passing.reset(outer)
+        for path in tables:
             remove_own_folder(spark, path)

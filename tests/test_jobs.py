@@ -1,11 +1,14 @@
 """Writing jobs: reruns append nothing twice, merges are idempotent, folders round-trip."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandlens.plans import jobs
 from demandlens.sources import schemas, versions
+from demandlens.sources.scratch import passing, settle
 from demandlens.sources.tables import append_event_log, read_event_log_folder, read_table
 
 
@@ -74,3 +77,13 @@ def test_counter_import_is_idempotent(spark, odd_dir):
     table_a = sorted(map(tuple, stored.collect()), key=str)
     table_b = sorted(map(tuple, versions.read(spark, f"{root}/a", schemas.COUNTERS).collect()), key=str)
     assert table_a == table_b
+
+
+def test_passing_tables_go_and_those_of_other_jobs_stay(spark):
+    with ThreadPoolExecutor(1) as other_job, passing(spark):
+        gone, kept = settle(spark.range(3), "gone"), settle(spark.range(4), "kept", keep=True)
+        other = other_job.submit(settle, spark.range(5), "other").result()
+        assert gone.count() == 3
+    assert kept.count() == 4 and other.count() == 5
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|does not exist"):
+        gone.collect()
