@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from demandlens.functions import expressions as X
 from demandlens.operators.components import connected_components
 from demandlens.operators.events import position_key
+from demandlens.sources.scratch import settle
 
 
 def _visits_with_visitor(tracking: DataFrame, visits: DataFrame) -> DataFrame:
@@ -78,22 +79,31 @@ def audience_overlap(tracking: DataFrame, visits: DataFrame) -> DataFrame:
 def link_visits(tracking: DataFrame, visits: DataFrame) -> DataFrame:
     """The person behind every visit: visits that share a browser or an address, also through others.
 
-    Returns ``visit_id`` and ``person_id``, the smallest visit of the person.  Browsers and
-    addresses are nodes of the graph themselves, so one that very many visits share costs
-    one link for each, not one for each pair.
+    Returns ``visit_id`` and ``person_id``, the smallest visit of the person.  The graph has
+    browsers for nodes, not visits (one without a browser stands for itself), and only those
+    that share an address.  All who share one are linked to its first browser, so an address
+    that very many left costs one link for each, not one for each pair.
     """
-    seen = tracking.where("visit_id is not null").select("visit_id").distinct()
-    # Visits sort before what links them, so a person's smallest node is a visit.
-    node = F.concat(F.lit("0"), "visit_id").alias("a")
-    browser = F.concat(F.lit("1"), F.col("visitor_id").cast("string")).alias("b")
+    known = visits.groupBy("visit_id").agg(F.min("visitor_id").alias("_first"), F.max("visitor_id").alias("_last"))
+    browser = lambda visitor: F.concat(F.lit("1"), F.col(visitor).cast("string"))
+    seen = settle(tracking.where("visit_id is not null").select("visit_id").distinct().join(known, "visit_id", "left").select(
+        "visit_id", F.coalesce(browser("_first"), F.concat(F.lit("0"), "visit_id")).alias("browser"),
+        (F.col("_first") != F.col("_last")).alias("_several")), "visits")
     key = X.address_key("email")
-    address = F.concat(F.lit("2"), key).alias("b")
-    left = tracking.where(X.is_submission("kind") & F.col("visit_id").isNotNull() & X.is_valid_email(key))
-    links = seen.join(visits.select("visit_id", "visitor_id"), "visit_id").select(node, browser).unionAll(
-        left.select(node, address))
-    people = connected_components(links).where("node like '0%'").select(
-        F.expr("substring(node, 2)").alias("visit_id"), F.expr("substring(root, 2)").alias("_person"))
-    return seen.join(people, "visit_id", "left").select("visit_id", F.coalesce("_person", "visit_id").alias("person_id"))
+    left = tracking.where(X.is_submission("kind") & F.col("visit_id").isNotNull() & X.is_valid_email(key)).select(
+        "visit_id", key.alias("address")).distinct()
+    left = settle(left.join(seen, "visit_id").select("address", "browser").distinct(), "addresses")
+    shared = left.groupBy("address").agg(F.min("browser").alias("_first"), F.count("*").alias("_browsers")).where("_browsers > 1")
+    links = left.join(shared, "address").select(F.col("browser").alias("a"), F.col("_first").alias("b"))
+    several = seen.where("_several")
+    if not several.isEmpty():
+        links = links.unionAll(visits.join(several, "visit_id").select(F.col("browser").alias("a"), browser("visitor_id").alias("b")))
+    roots = connected_components(links).withColumnRenamed("node", "browser")
+    own = seen.groupBy("browser").agg(F.min("visit_id").alias("_own"))
+    linked = settle(roots.join(own, "browser"), "linked")
+    people = linked.join(linked.groupBy("root").agg(F.min("_own").alias("_person")), "root").select("browser", "_person")
+    return seen.join(own.join(people, "browser", "left"), "browser").select(
+        "visit_id", F.coalesce("_person", "_own").alias("person_id"))
 
 
 def stored_records(tracking: DataFrame, event_log: DataFrame, requests: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from demandlens.functions.expressions import EMAIL_PATTERN
+from demandlens.operators import people
+from demandlens.operators.components import connected_components
 from demandlens.plans import batch
 from tests.compare import duckdb_result
+from tests.rows import tracking_df, tracking_rows
 
 VALID = re.compile(EMAIL_PATTERN.replace(r"\z", r"\Z"))
 
@@ -32,3 +35,21 @@ def test_visits_of_a_person_are_those_connected(spark, data_root, tables):
             root[max(a, b)] = min(a, b)
     got = batch.link_visits_to_people(spark, tables_dir).collect()
     assert len(got) == len(root) and {r.visit_id: r.person_id for r in got} == {v: find(v) for v in root}
+
+
+def test_only_shared_addresses_make_links(spark, monkeypatch):
+    """Visits of one browser need none: they are one node already."""
+    given = []
+    monkeypatch.setattr(people, "connected_components", lambda links: given.append(links.count()) or connected_components(links))
+    # Made-up visits: v0 to v8 in three browsers, of which two left the same address; v9 has no browser.
+    left = lambda i, address: (i, i, "exp0", f"v{i}", "email_submission", None, address, None)
+    tracking = tracking_df(spark, tracking_rows([left(i, f"only{i}@example.com") for i in range(10)]
+                                                + [left(7, "a@example.com"), left(5, "A@example.com ")]))
+    visits = [(f"v{i}", i % 3) for i in range(9)]
+    rows = people.link_visits(tracking, spark.createDataFrame(visits, "visit_id string, visitor_id long")).collect()
+    assert given.pop() <= 2
+    assert dict(rows) == {f"v{i}": "v9" if i == 9 else "v0" if i % 3 == 0 else "v1" for i in range(10)} and len(rows) == 10
+    # A visit listed with three browsers joins them.
+    more = spark.createDataFrame([*visits, ("v4", 0), ("v4", 2)], "visit_id string, visitor_id long")
+    rows = people.link_visits(tracking, more).collect()
+    assert dict(rows) == {f"v{i}": "v9" if i == 9 else "v0" for i in range(10)} and len(rows) == 10
