@@ -9,6 +9,7 @@ version of their table (:mod:`demandlens.sources.versions`), exports need new fo
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,12 @@ from demandlens.sources.tables import (ID_FILTERS, JSON_TIMESTAMP, append_event_
 DAY = "day"
 #: A batch of at most so many new records is looked up by its ids, a larger one by its days.
 LOOKED_UP_IDS = 1_000
+#: Rows of the clean tracking table that one task sorts and writes, about.
+ROWS_PER_TASK = 250_000
+#: An event with more copies is reduced before the rows are dealt out.
+MANY_COPIES = 50_000
+#: Most such events, and the ids counted at a time to find them.
+LISTED_IDS, TRACKED_IDS = 1_000, 10_000
 
 
 # Event capture: requests -> clean log records.
@@ -227,19 +234,30 @@ def restock_notice_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_TRACKING = T.StructType(schemas.TRACKING.fields + [T.StructField(DAY, T.DateType())])
 
 
+def _write_days(rows: DataFrame, table_path: str, replaced: Collection[str] | None = None,
+                base: versions.Version | None = None) -> None:
+    """Write ``rows``, copies once, as the clean table or as its days ``replaced``.
+
+    Copies share day and id, so the shuffle that gives each task few days also brings
+    copies together, and no other one is needed.  Its tasks get a bounded number of rows,
+    however large the table.  Only events with very many copies are reduced before it,
+    with a map-side combine, so they never reach one task whole.
+    """
+    total, top = rows.agg(F.count("*"), F.expr(f"approx_top_k(event_id, {LISTED_IDS}, {TRACKED_IDS})")).first()
+    copied = [t["item"] for t in top or [] if t["count"] > MANY_COPIES]
+    if copied:
+        many = F.coalesce(F.col("event_id").isin(copied), F.lit(False))
+        rows = rows.where(~many).unionAll(rows.where(many).distinct())
+    dealt = rows.repartitionByRange(max(1, -(-total // ROWS_PER_TASK)), DAY, "event_id").distinct()
+    versions.write(dealt.sortWithinPartitions(DAY, "event_id"), table_path, DAY, replaced, base)
+
+
 def load_clean_tracking(spark: SparkSession, tracking: DataFrame, table_path: str) -> DataFrame:
     """Write one row per event, partitioned by UTC day of ``ts``, and read it back.
 
     The table is a versioned one (:mod:`demandlens.sources.versions`).
-
-    Copies are dropped first, with a map-side combine, so even a huge group of
-    copies of one event never reaches one task whole.  The rows are then
-    range-partitioned by ``(day, event_id)`` so that each task writes few day
-    folders and the number of files does not multiply with the tasks.
     """
-    rows = tracking.select(schemas.TRACKING.fieldNames()).withColumn(DAY, F.to_date("ts"))
-    rows = rows.distinct().repartitionByRange(DAY, "event_id")
-    versions.write(rows.sortWithinPartitions(DAY), table_path, DAY)
+    _write_days(tracking.select(schemas.TRACKING.fieldNames()).withColumn(DAY, F.to_date("ts")), table_path)
     return read_clean_tracking(spark, table_path)
 
 

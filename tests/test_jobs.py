@@ -87,3 +87,17 @@ def test_passing_tables_go_and_those_of_other_jobs_stay(spark):
     assert kept.count() == 4 and other.count() == 5
     with pytest.raises(Exception, match="FILE_NOT_EXIST|does not exist"):
         gone.collect()
+
+
+def test_tasks_write_a_bounded_number_of_rows_and_each_event_once(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 1_000, raising=False)
+    monkeypatch.setattr(jobs, "MANY_COPIES", 3_000, raising=False)
+    # Made-up events of one day; one of them was delivered 5,000 times.
+    ids = spark.range(10_000).unionAll(spark.range(5_000).select(F.lit(7).cast("long"))).unionAll(spark.range(100))
+    tracking = ids.select(F.col("id").alias("event_id"), F.timestamp_seconds("id").alias("ts"), F.lit("exp0").alias("experiment"),
+                          F.lit("v").alias("visit_id"), F.lit("view").alias("kind"), F.lit(None).cast("string").alias("product_id"),
+                          F.lit(None).cast("string").alias("email"), F.lit(None).cast("int").alias("delta"))
+    table = jobs.load_clean_tracking(spark, tracking, tempfile.mkdtemp(prefix="load-") + "/t")
+    assert sorted(r.event_id for r in table.select("event_id").collect()) == list(range(10_000))
+    files = [r[0] for r in table.groupBy(F.input_file_name()).count().select("count").collect()]
+    assert max(files) < 2_000 and len(files) > 5
