@@ -22,8 +22,9 @@ from demandlens.operators import ingest, people, quality, snapshots, waitlist
 from demandlens.operators.events import distinct_events, position_key
 from demandlens.session import ensure_utc, scratch_path
 from demandlens.sources import schemas, versions
+from demandlens.sources.scratch import passing, settle
 from demandlens.sources.tables import (ID_FILTERS, JSON_TIMESTAMP, append_event_log, path_exists, read_event_log_folder,
-                                       read_folder, read_partitioned, read_table, remove_own_folder, with_exact)
+                                       read_folder, read_partitioned, read_table, with_exact)
 
 DAY = "day"
 #: A batch of at most so many new records is looked up by its ids, a larger one by its days.
@@ -277,28 +278,32 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     """Merge a batch of tracking rows into the clean table, keyed on ``event_id``.
 
     A key already stored is replaced, a new key inserted; applying the same
-    batch again changes nothing.  Only the days that hold a batch row, or a stored
-    row whose key is in the batch, are written again, beside the old ones, and come
-    into force by a single switch.  The list of touched days is partition metadata,
-    bounded by the number of days, and is what lets the read of the stored rows
-    prune every other day.
+    batch again changes nothing.  Ids and row hashes tell which rows of the batch the
+    table doesn't hold yet.  Only the days of these rows, and of the stored rows that
+    they replace, are written again, beside the old ones, and come into force by a
+    single switch.  The list of these days is partition metadata, bounded by the number
+    of days, and is what lets the read of the stored rows prune every other day.
+    ``batch`` is read more than once, so it must give the same rows each time.
     """
-    arrived = scratch_path(spark, "merge_batch")
-    distinct_events(batch.select(schemas.TRACKING.fieldNames())).withColumn(DAY, F.to_date("ts")).write.parquet(arrived)
-    incoming = read_folder(spark, arrived, CLEAN_TRACKING)
+    columns = schemas.TRACKING.fieldNames()
+    incoming = batch.select(columns).withColumn(DAY, F.to_date("ts"))
     base = versions.current(spark, table_path)
     stored = versions.read(spark, table_path, CLEAN_TRACKING, base)
-    keys = incoming.select("event_id")
+    # A hash skips nulls, so it also covers where they are.
+    content = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
     # Only files whose ids overlap the batch's are read for the stored keys.
     lowest, highest = incoming.agg(F.min("event_id"), F.max("event_id")).first()
-    moved_days = (stored.select("event_id", DAY).where(F.col("event_id").between(lowest, highest))
-                  .join(keys, "event_id", "left_semi").select(DAY))
-    days = [r[DAY] for r in incoming.select(DAY).union(moved_days).distinct().collect()]
-    if days:
-        merged = stored.where(F.col(DAY).isin(days)).join(keys, "event_id", "left_anti").unionByName(incoming)
-        versions.write(merged.repartitionByRange(DAY, "event_id"), table_path, DAY, {f"{DAY}={d}" for d in days}, base)
-    # The batch may hold addresses, which no later erasure would find here.
-    remove_own_folder(spark, arrived)
+    held = stored.where(F.col("event_id").between(lowest, highest)).select(
+        "event_id", F.col(DAY).alias("_old_day"), content.alias("_old"))
+    with passing(spark):
+        changed = settle(incoming.select("event_id", DAY, content.alias("_new")).join(held, "event_id", "left")
+                         .where(~F.col("_new").eqNullSafe(F.col("_old"))).select("event_id", DAY, "_old_day"), "changed")
+        replaced = changed.where("_old_day is not null")
+        days = [r[DAY] for r in changed.select(DAY).union(replaced.select("_old_day")).distinct().collect()]
+        if days:
+            touched = F.col(DAY).isin(days)
+            kept = stored.where(touched).join(replaced.select("event_id"), "event_id", "left_anti")
+            _write_days(kept.unionByName(incoming.where(touched)), table_path, {f"{DAY}={d}" for d in days}, base)
     return read_clean_tracking(spark, table_path)
 
 

@@ -114,3 +114,16 @@ def test_tables_without_partitions(spark):
     with pytest.raises(FileNotFoundError):
         versions.read(spark, f"{path}-none")
     assert versions.read(spark, f"{path}-none", spark.range(1).schema).count() == 0
+
+
+def test_a_merge_writes_only_days_that_change(spark, table):
+    batch = late_batch(spark).unionAll(tracking_df(spark, FUNNEL).where("event_id <> 13"))
+    jobs.merge_tracking_batch(spark, table, batch)
+    merged = versions.current(spark, table)
+    jobs.merge_tracking_batch(spark, table, batch)
+    assert versions.current(spark, table) == merged
+    # Made-up correction: a value moves to the next column.
+    moved = tracking_df(spark, tracking_rows([(90, 86_400, "exp0", "v9", "buy_click", None, "p1", None)]))
+    assert jobs.merge_tracking_batch(spark, table, moved).where("email = 'p1' and product_id is null").count() == 1
+    new = versions.current(spark, table).folders
+    assert {day for day in new if new[day] != merged.folders[day]} == {"day=2024-01-02"}
