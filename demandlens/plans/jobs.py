@@ -346,10 +346,13 @@ def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -
     days = [r[DAY] for r in keyed.where("email is not null").join(wanted, "_key", "left_semi")
             .select(DAY).distinct().collect()]
     if days:
-        marked = keyed.where(F.col(DAY).isin(days)).join(wanted.withColumn("_erase", F.lit(True)), "_key", "left")
+        touched = keyed.where(F.col(DAY).isin(days))
+        # Only rows with an address are compared with the requests.
+        marked = touched.where("email is not null").join(wanted.withColumn("_erase", F.lit(True)), "_key", "left")
         kept = marked.withColumn("email", F.when(F.col("_erase").isNull(), F.col("email")))
-        versions.write(kept.select(CLEAN_TRACKING.fieldNames()).repartitionByRange(DAY, "event_id"), table_path, DAY,
-                       {f"{DAY}={d}" for d in days}, base)
+        columns = CLEAN_TRACKING.fieldNames()
+        _write_days(touched.where("email is null").select(columns).unionAll(kept.select(columns)), table_path,
+                    {f"{DAY}={d}" for d in days}, base)
     return read_clean_tracking(spark, table_path)
 
 

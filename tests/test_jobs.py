@@ -10,6 +10,7 @@ from demandlens.plans import jobs
 from demandlens.sources import schemas, versions
 from demandlens.sources.scratch import passing, settle
 from demandlens.sources.tables import append_event_log, read_event_log_folder, read_table
+from tests.rows import tracking_df, tracking_rows
 
 
 def test_append_keeps_every_row_and_doubles_on_repeat(spark, odd_dir):
@@ -101,3 +102,16 @@ def test_tasks_write_a_bounded_number_of_rows_and_each_event_once(spark, monkeyp
     assert sorted(r.event_id for r in table.select("event_id").collect()) == list(range(10_000))
     files = [r[0] for r in table.groupBy(F.input_file_name()).count().select("count").collect()]
     assert max(files) < 2_000 and len(files) > 5
+
+
+def test_erasure_compares_only_rows_with_an_address(spark, monkeypatch):
+    rows = tracking_rows([(i, i, "exp0", "v", "view", None, f"a{i}@example.com" if i < 5 else None, None) for i in range(3_000)])
+    path = tempfile.mkdtemp(prefix="erase-") + "/t"
+    jobs.load_clean_tracking(spark, tracking_df(spark, rows), path)
+    written, write = [], versions.write
+    monkeypatch.setattr(jobs.versions, "write", lambda df, *args: written.append(df) or write(df, *args))
+    asked = spark.createDataFrame([("A1@example.com",)], "email string")
+    left = jobs.erase_addresses(spark, path, asked)
+    assert left.count() == 3_000 and left.where("email is not null").count() == 4
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnotnull(email" in plan.split("Join LeftOuter")[1]
