@@ -27,7 +27,8 @@ SAMPLE_WORDS = 20_000
 #: Different words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
 _LEAF_WORDS = 32
-_PAIRS = 1 << 22
+#: Pairs of words that a search holds at a time, about.
+_PAIRS = 1 << 20
 
 _RUN = re.compile("[A-Za-zÀ-ÿ]+")
 
@@ -44,9 +45,9 @@ def count_words(docs: DataFrame, min_letters: int = 5, min_count: int = 3) -> Da
         seen: Counter[str] = Counter()
 
         def counted() -> pa.RecordBatch:
-            kept = [(w, n) for w, n in seen.items() if len(w) >= min_letters]
-            return pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()),
-                                               pa.array([n for _, n in kept], pa.int64())], ["word", "n"])
+            kept = [w for w in seen if len(w) >= min_letters]
+            return pa.RecordBatch.from_arrays([pa.array(kept, pa.string()),
+                                               pa.array((seen[w] for w in kept), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for text in batch.column(0):

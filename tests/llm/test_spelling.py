@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from demandlens.llm import spelling
@@ -58,3 +59,9 @@ def test_words_are_counted_whole(spark):
 def test_no_words(spark):
     words = spelling.count_words(spark.createDataFrame([], "text string"))
     assert spelling.group_spellings(words).collect() == []
+
+
+def test_a_search_holds_a_bounded_number_of_pairs():
+    same = np.zeros(3_000, np.uint64)
+    sizes = [q.size for q, _ in spelling._pairs(same, same, 0)]
+    assert sum(sizes) == 9_000_000 and max(sizes) <= 1_500_000
