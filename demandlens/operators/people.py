@@ -123,12 +123,17 @@ def subscriber_data(records: DataFrame, asked: DataFrame) -> DataFrame:
     does.  Other people's addresses in the same visit are left out.
     """
     people = asked.select(X.address_key("email").alias("address")).where("address like '%@%'").distinct()
-    keyed = records.withColumn("_key", X.address_key("stored_address"))
-    holding = keyed.join(people, F.col("_key") == F.col("address"))
-    owned = holding.where("visit_id is not null").select("address", "visit_id").distinct()
-    columns = ["address", "source", "event_id", "ts", "experiment", "visit_id",
-               F.when(F.col("_key") == F.col("address"), F.col("stored_address")).alias("stored_address")]
-    return keyed.join(owned, "visit_id").select(*columns).unionAll(holding.where("visit_id is null").select(*columns))
+    key = X.address_key("stored_address")
+    keyed = records.withColumn("_key", F.when(F.contains("stored_address", F.lit("@")), key))
+    # Records are found by their visit, or without one by their own address, so one join finds all.
+    alone = F.isnull("visit_id").alias("_alone")
+    owned = keyed.join(people, F.col("_key") == F.col("address")).select(
+        "address", F.coalesce("visit_id", "address").alias("_found_by"), alone).distinct()
+    placed = keyed.select("source", "event_id", "ts", "experiment", "stored_address",
+                          F.coalesce("visit_id", "_key").alias("_found_by"), alone)
+    return placed.join(owned, ["_found_by", "_alone"]).select(
+        "address", "source", "event_id", "ts", "experiment", F.when(~F.col("_alone"), F.col("_found_by")).alias("visit_id"),
+        F.when(key == F.col("address"), F.col("stored_address")).alias("stored_address"))
 
 
 # Expected results as SQL (DuckDB, over views named after the feeds).

@@ -53,3 +53,19 @@ def test_only_shared_addresses_make_links(spark, monkeypatch):
     more = spark.createDataFrame([*visits, ("v4", 0), ("v4", 2)], "visit_id string, visitor_id long")
     rows = people.link_visits(tracking, more).collect()
     assert dict(rows) == {f"v{i}": "v9" if i == 9 else "v0" for i in range(10)} and len(rows) == 10
+
+
+def test_stored_data_of_people_who_ask_takes_one_join(spark):
+    # Made-up records: a visit that two people share, records without a visit, and a visit named like an address.
+    rows = [("tracking", 1, "v1", " A@example.com"), ("event_log", 1, "v1", "clicked buy"), ("tracking", 2, "v1", "b@example.com"),
+            ("requests", 3, None, "a@example.com\n"), ("requests", 4, None, "b@example.com"), ("event_log", 5, None, None),
+            ("event_log", 6, None, "clicked buy"), ("tracking", 7, "a@example.com", None), ("tracking", 8, "v2", "c@example.com")]
+    records = spark.createDataFrame([(s, i, None, "exp0", v, a) for s, i, v, a in rows],
+                                    "source string, event_id long, ts timestamp, experiment string, visit_id string, stored_address string")
+    asked = spark.createDataFrame([("a@example.com",), ("A@EXAMPLE.COM ",), ("clicked buy",), (None,), ("d@example.com",)], "email string")
+    found = people.subscriber_data(records, asked)
+    assert sorted((r.address, r.source, r.event_id, r.visit_id, r.stored_address) for r in found.collect()) == [
+        ("a@example.com", "event_log", 1, "v1", None), ("a@example.com", "requests", 3, None, "a@example.com\n"),
+        ("a@example.com", "tracking", 1, "v1", " A@example.com"), ("a@example.com", "tracking", 2, "v1", None)]
+    # The records are read to find the visits of the people, and once more to list what belongs to them.
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
