@@ -9,10 +9,11 @@ version of their table (:mod:`demandlens.sources.versions`), exports need new fo
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +34,7 @@ LOOKED_UP_IDS = 1_000
 ROWS_PER_TASK = 250_000
 #: An event with more copies is reduced before the rows are dealt out.
 MANY_COPIES = 50_000
-#: Most such events, and the ids counted at a time to find them.
+#: Most such events, and the ids or days counted at a time to find them.
 LISTED_IDS, TRACKED_IDS = 1_000, 10_000
 
 
@@ -235,21 +236,43 @@ def restock_notice_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_TRACKING = T.StructType(schemas.TRACKING.fields + [T.StructField(DAY, T.DateType())])
 
 
-def _write_days(rows: DataFrame, table_path: str, replaced: Collection[str] | None = None,
+def _arriving(rows: DataFrame, *more: Column) -> tuple:
+    """How many ``rows`` each day has, which events have very many copies, and ``more`` aggregates, in one narrow scan."""
+    top = lambda column, most: F.expr(f"approx_top_k({column}, {most}, {TRACKED_IDS})")
+    days, ids, *rest = rows.agg(top(DAY, TRACKED_IDS), top("event_id", LISTED_IDS), *more).first()
+    return Counter({d["item"]: d["count"] for d in days or []}), [i["item"] for i in ids or [] if i["count"] > MANY_COPIES], *rest
+
+
+def _day_sizes(rows: DataFrame) -> Counter:
+    """How many ``rows`` each day has."""
+    return Counter(dict(rows.groupBy(DAY).count().collect()))
+
+
+def _write_days(rows: DataFrame, sizes: Counter, copied: list[int], table_path: str, replaced: Collection[str] | None = None,
                 base: versions.Version | None = None) -> None:
     """Write ``rows``, copies once, as the clean table or as its days ``replaced``.
 
-    Copies share day and id, so the shuffle that gives each task few days also brings
-    copies together, and no other one is needed.  Its tasks get a bounded number of rows,
-    however large the table.  Only events with very many copies are reduced before it,
-    with a map-side combine, so they never reach one task whole.
+    The ``sizes`` of the days tell which task gets which days: small ones share a task,
+    large ones take several, so tasks get a bounded number of rows, however large the
+    table.  Copies share day and id, so they meet in one task, and no other shuffle is
+    needed.  Only the events ``copied`` very often are reduced before it, with a map-side
+    combine, so they never reach one task whole.
     """
-    total, top = rows.agg(F.count("*"), F.expr(f"approx_top_k(event_id, {LISTED_IDS}, {TRACKED_IDS})")).first()
-    copied = [t["item"] for t in top or [] if t["count"] > MANY_COPIES]
     if copied:
         many = F.coalesce(F.col("event_id").isin(copied), F.lit(False))
         rows = rows.where(~many).unionAll(rows.where(many).distinct())
-    dealt = rows.repartitionByRange(max(1, -(-total // ROWS_PER_TASK)), DAY, "event_id").distinct()
+    plan, tasks, room = [], 0, 0
+    for day in sorted(sizes or [None], key=lambda day: (day is not None, day)):
+        parts = max(1, -(-sizes[day] // ROWS_PER_TASK))
+        if sizes[day] > room:
+            tasks += parts
+            room = ROWS_PER_TASK if parts == 1 else sizes[day]
+        room -= sizes[day]
+        plan.append(f"({f"date '{day}'" if day else "cast(null as date)"}, {tasks - parts}, {parts})")
+    plan = rows.sparkSession.sql(f"select * from values {', '.join(plan)} as plan(_of, _first, _parts)")
+    dealt = F.broadcast(plan).join(rows, F.col("_of").eqNullSafe(F.col(DAY)), "right").select(
+        *rows.columns, F.expr("cast(_first + pmod(xxhash64(event_id), _parts) as int)").alias("_task"))
+    dealt = dealt.repartitionById(max(tasks, 1), "_task").distinct().drop("_task")
     versions.write(dealt.sortWithinPartitions(DAY, "event_id"), table_path, DAY, replaced, base)
 
 
@@ -258,7 +281,8 @@ def load_clean_tracking(spark: SparkSession, tracking: DataFrame, table_path: st
 
     The table is a versioned one (:mod:`demandlens.sources.versions`).
     """
-    _write_days(tracking.select(schemas.TRACKING.fieldNames()).withColumn(DAY, F.to_date("ts")), table_path)
+    rows = tracking.select(schemas.TRACKING.fieldNames()).withColumn(DAY, F.to_date("ts"))
+    _write_days(rows, *_arriving(rows), table_path)
     return read_clean_tracking(spark, table_path)
 
 
@@ -292,18 +316,22 @@ def merge_tracking_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     # A hash skips nulls, so it also covers where they are.
     content = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
     # Only files whose ids overlap the batch's are read for the stored keys.
-    lowest, highest = incoming.agg(F.min("event_id"), F.max("event_id")).first()
+    sizes, copied, lowest, highest = _arriving(incoming, F.min("event_id"), F.max("event_id"))
     held = stored.where(F.col("event_id").between(lowest, highest)).select(
         "event_id", F.col(DAY).alias("_old_day"), content.alias("_old"))
     with passing(spark):
         changed = settle(incoming.select("event_id", DAY, content.alias("_new")).join(held, "event_id", "left")
                          .where(~F.col("_new").eqNullSafe(F.col("_old"))).select("event_id", DAY, "_old_day"), "changed")
         replaced = changed.where("_old_day is not null")
-        days = [r[DAY] for r in changed.select(DAY).union(replaced.select("_old_day")).distinct().collect()]
+        found = changed.select(DAY, F.lit(False)).union(replaced.select("_old_day", F.lit(True))).distinct().collect()
+        days = {day for day, _ in found}
         if days:
-            touched = F.col(DAY).isin(days)
-            kept = stored.where(touched).join(replaced.select("event_id"), "event_id", "left_anti")
-            _write_days(kept.unionByName(incoming.where(touched)), table_path, {f"{DAY}={d}" for d in days}, base)
+            touched = F.col(DAY).isin(list(days))
+            kept = stored.where(touched)
+            sizes = _day_sizes(kept) + Counter({day: sizes[day] for day in days})
+            if any(old for _, old in found):
+                kept = kept.join(replaced.select("event_id"), "event_id", "left_anti")
+            _write_days(kept.unionByName(incoming.where(touched)), sizes, copied, table_path, {f"{DAY}={d}" for d in days}, base)
     return read_clean_tracking(spark, table_path)
 
 
@@ -351,8 +379,8 @@ def erase_addresses(spark: SparkSession, table_path: str, requests: DataFrame) -
         marked = touched.where("email is not null").join(wanted.withColumn("_erase", F.lit(True)), "_key", "left")
         kept = marked.withColumn("email", F.when(F.col("_erase").isNull(), F.col("email")))
         columns = CLEAN_TRACKING.fieldNames()
-        _write_days(touched.where("email is null").select(columns).unionAll(kept.select(columns)), table_path,
-                    {f"{DAY}={d}" for d in days}, base)
+        _write_days(touched.where("email is null").select(columns).unionAll(kept.select(columns)), _day_sizes(touched), [],
+                    table_path, {f"{DAY}={d}" for d in days}, base)
     return read_clean_tracking(spark, table_path)
 
 

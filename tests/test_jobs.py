@@ -104,6 +104,30 @@ def test_tasks_write_a_bounded_number_of_rows_and_each_event_once(spark, monkeyp
     assert max(files) < 2_000 and len(files) > 5
 
 
+def test_loads_read_their_rows_twice_and_merges_three_times(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 300)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def delivered(first, last):
+        """Made-up events of ten days, ten of them twice, and one without a time."""
+        rows = [(i, i % 10 * 86_400, "exp0", "v", "view", None, None, None) for i in [*range(first, last), *range(first, first + 10)]]
+        return [*tracking_rows(rows), (first - 1, None, "exp0", "v", "view", None, None, None)]
+
+    path = tempfile.mkdtemp(prefix="reads-") + "/t"
+    early, late = delivered(1, 1_000), delivered(801, 2_000)[:-1]
+    table = jobs.load_clean_tracking(spark, tracking_df(spark, early).mapInArrow(counted, schemas.TRACKING), path)
+    assert read.value == 2 * len(early) and sorted(r.event_id for r in table.collect()) == list(range(1_000))
+    read.value = 0
+    table = jobs.merge_tracking_batch(spark, path, tracking_df(spark, late).mapInArrow(counted, schemas.TRACKING))
+    assert read.value == 3 * len(late)
+    assert sorted(map(tuple, table.collect()), key=str) == sorted(set(early) | set(late), key=str)
+
+
 def test_erasure_compares_only_rows_with_an_address(spark, monkeypatch):
     rows = tracking_rows([(i, i, "exp0", "v", "view", None, f"a{i}@example.com" if i < 5 else None, None) for i in range(3_000)])
     path = tempfile.mkdtemp(prefix="erase-") + "/t"
