json_log_import: parse each log line once per import

Symptom: json_log_import read and parsed the same JSON lines five times in two imports.
Evidence: Over ten times the sf0.1 tables, parsing took most of its 3,359 CPU seconds a GB. Readable and unreadable lines were found by separate scans, and a repeated import read the lines a third time for the days of their records.
Fix: An import parses the lines once and keeps what it finds in a passing scratch table, apart by whether a line was readable. All later steps read only the part they need, and the table is deleted at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1645 -> 870 s, shuffle 2.54 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 5.59 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 235 -> 403 MB; at 6 GB of input CPU 8328 -> 3519 s, shuffle 15.37 -> 12.73 GB, spill 0.00 -> 0.00 GB, read 66.02 -> 33.61 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1664 -> 896 s, shuffle 2.39 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 5.52 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 235 -> 403 MB.

@@ -396,18 +396,22 @@ def import_json_log(spark: SparkSession, lines_path: str, log_path: str, quarant
     lines = spark.read.option("lineSep", "\n").text(lines_path)
     parsed = F.from_json(F.concat(F.lit("["), X.json_field_text("value"), F.lit("]")), fixed,
                          {"allowSingleQuotes": "false", "timestampFormat": JSON_TIMESTAMP})
-    read = lines.select("value", parsed.alias("_rows"))
-    good = (F.size("_rows") == 1) & F.get("_rows", F.lit(0)).isNotNull() & F.col("value").rlike(r"\A\s*\{")
-    readable = F.coalesce(good, F.lit(False))
-    records = distinct_events(read.where(readable).select(F.get("_rows", F.lit(0)).alias("_row")).select("_row.*"))
-    unreadable = read.where(~readable).select("value").distinct()
-    if path_exists(spark, log_path):
-        records = records.join(_stored_ids(spark, log_path, schemas.EVENT_LOG, records), "event_id",
-                               "left_anti").select(schemas.EVENT_LOG.fieldNames())
-    if path_exists(spark, quarantine_path):
-        unreadable = unreadable.join(spark.read.schema("value string").parquet(quarantine_path), "value", "left_anti")
-    unreadable.write.mode("append").parquet(quarantine_path)
-    records.write.mode("append").options(**ID_FILTERS).parquet(log_path)
+    row = F.get("_rows", F.lit(0))
+    readable = F.coalesce((F.size("_rows") == 1) & row.isNotNull() & F.col("value").rlike(r"\A\s*\{"), F.lit(False))
+    read = lines.select("value", parsed.alias("_rows")).select(
+        readable.alias("_readable"), F.when(readable, row).alias("_row"), F.when(~readable, F.col("value")).alias("value"))
+    with passing(spark):
+        # Parsing costs most, so each line is parsed once for both tables.
+        arrived = settle(distinct_events(read.select("_readable", "_row.*", "value")), "lines", by="_readable")
+        records = arrived.where("_readable").select(schemas.EVENT_LOG.fieldNames())
+        unreadable = arrived.where("not _readable").select("value")
+        if path_exists(spark, log_path):
+            records = records.join(_stored_ids(spark, log_path, schemas.EVENT_LOG, records), "event_id",
+                                   "left_anti").select(schemas.EVENT_LOG.fieldNames())
+        if path_exists(spark, quarantine_path):
+            unreadable = unreadable.join(spark.read.schema("value string").parquet(quarantine_path), "value", "left_anti")
+        unreadable.write.mode("append").parquet(quarantine_path)
+        records.write.mode("append").options(**ID_FILTERS).parquet(log_path)
     return read_folder(spark, log_path, schemas.EVENT_LOG)
 
 

@@ -15,18 +15,19 @@ from demandlens.sources.tables import remove_own_folder
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
-def settle(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
+def settle(df: DataFrame, label: str, keep: bool = False, by: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table.
 
     What follows reads files instead of recomputing ``df``, so a lost executor
     costs a re-read and every reader sees the same rows.  With ``keep`` the table
-    outlives a surrounding :func:`passing` block.
+    outlives a surrounding :func:`passing` block.  Filters on the column ``by`` then
+    read only the files with the wanted values; it must have few.
     """
     path = scratch_path(df.sparkSession, label)
     passing_tables = _passing.get()
     if passing_tables is not None and not keep:
         passing_tables.append(path)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

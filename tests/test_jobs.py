@@ -4,6 +4,7 @@ import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandlens.plans import jobs
@@ -139,3 +140,17 @@ def test_erasure_compares_only_rows_with_an_address(spark, monkeypatch):
     assert left.count() == 3_000 and left.where("email is not null").count() == 4
     plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
     assert "isnotnull(email" in plan.split("Join LeftOuter")[1]
+
+
+def test_an_import_parses_its_lines_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="lines-")
+    # Made-up log lines: repeated ones, one without any field and one that was cut off.
+    lines = ['{"event_id":1,"name":"exp0","content":""}'] * 3 + ["{}", '{"event_id":2', '{"event_id":2']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{root}/lines")
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **options: plans.append(
+        self._df._jdf.queryExecution().optimizedPlan().toString()) or write(self, *args, **options))
+    log = jobs.import_json_log(spark, f"{root}/lines", f"{root}/log", f"{root}/aside")
+    assert sorted(map(tuple, log.collect()), key=str) == [(1, None, None, "exp0", ""), (None,) * 5]
+    assert [r.value for r in spark.read.parquet(f"{root}/aside").collect()] == ['{"event_id":2']
+    assert sum(" text" in plan for plan in plans) == 1
